@@ -18,11 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column | None:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds) if conds else None
-
-
 def running_totals(df: DataFrame, order_cols: Sequence[str | Column], sum_cols: Sequence[str] = (),
                    group_cols: Sequence[str] = (), descending: bool = False, partitions: int | None = None,
                    position_col: str = "position", group_totals: bool = False) -> DataFrame:

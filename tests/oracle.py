@@ -46,10 +46,23 @@ def sql_rows(source_dir, sql, columns, digits=6):
     return sorted((tuple(_norm(r[i], digits) for i in idx) for r in res.fetchall()), key=repr)
 
 
-def assert_matches_sql(df, source_dir, sql, columns=None, digits=6):
+def close(a, b, rel=1e-6, abs_tol=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_matches_sql(df, source_dir, sql, columns=None, digits=4):
+    """Row sets equal; floats compared with a relative tolerance of 1e-6.
+
+    Rows are sorted on values rounded to ``digits`` places before pairing.
+    """
     columns = columns or df.columns
-    got = rows_of(df, columns, digits)
-    want = sql_rows(source_dir, sql, columns, digits)
+    got = rows_of(df, columns, 12)
+    want = sql_rows(source_dir, sql, columns, 12)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+    key = lambda r: repr(_norm(r, digits))
+    for a, b in zip(sorted(got, key=key), sorted(want, key=key)):
+        assert close(a, b), f"{a} != {b}"
