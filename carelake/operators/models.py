@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.ranking import running_totals, shuffle_key
-from carelake.session import ensure_checkpoint_dir
+from carelake.session import cut_lineage, ensure_checkpoint_dir
 
 
 def with_vector(df: DataFrame, col: str = "features") -> DataFrame:
@@ -215,7 +215,7 @@ def permutation_importance(model, examples: DataFrame, features: list[str], repe
     """
     spark = examples.sparkSession
     d = len(features)
-    base = examples.select("corr_id", "features", F.col("label").cast("double").alias("label"))
+    base = cut_lineage(examples.select("corr_id", "features", F.col("label").cast("double").alias("label")))
     scored = model.transform(with_vector(base))
     acc0 = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     reps = base.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))

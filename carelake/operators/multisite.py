@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import sigmoid
+from carelake.session import cut_lineage
 
 
 def average_site_params(params: DataFrame, weighting: str = "uniform", batch_size: int = 32) -> DataFrame:
@@ -38,14 +39,20 @@ def average_site_params(params: DataFrame, weighting: str = "uniform", batch_siz
         F.lit(weighting).alias("weighting"), F.col("idx").cast("int"), "value")
 
 
-def _site_dot(weights: dict[int, np.ndarray], x: Column, site: Column) -> Column:
-    """w_site . x, with per-site weights given as a literal map."""
-    m = F.create_map(*[item for s, w in weights.items()
-                       for item in (F.lit(int(s)), F.array(*[F.lit(float(v)) for v in w]))])
-    w = F.element_at(m, site)
+def _dot(w: Column, x: Column) -> Column:
     return F.aggregate(F.zip_with(w, x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def _weights_table(spark, weights: dict) -> DataFrame:
+    """Per-site parameters as a small table (one row per site).
+
+    Passing parameters as data rather than as literals keeps the generated
+    code of every step identical, so Spark compiles it once.
+    """
+    rows = [(s, [float(v) for v in w]) for s, w in weights.items()]
+    return spark.createDataFrame(rows, "_site int, _w array<double>")
+
+
 def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5, lr: float = 0.001,
                       site: str = "hospital_id", history: DataFrame | None = None):
     """Logistic model fitted by rounds of local steps and plain averaging.
@@ -57,17 +64,18 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     every round and after the last one, inside the same aggregation pass.
     """
     d = len(train.select("x").first()[0])
-    sites = [r[0] for r in train.select(site).distinct().collect()]
-    data = train.select(F.col(site).alias("_site"), "x", F.col("y").cast("double").alias("y")).cache()
-    hist = history.select("split", "x", F.col("y").cast("double").alias("y")).cache() if history is not None else None
+    sites = [int(r[0]) for r in train.select(site).distinct().collect()]
+    data = cut_lineage(train.select(F.col(site).cast("int").alias("_site"), "x",
+                                    F.col("y").cast("double").alias("y")))
+    hist = (cut_lineage(history.select("split", "x", F.col("y").cast("double").alias("y")))
+            if history is not None else None)
     w = np.zeros(d)
     per_round, records = [], []
 
     def evaluate(step_round: int, shared: np.ndarray):
         if hist is None:
             return
-        z = F.aggregate(F.zip_with(F.array(*[F.lit(float(v)) for v in shared]), F.col("x"), lambda a, b: a * b),
-                        F.lit(0.0), lambda acc, v: acc + v)
+        z = _dot(F.array(*[F.lit(float(v)) for v in shared]), F.col("x"))
         p = F.least(F.greatest(sigmoid(z), F.lit(1e-15)), F.lit(1 - 1e-15))
         loss = -(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))
         acc = ((p > 0.5).cast("double") == F.col("y")).cast("double")
@@ -75,13 +83,15 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
                                            F.avg(acc).alias("accuracy")).collect():
             records.append((step_round, r["split"], r["n"], r["log_loss"], r["accuracy"]))
 
+    spark = train.sparkSession
     for rnd in range(1, rounds + 1):
         evaluate(rnd - 1, w)
         local = {s: w.copy() for s in sites}
         for _ in range(local_steps):
-            z = _site_dot(local, F.col("x"), F.col("_site"))
-            resid = sigmoid(z) - F.col("y")
-            grads = data.groupBy("_site").agg(
+            # Sites are bounded by the hospital table, so the parameter table is small.
+            step = data.join(F.broadcast(_weights_table(spark, local)), "_site")
+            resid = sigmoid(_dot(F.col("_w"), F.col("x"))) - F.col("y")
+            grads = step.groupBy("_site").agg(
                 F.count(F.lit(1)).alias("n"),
                 *[F.sum(resid * F.col("x")[j]).alias(f"g{j}") for j in range(d)]).collect()
             for g in grads:
@@ -90,13 +100,9 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
         w = np.mean(np.stack([local[s] for s in sites]), axis=0)
         per_round.append((rnd, w.copy()))
     evaluate(rounds, w)
-    spark = train.sparkSession
     params = spark.createDataFrame([(r, j, float(v[j])) for r, v in per_round for j in range(d)],
                                    "round int, idx int, value double")
     hist_df = spark.createDataFrame(records, "round int, split string, n long, log_loss double, accuracy double")
-    data.unpersist()
-    if hist is not None:
-        hist.unpersist()
     return params, hist_df
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import SparkSession
 
 #: Spark conf key naming the folder where jobs write their tables.
-OUTPUT_ROOT_CONF = "carelake.output.root"
+OUTPUT_ROOT_CONF = "spark.carelake.output.root"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -40,7 +40,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def output_root(spark: SparkSession) -> str:
     """Folder for tables the jobs write.
 
-    Uses ``carelake.output.root`` when set; otherwise a ``carelake`` folder in
+    Uses ``spark.carelake.output.root`` when set; otherwise a ``carelake`` folder in
     the cluster's shared checkpoint folder (``spark.checkpoint.dir``); otherwise
     one in the SQL warehouse folder.
     """
@@ -63,3 +63,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if sc.getCheckpointDir() is None:
         shared = sc.getConf().get("spark.checkpoint.dir", None)
         sc.setCheckpointDir(shared or output_root(spark) + "/_checkpoints")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and return it with a short plan.
+
+    Used between stages of iterative or multi-pass jobs, so later steps are
+    neither re-planned over a deep lineage nor recomputed from the sources
+    when an executor is lost.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
