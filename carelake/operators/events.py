@@ -123,6 +123,19 @@ def parse_lab_values(lab: DataFrame) -> DataFrame:
                       lab_value(F.col("labresulttext")).alias("value"))
 
 
+def approx_lab_quantiles(values: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per lab name: exact count and approximate quartiles of parsed values.
+
+    Uses Spark's mergeable quantile sketch (Greenwald-Khanna), so no group
+    is sorted in one task; the rank error is at most n / ``accuracy``.
+    """
+    v = values.filter(F.col("value").isNotNull())
+    q = F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy)
+    return (v.groupBy("labname").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+            .select("labname", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                    F.col("_q")[2].alias("q3")))
+
+
 def lab_maxima(lab: DataFrame, cutoff: int = CUTOFF_MINUTES, floor_at_zero: bool = False) -> DataFrame:
     """Largest parsed value per (stay, lab name) before the cutoff.
 

@@ -9,6 +9,8 @@ reused on new rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,6 +74,19 @@ def to_long(df: DataFrame, key: str, columns: list[str], name: str = "feature",
     return df.select(key, F.explode(F.array(*items)).alias("_l")).select(key, f"_l.{name}", f"_l.{value}")
 
 
+def union_aligned(tables: list[DataFrame], key: str = "corr_id", fill: float = 0.0) -> DataFrame:
+    """Stack tables whose column sets differ, matching columns by name.
+
+    A column absent from a table is ``fill`` for that table's rows. Column
+    types must agree between tables that share a column.
+    """
+    if not tables:
+        raise ValueError("no tables to stack")
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    values = [c for c in out.columns if c != key]
+    return out.fillna(fill, subset=values)
+
+
 def fit_robust_scaler(long: DataFrame, key: str = "corr_id") -> DataFrame:
     """Per feature: median, quartiles, range and whether it is scaled.
 

@@ -67,6 +67,12 @@ def lab_maxima_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.lab_maxima(load_table(spark, source_dir, "lab"))
 
 
+def approx_lab_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per lab name: count and approximate quartiles of parsed values, all offsets."""
+    lab = load_table(spark, source_dir, "lab", ["labid", "patientunitstayid", "labname", "labresulttext"])
+    return ev.approx_lab_quantiles(ev.parse_lab_values(lab))
+
+
 def array_token_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per stay, source attribute and token: rows carrying the token."""
     lab = load_table(spark, source_dir, "lab", ["patientunitstayid", "labname", "labtypeid"])
