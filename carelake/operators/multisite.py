@@ -5,9 +5,11 @@ takes full-batch gradient steps on its own rows; the new shared parameters
 are the average of the hospitals' copies (McMahan et al., 2017). This gives
 no privacy guarantee: it reproduces the averaged model on one cluster.
 
-A gradient step is one grouped aggregate over the cached training rows,
-keyed by hospital, so a hospital holding many rows is reduced map-side. Only
-the parameters (hospitals x features values) travel to and from the driver.
+A gradient step is one pass over the saved training rows: every task sums
+the gradient of its rows per hospital on Arrow batches, and a small grouped
+reduce adds the partial sums, so a hospital holding many rows is spread over
+many tasks. Only the parameters (hospitals x features values) travel to and
+from the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +46,31 @@ def _dot(w: Column, x: Column) -> Column:
     return F.aggregate(F.zip_with(w, x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _weights_table(spark, weights: dict) -> DataFrame:
-    """Per-site parameters as a small table (one row per site).
+def _site_gradients(weights: dict[int, np.ndarray], d: int):
+    """Per-partition sums of (sigmoid(w_site . x) - y) x and row counts per site.
 
-    Passing parameters as data rather than as literals keeps the generated
-    code of every step identical, so Spark compiles it once.
+    Runs on Arrow batches with numpy; the parameters travel in the closure,
+    so no per-step table or generated code is needed.
     """
-    rows = [(s, [float(v) for v in w]) for s, w in weights.items()]
-    return spark.createDataFrame(rows, "_site int, _w array<double>")
+    def run(batches):
+        sums: dict[int, np.ndarray] = {}
+        counts: dict[int, int] = {}
+        for b in batches:
+            x = np.stack(b["x"].to_numpy())
+            y = b["y"].to_numpy(dtype=float)
+            site = b["_site"].to_numpy()
+            for s in np.unique(site):
+                m = site == s
+                xs = x[m]
+                r = 1.0 / (1.0 + np.exp(-(xs @ weights[int(s)]))) - y[m]
+                sums[int(s)] = sums.get(int(s), np.zeros(d)) + xs.T @ r
+                counts[int(s)] = counts.get(int(s), 0) + int(m.sum())
+        if sums:
+            out = {"_site": list(sums), "n": [counts[s] for s in sums]}
+            for j in range(d):
+                out[f"g{j}"] = [float(sums[s][j]) for s in sums]
+            yield pd.DataFrame(out)
+    return run
 
 
 def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5, lr: float = 0.001,
@@ -65,12 +85,15 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     """
     d = len(train.select("x").first()[0])
     sites = [int(r[0]) for r in train.select(site).distinct().collect()]
+    # Saved once (recoverable from the checkpoint if an executor is lost) and
+    # kept in memory for the hundreds of passes that follow.
     data = cut_lineage(train.select(F.col(site).cast("int").alias("_site"), "x",
-                                    F.col("y").cast("double").alias("y")))
+                                    F.col("y").cast("double").alias("y"))).cache()
     hist = (cut_lineage(history.select("split", "x", F.col("y").cast("double").alias("y")))
             if history is not None else None)
     w = np.zeros(d)
     per_round, records = [], []
+    schema = "_site int, n long, " + ", ".join(f"g{j} double" for j in range(d))
 
     def evaluate(step_round: int, shared: np.ndarray):
         if hist is None:
@@ -88,12 +111,10 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
         evaluate(rnd - 1, w)
         local = {s: w.copy() for s in sites}
         for _ in range(local_steps):
-            # Sites are bounded by the hospital table, so the parameter table is small.
-            step = data.join(F.broadcast(_weights_table(spark, local)), "_site")
-            resid = sigmoid(_dot(F.col("_w"), F.col("x"))) - F.col("y")
-            grads = step.groupBy("_site").agg(
-                F.count(F.lit(1)).alias("n"),
-                *[F.sum(resid * F.col("x")[j]).alias(f"g{j}") for j in range(d)]).collect()
+            # Partial sums per partition, then one small reduce per site.
+            partial = data.mapInPandas(_site_gradients(local, d), schema)
+            grads = partial.groupBy("_site").agg(
+                F.sum("n").alias("n"), *[F.sum(f"g{j}").alias(f"g{j}") for j in range(d)]).collect()
             for g in grads:
                 s = g["_site"]
                 local[s] = local[s] - lr * np.array([g[f"g{j}"] for j in range(d)]) / g["n"]
