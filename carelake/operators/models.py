@@ -15,6 +15,7 @@ import math
 import numpy as np
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -292,11 +293,27 @@ def _grid_edges(train: DataFrame, dims: list[str], bins: int) -> list[list[float
 
 
 def _cell(col: Column, edges: list[float]) -> Column:
+    """Number of edges below ``col``."""
     if not edges:
         return F.lit(0)
     return F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e < col))
 
 
+def _with_cells(df: DataFrame, cols: list[str], edges: list[list[float]], outs: list[str]) -> DataFrame:
+    """Add grid cell numbers: cell b holds edges[b-1] <= x < edges[b].
+
+    MLlib's Bucketizer does a binary search per value on the JVM, so the cost
+    does not grow with the number of cells.
+    """
+    splits = [[float("-inf"), *e, float("inf")] for e in edges]
+    tmp = [f"{o}_d" for o in outs]
+    b = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=tmp, handleInvalid="keep")
+    out = b.transform(df)
+    for t, o in zip(tmp, outs):
+        out = out.withColumn(o, F.col(t).cast("int")).drop(t)
+    return out
+
+
 def _lower(edges: list[float], b: Column) -> Column:
     arr = F.array(F.lit(float("-inf")), *[F.lit(e) for e in edges])
     return F.element_at(arr, F.greatest(b, F.lit(0)) + 1) if edges else F.lit(float("-inf"))
@@ -326,11 +343,14 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, features: list[str]
     bins = max(1, int(math.sqrt(max(n, 1) / 16.0)))
     edges = [_grid_edges(train, [d], bins)[0] for d in dims]
     vec = F.array(*[F.col(c).cast("double") for c in features])
-    t = train.select(F.col(key).alias("_tid"), vec.alias("_tv"),
-                     _cell(F.col(dims[0]), edges[0]).alias("_c0"), _cell(F.col(dims[1]), edges[1]).alias("_c1"))
-    q_all = queries.select(F.col(key).alias("_qid"), vec.alias("_qv"),
-                           _cell(F.col(dims[0]), edges[0]).alias("_q0"), _cell(F.col(dims[1]), edges[1]).alias("_q1"),
-                           F.col(dims[0]).cast("double").alias("_x0"), F.col(dims[1]).cast("double").alias("_x1"))
+    # Both sides are saved once: every widening round reads them again.
+    tx = train.select(F.col(key).alias("_tid"), vec.alias("_tv"), F.col(dims[0]).cast("double").alias("_x0"),
+                      F.col(dims[1]).cast("double").alias("_x1"))
+    t = cut_lineage(_with_cells(tx, ["_x0", "_x1"], edges, ["_c0", "_c1"]).drop("_x0", "_x1"))
+    qx = queries.select(F.col(key).alias("_qid"), vec.alias("_qv"), F.col(dims[0]).cast("double").alias("_x0"),
+                        F.col(dims[1]).cast("double").alias("_x1"))
+    q_all = cut_lineage(_with_cells(qx, ["_x0", "_x1"], edges, ["_q0", "_q1"])
+                        .select("_qid", "_qv", "_q0", "_q1", "_x0", "_x1"))
     results = []
     pending = q_all.withColumn("_ring", F.lit(1))
     for _ in range(max_rounds):
@@ -351,7 +371,8 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, features: list[str]
         status = pending.join(kth, "_qid", "left").withColumn("_cover", cover)
         full = F.coalesce(F.col("_found"), F.lit(0)) >= F.lit(min(k, n))
         done_cond = F.lit(True) if not exact else (full & (F.col("_dk") < F.col("_cover"))) | (F.col("_cover") == float("inf"))
-        status = status.withColumn("_done", done_cond).cache()
+        # Saved per round: keeps each round's plan short and its result recoverable.
+        status = cut_lineage(status.withColumn("_done", done_cond))
         done_ids = status.filter(F.col("_done")).select("_qid")
         results.append(top.join(done_ids, "_qid", "left_semi"))
         pending = (status.filter(~F.col("_done"))

@@ -127,14 +127,5 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     return params, hist_df
 
 
-def logistic_gradient_descent(x: np.ndarray, y: np.ndarray, steps: int, lr: float) -> np.ndarray:
-    """Plain full-batch gradient descent (for checking the one-site case)."""
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = 1.0 / (1.0 + np.exp(-(x @ w)))
-        w = w - lr * (x.T @ (p - y)) / len(y)
-    return w
-
-
 def batches_weight(n_rows: int, batch_size: int = 32) -> int:
     return math.ceil(n_rows / batch_size)
