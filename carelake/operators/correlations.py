@@ -1,9 +1,12 @@
 """Correlation of stay columns with outcomes.
 
-Pearson correlations of every (feature, target) pair are computed in one
-aggregation pass over the wide table: each pair is a pair of sample
-(co)variance aggregates, which Spark reduces map-side, so the only shuffle
-carries one partial row per task.
+Pearson correlations come from MLlib's ``Correlation.corr`` over one
+assembled vector per row: a single pass in which every task adds its rows to
+a columns x columns cross-product matrix and a tree reduce adds the
+matrices, so the cost per row is one small dense update on the JVM and the
+only data that leaves the executors is that matrix. The matrix is bounded by
+the number of columns, never by the rows, so it is read on the driver and
+turned into (feature, target, r) rows.
 
 Rank (Spearman) correlations replace each column by its mean ranks first.
 Ranks come from the distinct values of a column and their counts, with
@@ -14,21 +17,35 @@ distinct value, not a sort of all rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.features import to_long
 from carelake.operators.ranking import running_totals
 
 
-def _pair_r(x: str, y: str) -> tuple[Column, Column, Column]:
-    return F.covar_samp(x, y), F.stddev_samp(x), F.stddev_samp(y)
-
-
 def _pairs(features: list[str], targets: list[str]) -> list[tuple[str, str]]:
     return [(f, t) for t in targets for f in features if f != t]
 
 
+def correlation_matrix(df: DataFrame, columns: list[str]) -> list[list[float | None]]:
+    """Pearson correlation matrix of ``columns`` (NULL for a constant column).
+
+    NULL inputs should be filled by the caller. With fewer than two rows
+    every entry is NULL.
+    """
+    base = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    if base.limit(2).count() < 2:
+        return [[None] * len(columns) for _ in columns]
+    vec = VectorAssembler(inputCols=columns, outputCol="_v", handleInvalid="keep").transform(base)
+    matrix = Correlation.corr(vec.select("_v"), "_v", "pearson").first()[0].toArray()
+    return [[None if math.isnan(v) else float(v) for v in row] for row in matrix]
+
+
 def pearson(df: DataFrame, features: list[str], targets: list[str]) -> DataFrame:
     """(feature, target, r) for every feature other than the target.
 
@@ -37,19 +54,10 @@ def pearson(df: DataFrame, features: list[str], targets: list[str]) -> DataFrame
     NULL inputs should be filled by the caller.
     """
     cols = list(dict.fromkeys([*features, *targets]))
-    base = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    pairs = _pairs(features, targets)
-    aggs = []
-    for i, (f, t) in enumerate(pairs):
-        cov, sx, sy = _pair_r(f, t)
-        aggs += [cov.alias(f"c{i}"), sx.alias(f"sx{i}"), sy.alias(f"sy{i}")]
-    row = base.agg(*aggs)
-    items = []
-    for i, (f, t) in enumerate(pairs):
-        ok = (F.col(f"sx{i}") > 0) & (F.col(f"sy{i}") > 0)
-        r = F.when(ok, F.col(f"c{i}") / (F.col(f"sx{i}") * F.col(f"sy{i}")))
-        items.append(F.struct(F.lit(f).alias("feature"), F.lit(t).alias("target"), r.alias("r")))
-    return row.select(F.explode(F.array(*items)).alias("p")).select("p.feature", "p.target", "p.r")
+    matrix = correlation_matrix(df, cols)
+    at = {c: i for i, c in enumerate(cols)}
+    rows = [(f, t, matrix[at[f]][at[t]]) for f, t in _pairs(features, targets)]
+    return df.sparkSession.createDataFrame(rows, "feature string, target string, r double")
 
 
 def mean_ranks(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
