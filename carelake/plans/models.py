@@ -202,6 +202,34 @@ def linear_regressor_los_job(spark: SparkSession, source_dir: str, kind: str = "
                        ft.unscale_target(F.col("prediction"), stats).alias("prediction"))
 
 
+def regression_leaderboard_job(spark: SparkSession, source_dir: str, trees: int = 50, rounds: int = 100) -> DataFrame:
+    """One row of error measures per ICU-hours regressor, lowest mse first.
+
+    The forest, single tree, L2 linear and boosted regressors are fitted on
+    the same 'train' stays and scored on the same 'test' stays, next to the
+    baseline that predicts the mean training ICU hours for every stay.
+    """
+    from pyspark.sql import Window
+
+    train, test, stats = _regression_data(spark, source_dir)
+    mean_y = train.agg(F.avg("length_of_icu")).first()[0]
+    parts = [test.select(F.lit("training_mean").alias("model"), "corr_id", F.col("length_of_icu").alias("y"),
+                         F.lit(mean_y).cast("double").alias("prediction"))]
+    fits = [("forest", {"kind": "forest", "trees": trees}), ("tree", {"kind": "tree"}),
+            ("linear", {"kind": "linear"}), ("boosted", {"kind": "boosted", "rounds": rounds})]
+    for name, kw in fits:
+        pred = md.predict(md.fit_regressor(train, **kw), test, ["corr_id", "length_of_icu"])
+        parts.append(pred.select(F.lit(name).alias("model"), "corr_id", F.col("length_of_icu").alias("y"),
+                                 ft.unscale_target(F.col("prediction"), stats).alias("prediction")))
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    scored = cut_lineage(scored)
+    board = mt.regression_metrics(scored, by=["model"])
+    w = Window.orderBy(F.asc_nulls_last("mse"), F.asc("model"))
+    return board.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
 def impurity_importance_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features ranked by the death forest's impurity importances."""
     train, _ = _train_test(spark, source_dir)

@@ -90,3 +90,20 @@ def test_equal_shards_and_oversampling_counts(spark):
     p = sum(1 for _, y in rows if y == 1)
     assert over.count() == 103 + (103 // 2 - p)
     assert over.filter("copy > 0 AND label <> 1").count() == 0
+
+
+def test_regression_leaderboard_ranks_by_mse_with_mean_baseline(spark, tiny):
+    from carelake.plans import models as pm
+
+    board = pm.regression_leaderboard_job(spark, tiny, trees=5, rounds=5).collect()
+    assert sorted(r.model for r in board) == ["boosted", "forest", "linear", "training_mean", "tree"]
+    ordered = sorted(board, key=lambda r: r["rank"])
+    assert [r["rank"] for r in ordered] == [1, 2, 3, 4, 5]
+    assert all(a.mse <= b.mse for a, b in zip(ordered, ordered[1:]))
+    train, test, _ = pm._regression_data(spark, tiny)
+    m = np.mean([r[0] for r in train.select("length_of_icu").collect()])
+    y = np.array([r[0] for r in test.select("length_of_icu").collect()])
+    baseline = next(r for r in board if r.model == "training_mean")
+    assert baseline.n == len(y)
+    assert math.isclose(baseline.mse, float(np.mean((y - m) ** 2)), rel_tol=1e-9)
+    assert math.isclose(baseline.mae, float(np.mean(np.abs(y - m))), rel_tol=1e-9)
