@@ -23,8 +23,10 @@ def write_by_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Every run writes a new version of the table and readers take the newest
     completed one, so a rerun replaces the output rather than adding rows.
+    Rows are range-partitioned on (hospital, stay): a hospital holding a large
+    share of the stays is written by several tasks, not one.
     """
-    rows = cohort(spark, source_dir).select(*COHORT_COLUMNS).repartition("hospital_id")
+    rows = cohort(spark, source_dir).select(*COHORT_COLUMNS).repartitionByRange("hospital_id", "corr_id")
     back = read_site_shards(spark, write_table(rows, "cohort_by_site", partition_by=["hospital_id"]))
     return back.groupBy("hospital_id").agg(F.count(F.lit(1)).alias("rows"))
 

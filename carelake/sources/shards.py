@@ -18,10 +18,14 @@ def write_site_shards(df: DataFrame, root: str, site_col: str = "hospitalid", mo
     """Write ``df`` as one shard folder per hospital into ``root``.
 
     ``mode`` is passed to the writer: 'errorifexists' for a new folder,
-    'append' to add shards of further hospitals.
+    'append' to add shards of further hospitals. Rows are range-partitioned
+    on (hospital, row hash): small hospitals share a task and a large one is
+    spread over several tasks and files instead of landing in one.
     """
-    (df.withColumn(SITE_COLUMN, F.col(site_col).cast("int"))
-     .repartition(SITE_COLUMN).write.mode(mode).partitionBy(SITE_COLUMN).parquet(root))
+    sited = df.withColumn(SITE_COLUMN, F.col(site_col).cast("int"))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    (sited.repartitionByRange(F.col(SITE_COLUMN), spread)
+     .write.mode(mode).partitionBy(SITE_COLUMN).parquet(root))
 
 
 def read_site_shards(spark: SparkSession, root: str, site_ids: list[int] | None = None,
