@@ -5,11 +5,14 @@ takes full-batch gradient steps on its own rows; the new shared parameters
 are the average of the hospitals' copies (McMahan et al., 2017). This gives
 no privacy guarantee: it reproduces the averaged model on one cluster.
 
-A gradient step is one pass over the saved training rows: every task sums
-the gradient of its rows per hospital on Arrow batches, and a small grouped
-reduce adds the partial sums, so a hospital holding many rows is spread over
-many tasks. Only the parameters (hospitals x features values) travel to and
-from the driver.
+The training rows are saved once, range-partitioned on (hospital, row
+hash): a hospital holding many rows is spread over many tasks, and each task
+holds rows of only one or a few hospitals. A gradient step is then a single
+pass with no shuffle: every task sums the gradient of its rows per hospital
+on Arrow batches and returns one row per hospital it holds, so the driver
+receives about (tasks + hospitals) rows of features + 2 numbers per step and
+adds them. Only these partial sums and the parameters travel to and from the
+driver.
 """
 
 from __future__ import annotations
@@ -87,8 +90,8 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     sites = [int(r[0]) for r in train.select(site).distinct().collect()]
     # Saved once (recoverable from the checkpoint if an executor is lost) and
     # kept in memory for the hundreds of passes that follow.
-    data = cut_lineage(train.select(F.col(site).cast("int").alias("_site"), "x",
-                                    F.col("y").cast("double").alias("y"))).cache()
+    rows = train.select(F.col(site).cast("int").alias("_site"), "x", F.col("y").cast("double").alias("y"))
+    data = cut_lineage(rows.repartitionByRange(F.col("_site"), F.xxhash64("x", "y"))).cache()
     hist = (cut_lineage(history.select("split", "x", F.col("y").cast("double").alias("y")))
             if history is not None else None)
     w = np.zeros(d)
@@ -111,13 +114,16 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
         evaluate(rnd - 1, w)
         local = {s: w.copy() for s in sites}
         for _ in range(local_steps):
-            # Partial sums per partition, then one small reduce per site.
-            partial = data.mapInPandas(_site_gradients(local, d), schema)
-            grads = partial.groupBy("_site").agg(
-                F.sum("n").alias("n"), *[F.sum(f"g{j}").alias(f"g{j}") for j in range(d)]).collect()
-            for g in grads:
-                s = g["_site"]
-                local[s] = local[s] - lr * np.array([g[f"g{j}"] for j in range(d)]) / g["n"]
+            # Partial sums per (task, site); each task holds few sites.
+            partial = data.mapInPandas(_site_gradients(local, d), schema).collect()
+            sums = {s: np.zeros(d) for s in sites}
+            counts = {s: 0 for s in sites}
+            for g in partial:
+                sums[g["_site"]] += np.array([g[f"g{j}"] for j in range(d)])
+                counts[g["_site"]] += g["n"]
+            for s in sites:
+                if counts[s]:
+                    local[s] = local[s] - lr * sums[s] / counts[s]
         w = np.mean(np.stack([local[s] for s in sites]), axis=0)
         per_round.append((rnd, w.copy()))
     evaluate(rounds, w)
