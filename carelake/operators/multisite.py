@@ -49,6 +49,11 @@ def _dot(w: Column, x: Column) -> Column:
     return F.aggregate(F.zip_with(w, x, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def logistic_score(weights, x: str = "x") -> Column:
+    """sigmoid(w . x) of an array column, with the parameters as literals."""
+    return sigmoid(_dot(F.array(*[F.lit(float(v)) for v in weights]), F.col(x)))
+
+
 def _site_gradients(weights: dict[int, np.ndarray], d: int):
     """Per-partition sums of (sigmoid(w_site . x) - y) x and row counts per site.
 

@@ -15,7 +15,7 @@ from carelake.operators import features as ft
 from carelake.operators import metrics as mt
 from carelake.operators import models as md
 from carelake.operators import splits as sp
-from carelake.operators.multisite import fit_site_averaged
+from carelake.operators.multisite import fit_site_averaged, logistic_score
 from carelake.operators.profiles import largest_site
 from carelake.plans.features import model_inputs, scaled_base_features, fill_and_clip_job
 from carelake.session import cut_lineage
@@ -271,6 +271,33 @@ def site_averaged_training_job(spark: SparkSession, source_dir: str, rounds: int
     return params
 
 
+def site_averaged_evaluation_job(spark: SparkSession, source_dir: str, rounds: int = 100,
+                                 recall: float = 0.9) -> DataFrame:
+    """How the site-averaged death model does on every hospital it trained on
+    and on the held-out one.
+
+    The model of :func:`site_averaged_training_job` after ``rounds`` rounds
+    scores every stay of the leave-one-hospital-out split. One row per
+    (split, hospital) and one pooled row per split (site 'total'): n, AUROC,
+    the split's own recall-``recall`` threshold, recall, precision and
+    accuracy at it, and log loss.
+    """
+    rows = _site_training_rows(spark, source_dir)
+    params, _ = fit_site_averaged(rows.filter(F.col("split") == "train"), rounds=rounds, local_steps=5, lr=0.001)
+    last = params.filter(F.col("round") == rounds).orderBy("idx").select("value").collect()
+    w = [r["value"] for r in last]
+    scored = rows.select("split", F.col("hospital_id").cast("string").alias("site"),
+                         F.col("y").cast("int").alias("label"), logistic_score(w).alias("score"))
+    both = cut_lineage(scored.unionByName(scored.withColumn("site", F.lit("total"))))
+    by = ["split", "site"]
+    area = mt.auroc(both, by).select(*by, "n", "auroc")
+    thr = mt.threshold_at_recall(mt.roc_points(both, by), recall, by).select(*by, "threshold")
+    conf = mt.confusion_metrics(both, thr, by).select(*by, "recall", "precision", "accuracy")
+    loss = mt.log_loss(both, by).select(*by, "log_loss")
+    return (area.join(thr, by, "left").join(conf, by, "left").join(loss, by, "left")
+            .select(*by, "n", "auroc", "threshold", "recall", "precision", "accuracy", "log_loss"))
+
+
 def metric_history_job(spark: SparkSession, source_dir: str, rounds: int = 20) -> DataFrame:
     """Loss and accuracy of the site-averaged model per round and split while it trains."""
     rows = _site_training_rows(spark, source_dir)

@@ -107,3 +107,37 @@ def test_regression_leaderboard_ranks_by_mse_with_mean_baseline(spark, tiny):
     assert baseline.n == len(y)
     assert math.isclose(baseline.mse, float(np.mean((y - m) ** 2)), rel_tol=1e-9)
     assert math.isclose(baseline.mae, float(np.mean(np.abs(y - m))), rel_tol=1e-9)
+
+
+def _pair_auroc(labels, scores):
+    pos = [s for y, s in zip(labels, scores) if y == 1]
+    neg = [s for y, s in zip(labels, scores) if y != 1]
+    if not pos or not neg:
+        return None
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_site_averaged_evaluation_against_brute_force(spark, tiny):
+    from carelake.plans import models as pm
+
+    rounds = 3
+    got = {(r.split, r.site): r for r in pm.site_averaged_evaluation_job(spark, tiny, rounds=rounds).collect()}
+    rows = pm._site_training_rows(spark, tiny)
+    params, _ = fit_site_averaged(rows.filter(F.col("split") == "train"), rounds=rounds, local_steps=5, lr=0.001)
+    w = np.array([r.value for r in params.filter(F.col("round") == rounds).orderBy("idx").collect()])
+    groups = {}
+    for r in rows.select("split", "hospital_id", "x", "y").collect():
+        p = 1.0 / (1.0 + math.exp(-float(np.dot(w, r.x))))
+        for site in (str(r.hospital_id), "total"):
+            groups.setdefault((r.split, site), []).append((int(r.y), p))
+    assert set(got) == set(groups)
+    for key, pairs in groups.items():
+        labels, scores = [y for y, _ in pairs], [p for _, p in pairs]
+        row = got[key]
+        assert row.n == len(pairs)
+        want = _pair_auroc(labels, scores)
+        assert (row.auroc is None) if want is None else math.isclose(row.auroc, want, rel_tol=1e-9)
+        clipped = [min(max(p, 1e-15), 1 - 1e-15) for p in scores]
+        loss = -np.mean([y * math.log(p) + (1 - y) * math.log(1 - p) for y, p in zip(labels, clipped)])
+        assert math.isclose(row.log_loss, loss, rel_tol=1e-9)
