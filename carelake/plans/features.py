@@ -10,6 +10,7 @@ from carelake.operators import features as ft
 from carelake.operators.cohort import COHORT_COLUMNS
 from carelake.operators.severity import SEVERITY_FEATURES
 from carelake.plans.cohort import STAY_COHORT_SQL, cohort, cohort_categories, cohort_with_severity
+from carelake.plans.events import DIAGNOSIS_COUNTS_SQL, DRUG_COUNTS_SQL, HISTORY_COUNTS_SQL, LAB_MAXIMA_SQL
 from carelake.sources.store import write_and_read, write_table
 from carelake.sources.tables import load_table
 
@@ -50,6 +51,23 @@ def feature_table(spark: SparkSession, source_dir: str, cutoff: int = ev.CUTOFF_
     return events.unionByName(onehot)
 
 
+def site_feature_vocabulary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per early-stay event feature: how many hospitals and cohort stays carry it.
+
+    Feature tables built per hospital hold different columns; this table shows
+    which diagnosis codes, drug classes, history types and lab names are
+    shared and how widely, before the tables are aligned for training across
+    hospitals. Stays are counted per (feature, hospital) first, so the second
+    grouping sees at most one row per hospital and feature.
+    """
+    stays = cohort(spark, source_dir).select("corr_id", "hospital_id")
+    events = feature_table(spark, source_dir).filter(F.col("family") != "onehot").select("corr_id", "family", "feature")
+    per_site = (events.join(stays, "corr_id")
+                .groupBy("family", "feature", "hospital_id").agg(F.count(F.lit(1)).alias("n")))
+    return per_site.groupBy("family", "feature").agg(F.count(F.lit(1)).alias("n_hospitals"),
+                                                     F.sum("n").alias("n_stays"))
+
+
 def feature_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the long feature table and its vocabulary; return the features."""
     path = write_table(feature_table(spark, source_dir), "feature_matrix")
@@ -184,3 +202,19 @@ WITH f AS ({FILL_AND_CLIP_SQL}),
 s AS (SELECT avg(abs(length_of_icu)) AS m, stddev_pop(abs(length_of_icu)) AS sd FROM f)
 SELECT corr_id, (abs(length_of_icu) - m) / sd AS z, abs(length_of_icu) AS restored FROM f, s
 """
+
+SITE_FEATURE_VOCABULARY_SQL = f"""
+WITH cohort AS ({STAY_COHORT_SQL}),
+diag AS ({DIAGNOSIS_COUNTS_SQL}),
+drug AS ({DRUG_COUNTS_SQL}),
+hist AS ({HISTORY_COUNTS_SQL}),
+lab AS ({LAB_MAXIMA_SQL}),
+events AS (
+  SELECT patientunitstayid, 'diagnosis' AS family, feature FROM diag
+  UNION ALL SELECT patientunitstayid, 'drug', feature FROM drug
+  UNION ALL SELECT patientunitstayid, 'history', feature FROM hist
+  UNION ALL SELECT patientunitstayid, 'lab', labname FROM lab)
+SELECT e.family, e.feature, count(DISTINCT c.hospital_id) AS n_hospitals, count(*) AS n_stays
+FROM events e JOIN cohort c ON c.corr_id = e.patientunitstayid
+GROUP BY 1, 2
+"""
