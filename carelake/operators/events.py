@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.codes import (DIAGNOSIS_FEATURE_PREFIX, code_parts, code_tokens, full_code)
 from carelake.functions.labs import lab_value
+from carelake.operators.ranking import running_totals
 
 #: Default observation window: events strictly before this many minutes.
 CUTOFF_MINUTES = 1000
@@ -219,3 +220,38 @@ def event_lists(stays: DataFrame, diagnosis: DataFrame, lab: DataFrame, history:
         out = out.join(nested, F.col(stay_col) == F.col("_stay"), "left").drop("_stay")
         out = out.withColumn(list_col, F.coalesce(F.col(list_col), F.array().cast(nested.schema[list_col].dataType)))
     return out
+
+
+def event_rows(stays: DataFrame, diagnosis: DataFrame, lab: DataFrame, history: DataFrame,
+               medication: DataFrame, stay_col: str = "corr_id", cutoff: int = CUTOFF_MINUTES) -> DataFrame:
+    """The events of :func:`event_lists` as one row each, with their list position.
+
+    Same usable events, same order (ascending by the list fields) and
+    repeated rows kept, but long: (stay, family, position, offset, id, attr1,
+    attr2), where the attributes are the list's two text fields (the code
+    and NULL for diagnoses, the drug name and class for medications).
+    Positions come from distributed running totals over rows range-partitioned
+    on (stay, fields), so a stay with a very large share of all events is
+    spread over many tasks and no single row has to hold its events.
+    """
+    ids = stays.select(F.col(stay_col).alias("patientunitstayid"))
+    families = {
+        "diagnoses": usable_diagnoses(diagnosis, cutoff),
+        "labs": usable_labs(lab, cutoff),
+        "history": usable_history(history),
+        "medications": usable_medications(medication, cutoff),
+    }
+    parts = []
+    for family, events in families.items():
+        fields = [src for src, _ in EVENT_LIST_FIELDS[family]]
+        rows = events.join(ids, "patientunitstayid", "left_semi").select("patientunitstayid", *fields)
+        ranked = running_totals(rows, fields, group_cols=["patientunitstayid"])
+        attrs = [F.col(c).cast("string") for c in fields[2:]] + [F.lit(None).cast("string")] * (4 - len(fields))
+        parts.append(ranked.select(
+            F.col("patientunitstayid").alias(stay_col), F.lit(family).alias("family"),
+            F.col("position").cast("long").alias("position"), F.col(fields[0]).cast("int").alias("offset"),
+            F.col(fields[1]).cast("long").alias("id"), attrs[0].alias("attr1"), attrs[1].alias("attr2")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

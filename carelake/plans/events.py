@@ -106,6 +106,18 @@ def event_lists_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.event_lists(stays, *_event_tables(spark, source_dir))
 
 
+def stay_event_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient stay, its usable events one row each with their list position.
+
+    The long form of :func:`event_lists_job`, for stays with too many events
+    to hold in one row.
+    """
+    stays = (load_table(spark, source_dir, "patient", ["patientunitstayid"])
+             .filter(F.col("patientunitstayid").isNotNull()).distinct()
+             .withColumnRenamed("patientunitstayid", "corr_id"))
+    return ev.event_rows(stays, *_event_tables(spark, source_dir))
+
+
 def stay_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """One consolidated record per cohort stay: cohort fields, severity inputs
     and four event lists, written partitioned by hospital.
