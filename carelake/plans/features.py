@@ -218,3 +218,34 @@ SELECT e.family, e.feature, count(DISTINCT c.hospital_id) AS n_hospitals, count(
 FROM events e JOIN cohort c ON c.corr_id = e.patientunitstayid
 GROUP BY 1, 2
 """
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH cohort AS ({STAY_COHORT_SQL}),
+s AS (SELECT c.corr_id, c.ethnicity, CAST(p.hospitaldischargeyear AS VARCHAR) AS hospitaldischargeyear,
+             p.unitadmitsource, p.unittype, p.unitstaytype
+      FROM cohort c JOIN patient p ON p.patientunitstayid = c.corr_id),
+long AS (
+  SELECT corr_id, 'ethnicity' AS col, ethnicity AS val FROM s
+  UNION ALL SELECT corr_id, 'hospitaldischargeyear', hospitaldischargeyear FROM s
+  UNION ALL SELECT corr_id, 'unitadmitsource', unitadmitsource FROM s
+  UNION ALL SELECT corr_id, 'unittype', unittype FROM s
+  UNION ALL SELECT corr_id, 'unitstaytype', unitstaytype FROM s),
+vocab AS (SELECT DISTINCT col, val FROM long WHERE val IS NOT NULL)
+SELECT l.corr_id, v.col || '_' || v.val AS feature, CASE WHEN l.val = v.val THEN 1 ELSE 0 END AS flag
+FROM long l JOIN vocab v ON v.col = l.col
+"""
+
+CUMULATIVE_FEATURES_SQL = f"""
+WITH cohort AS ({STAY_COHORT_SQL}),
+counts AS (
+  SELECT patientunitstayid AS corr_id, feature, n FROM ({DIAGNOSIS_COUNTS_SQL})
+  UNION ALL SELECT patientunitstayid, feature, n FROM ({DRUG_COUNTS_SQL})
+  UNION ALL SELECT patientunitstayid, feature, n FROM ({HISTORY_COUNTS_SQL})),
+own AS (SELECT c.corr_id, c.health_system_id, c.visit_number, k.feature, k.n
+        FROM counts k JOIN cohort c ON c.corr_id = k.corr_id)
+SELECT c.corr_id, o.feature, CAST(sum(o.n) AS DOUBLE) AS value
+FROM cohort c JOIN own o
+  ON o.health_system_id = c.health_system_id AND (o.visit_number < c.visit_number OR o.corr_id = c.corr_id)
+GROUP BY 1, 2
+HAVING sum(o.n) > 0
+"""

@@ -216,3 +216,9 @@ SELECT bins.bin, b.lo + bins.bin * (b.hi - b.lo) / 10.0 AS lower, b.lo + (bins.b
        (SELECT count(*) FROM binned WHERE binned.bin = bins.bin) AS n
 FROM bins, b
 """
+
+_NON_LABEL_COLUMNS = [c for c in COHORT_COLUMNS if c not in {"corr_id", "patient_id", *OUTCOMES}]
+
+DROP_CONSTANT_COLUMNS_SQL = _WITH_COHORT + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) AS distinct_values, count(DISTINCT {c}) >= 2 AS kept FROM cohort"
+    for c in _NON_LABEL_COLUMNS)

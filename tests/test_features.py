@@ -8,6 +8,8 @@ FEATURE_CASES = [
     (pf.robust_scale_job, pf.ROBUST_SCALE_SQL),
     (pf.scale_target_job, pf.SCALE_TARGET_SQL),
     (pf.site_feature_vocabulary_job, pf.SITE_FEATURE_VOCABULARY_SQL),
+    (pf.one_hot_encode_job, pf.ONE_HOT_ENCODE_SQL),
+    (pf.cumulative_features_job, pf.CUMULATIVE_FEATURES_SQL),
 ]
 
 

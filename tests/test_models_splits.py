@@ -141,3 +141,10 @@ def test_site_averaged_evaluation_against_brute_force(spark, tiny):
         clipped = [min(max(p, 1e-15), 1 - 1e-15) for p in scores]
         loss = -np.mean([y * math.log(p) + (1 - y) * math.log(1 - p) for y, p in zip(labels, clipped)])
         assert math.isclose(row.log_loss, loss, rel_tol=1e-9)
+
+
+def test_training_sites_match_sql(spark, odd):
+    from carelake.plans import splits as psp
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(psp.training_sites_job(spark, odd), odd, psp.TRAINING_SITES_SQL)

@@ -19,6 +19,7 @@ PROFILE_CASES = [
     (pr.first_patients_job, pr.FIRST_PATIENTS_SQL),
     (pr.patient_timeline_job, pr.PATIENT_TIMELINE_SQL),
     (pr.value_histogram_job, pr.VALUE_HISTOGRAM_SQL),
+    (pr.drop_constant_columns_job, pr.DROP_CONSTANT_COLUMNS_SQL),
 ]
 
 EVENT_CASES = [
