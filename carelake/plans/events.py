@@ -226,3 +226,57 @@ SELECT patientunitstayid,
        coalesce(list_sort(list_distinct(list(pasthistoryvalue))), []) AS "values"
 FROM past_history GROUP BY 1
 """
+
+_USABLE_EVENTS = f"""
+stays AS (SELECT DISTINCT patientunitstayid AS corr_id FROM patient WHERE patientunitstayid IS NOT NULL),
+dx AS (SELECT patientunitstayid, diagnosisoffset AS "offset", diagnosisid AS id, icd9code AS a, NULL::VARCHAR AS b
+       FROM diagnosis WHERE diagnosisid IS NOT NULL AND patientunitstayid IS NOT NULL AND icd9code IS NOT NULL
+         AND diagnosisoffset IS NOT NULL AND activeupondischarge IS NOT NULL AND diagnosisoffset < {_CUT}),
+lb AS (SELECT patientunitstayid, labresultoffset AS "offset", labid AS id, labname AS a, labresulttext AS b
+       FROM lab WHERE labid IS NOT NULL AND patientunitstayid IS NOT NULL AND labresultoffset IS NOT NULL
+         AND labname IS NOT NULL AND labresulttext IS NOT NULL AND labresultoffset < {_CUT}),
+hx AS (SELECT patientunitstayid, pasthistoryoffset AS "offset", pasthistoryid AS id, pasthistorynotetype AS a,
+              pasthistoryvalue AS b
+       FROM past_history WHERE pasthistoryid IS NOT NULL AND patientunitstayid IS NOT NULL
+         AND pasthistoryoffset IS NOT NULL AND pasthistoryenteredoffset IS NOT NULL
+         AND pasthistorynotetype IS NOT NULL AND pasthistoryvalue IS NOT NULL),
+mx AS (SELECT patientunitstayid, drugstartoffset AS "offset", medicationid AS id, drugname AS a, gtc AS g
+       FROM medication WHERE drugordercancelled = 'No' AND medicationid IS NOT NULL AND patientunitstayid IS NOT NULL
+         AND drugorderoffset IS NOT NULL AND drugstartoffset IS NOT NULL AND drugstopoffset IS NOT NULL
+         AND drugname IS NOT NULL AND drughiclseqno IS NOT NULL AND dosage IS NOT NULL AND gtc IS NOT NULL
+         AND drugstartoffset < {_CUT})"""
+
+EVENT_LISTS_SQL = f"""
+WITH {_USABLE_EVENTS},
+d AS (SELECT patientunitstayid, list(struct_pack("offset" := "offset", id := id, code := a)
+             ORDER BY "offset", id, a) AS l FROM dx GROUP BY 1),
+l AS (SELECT patientunitstayid, list(struct_pack("offset" := "offset", id := id, name := a, text := b)
+             ORDER BY "offset", id, a, b) AS l FROM lb GROUP BY 1),
+h AS (SELECT patientunitstayid, list(struct_pack("offset" := "offset", id := id, note_type := a, value := b)
+             ORDER BY "offset", id, a, b) AS l FROM hx GROUP BY 1),
+m AS (SELECT patientunitstayid, list(struct_pack("offset" := "offset", id := id, drug := a, gtc := g)
+             ORDER BY "offset", id, a, g) AS l FROM mx GROUP BY 1)
+SELECT s.corr_id, coalesce(d.l, []) AS diagnoses, coalesce(l.l, []) AS labs, coalesce(h.l, []) AS history,
+       coalesce(m.l, []) AS medications
+FROM stays s
+LEFT JOIN d ON d.patientunitstayid = s.corr_id LEFT JOIN l ON l.patientunitstayid = s.corr_id
+LEFT JOIN h ON h.patientunitstayid = s.corr_id LEFT JOIN m ON m.patientunitstayid = s.corr_id
+"""
+
+STAY_EVENT_ROWS_SQL = f"""
+WITH {_USABLE_EVENTS},
+ev AS (
+  SELECT patientunitstayid, 'diagnoses' AS family, "offset", id, a AS attr1, b AS attr2,
+         row_number() OVER (PARTITION BY patientunitstayid ORDER BY "offset", id, a) AS position FROM dx
+  UNION ALL
+  SELECT patientunitstayid, 'labs', "offset", id, a, b,
+         row_number() OVER (PARTITION BY patientunitstayid ORDER BY "offset", id, a, b) FROM lb
+  UNION ALL
+  SELECT patientunitstayid, 'history', "offset", id, a, b,
+         row_number() OVER (PARTITION BY patientunitstayid ORDER BY "offset", id, a, b) FROM hx
+  UNION ALL
+  SELECT patientunitstayid, 'medications', "offset", id, a, CAST(g AS VARCHAR),
+         row_number() OVER (PARTITION BY patientunitstayid ORDER BY "offset", id, a, g) FROM mx)
+SELECT ev.patientunitstayid AS corr_id, family, position, "offset", id, attr1, attr2
+FROM ev JOIN stays s ON s.corr_id = ev.patientunitstayid
+"""

@@ -34,6 +34,8 @@ EVENT_CASES = [
     (ev.lab_maxima_job, ev.LAB_MAXIMA_SQL),
     (ev.array_token_counts_job, ev.ARRAY_TOKEN_COUNTS_SQL),
     (ev.distinct_history_job, ev.DISTINCT_HISTORY_SQL),
+    (ev.event_lists_job, ev.EVENT_LISTS_SQL),
+    (ev.stay_event_rows_job, ev.STAY_EVENT_ROWS_SQL),
 ]
 
 
