@@ -11,6 +11,7 @@ from carelake.operators.cohort import COHORT_COLUMNS
 from carelake.operators.severity import SEVERITY_FEATURES
 from carelake.plans.cohort import STAY_COHORT_SQL, cohort, cohort_categories, cohort_with_severity
 from carelake.plans.events import DIAGNOSIS_COUNTS_SQL, DRUG_COUNTS_SQL, HISTORY_COUNTS_SQL, LAB_MAXIMA_SQL
+from carelake.session import cut_lineage
 from carelake.sources.store import write_and_read, write_table
 from carelake.sources.tables import load_table
 
@@ -78,14 +79,15 @@ def feature_matrix_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def robust_scale_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median/IQR-scaled base features; the fitted statistics are saved."""
-    long = ft.to_long(fill_and_clip_job(spark, source_dir), "corr_id", ft.BASE_FEATURES)
+    # The fit reads the filled stays several times; they are saved once.
+    long = ft.to_long(cut_lineage(fill_and_clip_job(spark, source_dir)), "corr_id", ft.BASE_FEATURES)
     stats = write_and_read(ft.fit_robust_scaler(long), "robust_scaler")
     return ft.apply_robust_scaler(long, stats)
 
 
 def scaled_base_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide robust-scaled base features per cohort stay (fitted on all stays)."""
-    filled = fill_and_clip_job(spark, source_dir)
+    filled = cut_lineage(fill_and_clip_job(spark, source_dir))
     long = ft.to_long(filled, "corr_id", ft.BASE_FEATURES)
     scaled = ft.apply_robust_scaler(long, ft.fit_robust_scaler(long))
     return scaled.groupBy("corr_id").pivot("feature", ft.BASE_FEATURES).agg(F.first("value"))
@@ -153,7 +155,8 @@ def prepare_training_data_job(spark: SparkSession, source_dir: str, target: str
 
     wide = model_inputs(spark, source_dir)
     split = split_patients_by_site(wide.select("corr_id", "patient_id", "hospital_id")).select("corr_id", "split")
-    data = wide.join(split, "corr_id")
+    # Saved once: the scaler fit, the examples and the splits below all read it.
+    data = cut_lineage(wide.join(split, "corr_id"))
     features = [c for c in ft.MODEL_FEATURES if c not in ft.leakage_columns("model", target)]
     long = ft.to_long(data.filter(F.col("split") == "train"), "corr_id", features)
     stats = ft.fit_robust_scaler(long).collect()
