@@ -14,6 +14,7 @@ from carelake.operators import correlations as corr
 from carelake.operators.cohort import OUTCOMES
 from carelake.operators.severity import SEVERITY_FEATURES
 from carelake.plans.cohort import STAY_COHORT_SQL, SEVERITY_PER_STAY_SQL, cohort_with_severity
+from carelake.session import cut_lineage
 from carelake.sources.store import write_and_read
 
 #: Numeric stay columns correlated with the outcomes (outcomes included).
@@ -21,10 +22,14 @@ CORRELATION_COLUMNS = ["age", "gender", "weight", "height", "bmi", *SEVERITY_FEA
 
 
 def correlation_input(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cohort stays with every correlation column filled with 0 where missing."""
+    """Cohort stays with every correlation column filled with 0 where missing.
+
+    Saved once (one row per stay): the correlation passes and the rank
+    computation read it several times.
+    """
     stays = cohort_with_severity(spark, source_dir)
-    return stays.select("corr_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                                     for c in CORRELATION_COLUMNS])
+    return cut_lineage(stays.select("corr_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                                                 for c in CORRELATION_COLUMNS]))
 
 
 def pearson_correlations_job(spark: SparkSession, source_dir: str) -> DataFrame:
