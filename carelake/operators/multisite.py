@@ -132,6 +132,7 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
         w = np.mean(np.stack([local[s] for s in sites]), axis=0)
         per_round.append((rnd, w.copy()))
     evaluate(rounds, w)
+    data.unpersist()
     params = spark.createDataFrame([(r, j, float(v[j])) for r, v in per_round for j in range(d)],
                                    "round int, idx int, value double")
     hist_df = spark.createDataFrame(records, "round int, split string, n long, log_loss double, accuracy double")

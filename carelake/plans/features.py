@@ -163,7 +163,7 @@ def prepare_training_data_job(spark: SparkSession, source_dir: str, target: str
     for r in stats:
         if r["scaled"]:
             data = data.withColumn(r["feature"], (F.col(r["feature"]) - F.lit(r["median"])) / F.lit(r["scale"]))
-    examples = ft.assemble_examples(data, features, target, carry=["hospital_id", "split"]).cache()
+    examples = cut_lineage(ft.assemble_examples(data, features, target, carry=["hospital_id", "split"]))
     train = examples.filter(F.col("split") == "train")
     forest = md.fit_forest(train, num_trees=20, seed=42)
     importance = md.permutation_importance(forest, train, features, repeats=3, seed=42)
