@@ -127,6 +127,10 @@ def stay_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     stays = cohort_with_severity(spark, source_dir, absent=0.0).select(*COHORT_COLUMNS, *SEVERITY_FEATURES)
     records = ev.event_lists(stays, *_event_tables(spark, source_dir))
+    # Grouped by hospital before the partitioned write, so each task writes one
+    # or a few hospital folders instead of a file in every folder; the range
+    # split spreads a large hospital over several tasks.
+    records = records.repartitionByRange("hospital_id", "corr_id")
     path = write_table(records, "stay_records", partition_by=["hospital_id"])
     return spark.read.parquet(path)
 

@@ -29,3 +29,17 @@ def test_event_rows_are_the_exploded_event_lists(spark, odd, tiny, scale):
     assert rows.exceptAll(want).count() == 0
     assert want.exceptAll(rows).count() == 0
     assert rows.count() > 0
+
+
+def test_stay_records_hold_one_row_per_cohort_stay_with_its_event_lists(spark, odd):
+    from carelake.plans.cohort import cohort
+
+    records = ev.stay_records_job(spark, odd)
+    stays = cohort(spark, odd).select("corr_id")
+    assert records.count() == stays.count()
+    assert records.select("corr_id").exceptAll(stays).count() == 0
+    lists = ["diagnoses", "labs", "history", "medications"]
+    want = ev.event_lists_job(spark, odd).join(stays, "corr_id", "left_semi").select("corr_id", *lists)
+    got = records.select("corr_id", *lists)
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
