@@ -148,3 +148,24 @@ def test_training_sites_match_sql(spark, odd):
     from tests.oracle import assert_matches_sql
 
     assert_matches_sql(psp.training_sites_job(spark, odd), odd, psp.TRAINING_SITES_SQL)
+
+
+def _split_cases():
+    from carelake.plans import splits as psp
+
+    return [
+        (psp.split_stays_by_site_job, psp.SPLIT_STAYS_BY_SITE_SQL),
+        (psp.site_slice_job, psp.SITE_SLICE_SQL),
+        (psp.split_patients_by_site_job, psp.SPLIT_PATIENTS_BY_SITE_SQL),
+        (psp.holdout_split_job, psp.HOLDOUT_SPLIT_SQL),
+        (psp.equal_shards_job, psp.EQUAL_SHARDS_SQL),
+        (psp.stratified_halves_job, psp.STRATIFIED_HALVES_SQL),
+        (psp.leave_one_site_out_split_job, psp.LEAVE_ONE_SITE_OUT_SPLIT_SQL),
+    ]
+
+
+def test_split_jobs_match_sql_on_odd_rows(spark, odd):
+    from tests.oracle import assert_matches_sql
+
+    for job, sql in _split_cases():
+        assert_matches_sql(job(spark, odd), odd, sql)
