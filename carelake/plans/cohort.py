@@ -142,3 +142,8 @@ sev AS ({SEVERITY_PER_STAY_SQL})
 SELECT p.patientunitstayid AS corr_id, {_SEVERITY_SELECT}
 FROM stays p LEFT JOIN sev s ON s.patientunitstayid = p.patientunitstayid
 """
+
+STAGE_RESTART_SQL = f"""
+WITH cohort AS ({STAY_COHORT_SQL})
+SELECT corr_id, hospital_id, will_die, length_of_stay FROM cohort
+"""

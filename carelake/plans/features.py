@@ -9,7 +9,7 @@ from carelake.operators import events as ev
 from carelake.operators import features as ft
 from carelake.operators.cohort import COHORT_COLUMNS
 from carelake.operators.severity import SEVERITY_FEATURES
-from carelake.plans.cohort import STAY_COHORT_SQL, cohort, cohort_categories, cohort_with_severity
+from carelake.plans.cohort import ATTACH_SEVERITY_SQL, STAY_COHORT_SQL, cohort, cohort_categories, cohort_with_severity
 from carelake.plans.events import DIAGNOSIS_COUNTS_SQL, DRUG_COUNTS_SQL, HISTORY_COUNTS_SQL, LAB_MAXIMA_SQL
 from carelake.session import cut_lineage
 from carelake.sources.store import write_and_read, write_table
@@ -252,3 +252,35 @@ FROM cohort c JOIN own o
 GROUP BY 1, 2
 HAVING sum(o.n) > 0
 """
+
+ASSEMBLE_EXAMPLES_SQL = f"""
+WITH cohort AS ({STAY_COHORT_SQL}),
+fc AS ({FILL_AND_CLIP_SQL}),
+sev AS ({ATTACH_SEVERITY_SQL})
+SELECT c.corr_id, c.hospital_id,
+       [fc.age, fc.weight, fc.height, fc.bmi, fc.length_of_stay, fc.length_of_icu,
+        coalesce(CAST(c.gender AS DOUBLE), 0.0),
+        {", ".join(f"coalesce(sev.{f}, 0.0)" for f in SEVERITY_FEATURES)}] AS features,
+       CAST(c.will_die AS DOUBLE) AS label,
+       [CAST(c.will_die AS DOUBLE), 1.0 - CAST(c.will_die AS DOUBLE)] AS label2
+FROM cohort c JOIN fc ON fc.corr_id = c.corr_id LEFT JOIN sev ON sev.corr_id = c.corr_id
+"""
+
+DROP_RARE_VALUES_SQL = f"""
+WITH cohort AS ({STAY_COHORT_SQL}),
+s AS (SELECT c.corr_id, c.ethnicity, p.unitadmitsource, p.unittype, p.unitstaytype,
+             CAST(c.hospital_id AS VARCHAR) AS hospital_id
+      FROM cohort c JOIN patient p ON p.patientunitstayid = c.corr_id),
+long AS (
+  SELECT corr_id, 'ethnicity' AS col, ethnicity AS val FROM s
+  UNION ALL SELECT corr_id, 'unitadmitsource', unitadmitsource FROM s
+  UNION ALL SELECT corr_id, 'unittype', unittype FROM s
+  UNION ALL SELECT corr_id, 'unitstaytype', unitstaytype FROM s
+  UNION ALL SELECT corr_id, 'hospital_id', hospital_id FROM s),
+total AS (SELECT count(*) AS n FROM s),
+levels AS (SELECT col FROM long WHERE val IS NOT NULL GROUP BY col HAVING count(DISTINCT val) < 20),
+rare AS (SELECT l.col, l.val FROM long l JOIN levels v ON v.col = l.col WHERE l.val IS NOT NULL
+         GROUP BY l.col, l.val HAVING count(*) < 1e-4 * (SELECT n FROM total))
+SELECT corr_id FROM s
+WHERE corr_id NOT IN (SELECT l.corr_id FROM long l JOIN rare r ON r.col = l.col AND r.val = l.val)
+"""

@@ -71,3 +71,7 @@ def test_stage_reused_after_completion(spark, tiny):
     again = plan.stage_restart_job(spark, tiny)
     assert sorted(again.collect()) == rows
     assert first.inputFiles() == again.inputFiles()
+
+
+def test_stage_restart_rows_match_sql(spark, odd):
+    assert_matches_sql(plan.stage_restart_job(spark, odd), odd, plan.STAGE_RESTART_SQL)

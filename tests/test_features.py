@@ -10,6 +10,8 @@ FEATURE_CASES = [
     (pf.site_feature_vocabulary_job, pf.SITE_FEATURE_VOCABULARY_SQL),
     (pf.one_hot_encode_job, pf.ONE_HOT_ENCODE_SQL),
     (pf.cumulative_features_job, pf.CUMULATIVE_FEATURES_SQL),
+    (pf.assemble_examples_job, pf.ASSEMBLE_EXAMPLES_SQL),
+    (pf.drop_rare_values_job, pf.DROP_RARE_VALUES_SQL),
 ]
 
 
