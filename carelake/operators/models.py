@@ -292,6 +292,32 @@ def _grid_edges(train: DataFrame, dims: list[str], bins: int) -> list[list[float
     return [sorted(set(q)) for q in qs]
 
 
+def _grid_dims(train: DataFrame, features: list[str], bins: int) -> tuple[list[str], list[list[float]]]:
+    """The two grid features and their cell edges.
+
+    Tied values collapse equal-frequency edges, and a second feature that is
+    strongly correlated with the first puts the rows on a diagonal of a few
+    cells; both make dense cells. The first feature is the one with the most
+    distinct edges (then the widest spread); the second maximises its
+    distinct edges times (1 - |r|) with the first. All edges come from one
+    quantile pass and the correlations from one MLlib pass.
+    """
+    all_edges = dict(zip(features, _grid_edges(train, features, bins)))
+    spreads = train.agg(*[F.stddev_pop(c).alias(c) for c in features]).first()
+    first = max(features, key=lambda c: (len(all_edges[c]), spreads[c] or 0.0, c))
+    rest = [c for c in features if c != first]
+    if not rest:
+        return [first, first], [all_edges[first], all_edges[first]]
+    from carelake.operators.correlations import correlation_matrix
+
+    r = correlation_matrix(train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]),
+                           features)
+    i = features.index(first)
+    second = max(rest, key=lambda c: (len(all_edges[c]) * (1.0 - abs(r[i][features.index(c)] or 0.0)),
+                                      spreads[c] or 0.0, c))
+    return [first, second], [all_edges[first], all_edges[second]]
+
+
 def _cell(col: Column, edges: list[float]) -> Column:
     """Number of edges below ``col``."""
     if not edges:
@@ -338,10 +364,8 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, features: list[str]
     distance).
     """
     n = train.count()
-    spreads = train.agg(*[F.stddev_pop(c).alias(c) for c in features]).first()
-    dims = sorted(features, key=lambda c: -(spreads[c] or 0.0))[:2]
     bins = max(1, int(math.sqrt(max(n, 1) / 16.0)))
-    edges = [_grid_edges(train, [d], bins)[0] for d in dims]
+    dims, edges = _grid_dims(train, features, bins)
     vec = F.array(*[F.col(c).cast("double") for c in features])
     # Both sides are saved once: every widening round reads them again.
     tx = train.select(F.col(key).alias("_tid"), vec.alias("_tv"), F.col(dims[0]).cast("double").alias("_x0"),
