@@ -161,6 +161,7 @@ def _split_cases():
         (psp.equal_shards_job, psp.EQUAL_SHARDS_SQL),
         (psp.stratified_halves_job, psp.STRATIFIED_HALVES_SQL),
         (psp.leave_one_site_out_split_job, psp.LEAVE_ONE_SITE_OUT_SPLIT_SQL),
+        (psp.oversample_positives_job, psp.OVERSAMPLE_POSITIVES_SQL),
     ]
 
 
