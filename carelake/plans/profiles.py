@@ -222,3 +222,18 @@ _NON_LABEL_COLUMNS = [c for c in COHORT_COLUMNS if c not in {"corr_id", "patient
 DROP_CONSTANT_COLUMNS_SQL = _WITH_COHORT + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) AS distinct_values, count(DISTINCT {c}) >= 2 AS kept FROM cohort"
     for c in _NON_LABEL_COLUMNS)
+
+#: Spark type names of the cohort columns, as the column profile reports them.
+_COHORT_TYPES = {
+    "corr_id": "bigint", "patient_id": "string", "health_system_id": "bigint", "hospital_id": "int",
+    "visit_number": "int", "age": "int", "gender": "int", "ethnicity": "string", "weight": "double",
+    "height": "double", "bmi": "double", "length_of_stay": "double", "length_of_icu": "double",
+    "icu_admission_time": "double", "visits_current_stay": "int", "will_return": "int", "will_die": "int",
+    "will_readmit": "int", "will_stay_long": "int", "unit_readmission": "int", "survive_current_icu": "int",
+}
+
+COLUMN_PROFILE_SQL = _WITH_COHORT + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", '{t}' AS type, "
+    + ("NULL::DOUBLE" if t == "string" else f"CAST(sum({c}) AS DOUBLE)")
+    + f" AS sum, count(DISTINCT {c}) AS distinct_values, count(*) - count({c}) AS nulls FROM cohort"
+    for c, t in _COHORT_TYPES.items())

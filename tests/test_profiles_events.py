@@ -20,6 +20,7 @@ PROFILE_CASES = [
     (pr.patient_timeline_job, pr.PATIENT_TIMELINE_SQL),
     (pr.value_histogram_job, pr.VALUE_HISTOGRAM_SQL),
     (pr.drop_constant_columns_job, pr.DROP_CONSTANT_COLUMNS_SQL),
+    (pr.column_profile_job, pr.COLUMN_PROFILE_SQL),
 ]
 
 EVENT_CASES = [
