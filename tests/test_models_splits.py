@@ -170,3 +170,30 @@ def test_split_jobs_match_sql_on_odd_rows(spark, odd):
 
     for job, sql in _split_cases():
         assert_matches_sql(job(spark, odd), odd, sql)
+
+
+def test_approx_neighbours_recall_against_exact_search(spark, small):
+    from carelake.plans import models as pm
+
+    approx = pm.approx_neighbours_job(spark, small).collect()
+    exact = md.nearest_neighbours(*_neighbour_sides(spark, small), ["age", "weight", "height", "bmi",
+                                                                    "length_of_stay", "length_of_icu"],
+                                  k=5, exact=True).collect()
+    kth = {}
+    for r in exact:
+        kth[r.corr_id] = max(kth.get(r.corr_id, 0.0), r.distance)
+    by_query = {}
+    for r in approx:
+        by_query.setdefault(r.corr_id, []).append(r)
+    assert set(by_query) == set(kth)
+    # A returned neighbour counts when it is no farther than the exact fifth one (ties count).
+    shares = [sum(r.distance <= kth[q] + 1e-12 for r in rows) / len(rows) for q, rows in by_query.items()]
+    assert sum(shares) / len(shares) >= 0.8
+
+
+def _neighbour_sides(spark, folder):
+    from carelake.plans import models as pm
+    from carelake.session import cut_lineage
+
+    space = cut_lineage(pm._robust_space(spark, folder).join(pm._los_split(spark, folder), "corr_id"))
+    return space.filter(F.col("split") == "train"), space.filter(F.col("split") != "train")
