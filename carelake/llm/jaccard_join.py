@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import ceil, exp, factorial
+from math import ceil, exp, lgamma, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,11 @@ def gram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def more_than(k: int, mean: float) -> float:
+    """Chance that a Poisson count exceeds ``k``."""
+    return max(0.0, 1 - sum(exp(i * log(mean) - mean - lgamma(i + 1)) for i in range(k + 1)))
+
+
 class Segments:
     """How many segments to cut sets into, by their size.
 
@@ -65,12 +70,11 @@ class Segments:
         """Number of segments, and how many may be empty."""
         largest, least = self.starts[band + 1] - 1, ceil(self.starts[band] * self.percent / 100)
         differences = 2 * largest * (100 - self.percent) // (100 + self.percent)
+        expected = (differences + 1) * exp(-least / (differences + 1))
         options = []
-        for spare in range(12 + differences // 8):
+        for spare in range(int(expected), int(expected + 8 * sqrt(expected)) + 14):
             n = differences + 1 + spare
-            mean = n * exp(-least / n)
-            fewer = sum(exp(-mean) * mean ** k / factorial(k) for k in range(spare + 1)) if mean < 50 else 0
-            options.append((max(0, 1 - fewer) + spare * 1e-4, n, spare))
+            options.append((more_than(spare, n * exp(-least / n)) + spare * 1e-4, n, spare))
         return min(options)[1:] if differences else (0, 0)
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
