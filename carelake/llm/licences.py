@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Spellings that mean the same in a licence, and the one kept.
+#: Phrases that mean the same in a licence, and the one kept.
+EQUIVALENT_PHRASES = {"sub license": "sublicense", "non infringement": "noninfringement", "per cent": "percent",
+                      "copyright owner": "copyright holder"}
+
+#: Words that mean the same in a licence, and the one kept.
 EQUIVALENT_SPELLINGS = {
-    "licence": "license", "sub license": "sublicense", "authorisation": "authorization",
+    "licence": "license", "authorisation": "authorization",
     "authorised": "authorized", "behaviour": "behavior", "favour": "favor", "fulfil ": "fulfill ",
-    "noninfringement": "non infringement",
-    "organisation": "organization", "per cent": "percent", "recognised": "recognized",
-    "copyright owner": "copyright holder", "whilst": "while", "wilful": "willful",
+    "organisation": "organization", "recognised": "recognized", "whilst": "while", "wilful ": "willful ",
 }
 
 _MIT_GRANT = (
@@ -66,35 +68,37 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower-cased words of a text with single spaces, without copyright lines, in one spelling.
+def _one_spelling(text: Column, spellings: dict[str, str]) -> Column:
+    for other, kept in spellings.items():
+        text = F.replace(text, F.lit(other), F.lit(kept))
+    return text
 
-    NULL stays NULL; a text without letters or digits becomes empty.
-    """
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright|©|\(c\)).*$", " ")
-    plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    for other, kept in EQUIVALENT_SPELLINGS.items():
-        plain = F.replace(plain, F.lit(other), F.lit(kept))
-    return F.trim(plain)
+
+def canonical_lines(text: Column) -> Column:
+    """Lower-cased words of each line with single spaces, in one spelling; copyright lines are empty."""
+    plain = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright|©|\(c\)).*$", "")
+    plain = F.replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
+    return F.transform(F.split(_one_spelling(plain, EQUIVALENT_SPELLINGS), "\n"), lambda x: F.trim(x))
 
 
-def licence_digest(text: Column) -> Column:
-    """SHA-256 of the canonical text; NULL where that is NULL or empty."""
-    return F.sha2(F.nullif(canonical_text(text), F.lit("")), 256)
+def canonical_text(lines: Column) -> Column:
+    """The whole text of :func:`canonical_lines`, however its lines were broken."""
+    return _one_spelling(F.array_join(F.filter(lines, lambda x: x != ""), " "), EQUIVALENT_PHRASES)
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Licences that a document is, or states on a line of its own.
 
     ``docs`` has ``doc_id`` and ``text``, ``known`` has ``licence`` and ``text``. The entire text
-    and each entire line are looked up. Returns ``doc_id, scope ('text' or 'line'), licence,
-    digest, times``, one row for each distinct match. Documents without a match, with NULL or
-    with empty text give none; a text of one line counts as 'text' only.
+    and each entire line are looked up by the SHA-256 of their canonical form. Returns ``doc_id, scope
+    ('text' or 'line'), licence, digest, times``, one row for each distinct match. Documents without a match, with
+    NULL or with empty text give none; a text of one line counts as 'text' only.
     """
-    digests = known.select("licence", licence_digest(F.col("text")).alias("digest")).distinct()
-    whole = docs.select("doc_id", F.lit("text").alias("scope"), F.col("text").alias("piece"))
-    lines = (docs.filter(F.contains(F.trim(F.col("text")), F.lit("\n")))
-             .select("doc_id", F.lit("line").alias("scope"), F.explode(F.split("text", "\n")).alias("piece")))
-    found = (whole.union(lines).select("doc_id", "scope", licence_digest(F.col("piece")).alias("digest"))
-             .join(digests, "digest"))
+    digests = (known.select("licence", F.sha2(canonical_text(canonical_lines(F.col("text"))), 256).alias("digest")).distinct())
+    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    single = F.size(F.filter("lines", lambda x: x != "")) < 2
+    pieces = lines.select("doc_id", F.posexplode(F.concat(
+        F.array(canonical_text(F.col("lines"))), F.when(single, F.array().cast("array<string>")).otherwise(F.col("lines")))).alias("n", "piece"))
+    found = (pieces.filter("piece <> ''").select("doc_id", F.when(F.col("n") == 0, "text").otherwise("line").alias("scope"),
+                                                 F.sha2("piece", 256).alias("digest")).join(digests, "digest"))
     return found.groupBy("doc_id", "scope", "licence", "digest").agg(F.count("*").alias("times"))

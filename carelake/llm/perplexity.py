@@ -93,7 +93,7 @@ def discounts(counts: np.ndarray) -> np.ndarray:
         return np.array([0, 0.5, 0.75, 0.9])
     y = n[1] / (n[1] + 2 * n[2])
     found = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
-    return np.clip(found, 0, [0, 0.99, 1.99, 2.99])
+    return np.clip(found, [0, 0.01, 0.01, 0.01], [0, 0.99, 1.99, 2.99])
 
 
 class KneserNey:
@@ -192,7 +192,7 @@ def measure_texts(docs: DataFrame, model: KneserNey | None) -> DataFrame:
                     at, known = _find(model.levels[-1].grams, codes)
                     values = logs[at]
                     if not known.all():
-                        values[~known] = np.log(model.probability(codes[~known]))
+                        values[~known] = np.log(np.maximum(model.probability(codes[~known]), 1e-9))
                     np.cumsum(values, out=total[1:])
                 with np.errstate(invalid="ignore", divide="ignore"):
                     perplexity = (total[spans[:, 0]] - total[spans[:, 1]]) / n

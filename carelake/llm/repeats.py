@@ -194,7 +194,7 @@ def repeated_spans(docs: DataFrame, least: int = 400, block_regions: int = 2000)
     Documents without such bytes, NULL and short texts have no row. An anchor with many different
     regions is dealt out as pairs of blocks of ``block_regions``.
     """
-    regions = find_regions(docs, least)
+    regions = cut_lineage(find_regions(docs, least))
     kinds = regions.groupBy("anchor", "content", "windows").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("at"))
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).filter("total > 1")
