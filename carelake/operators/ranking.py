@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.session import cut_lineage
+
 
 def running_totals(df: DataFrame, order_cols: Sequence[str | Column], sum_cols: Sequence[str] = (),
                    group_cols: Sequence[str] = (), descending: bool = False, partitions: int | None = None,
@@ -31,9 +33,11 @@ def running_totals(df: DataFrame, order_cols: Sequence[str | Column], sum_cols:
     keys = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     order = [k.desc() if descending else k.asc() for k in keys]
     vals = ["_one", *sum_cols]
-    ranged = (df.withColumn("_one", F.lit(1).cast("long"))
-              .repartitionByRange(n_parts, *[F.col(g) for g in group_cols], *order)
-              .withColumn("_part", F.spark_partition_id()))
+    # Range boundaries are sampled anew in every plan, so the rows are saved with their
+    # partition's number before local totals and offsets are computed from them.
+    ranged = cut_lineage(df.withColumn("_one", F.lit(1).cast("long"))
+                         .repartitionByRange(n_parts, *[F.col(g) for g in group_cols], *order)
+                         .withColumn("_part", F.spark_partition_id()))
     w_local = (Window.partitionBy("_part", *group_cols).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(c).over(w_local).alias(f"_loc_{c}") for c in vals])
