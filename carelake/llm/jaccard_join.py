@@ -2,7 +2,9 @@
 
 1. Documents with the same set are one class from the start; the steps below see one set for each.
 2. The range of n-gram hashes is cut into segments, more of them than two linked sets can have
-   differences. So linked sets agree on a whole segment. Sets that do are put into one cluster.
+   differences. So linked sets agree on a whole segment. Sets that do are put into one cluster. Frequent n-grams,
+   as of a line that many documents share, would bring unrelated sets together. Leaving them out can't add
+   differences, so they are left out here, except for sets that hold little else.
 3. In a cluster, the sets are stored in a prefix tree, in one order of n-grams. One walk over the tree
    adds up the overlaps with all sets; sets with a common start share that work. A subtree is left when
    the n-grams still to come can't lift any overlap to the threshold. Large clusters are dealt out as
@@ -48,6 +50,24 @@ def more_than(k: int, mean: float) -> float:
     return max(0.0, 1 - sum(exp(i * log(mean) - mean - lgamma(i + 1)) for i in range(k + 1)))
 
 
+def frequent_grams(texts: DataFrame, width: int, least: int = 16, most: int = 500_000) -> np.ndarray:
+    """Sorted hashes of n-grams that many documents share, ``most`` of them at most.
+
+    Which ones are found only decides how well sets are told apart before they are compared, never
+    the result. So tasks report only those that they see three times.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(gram_sets(batch.column("text"), width))
+            grams, n = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams[n > 2].view(np.int64)), pa.array(n[n > 2])], ["gram", "n"])
+
+    found = (texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") >= least).orderBy(F.desc("n"), "gram").limit(most).select("gram").toArrow())
+    return np.sort(found["gram"].to_numpy().view(np.uint64))
+
+
 class Segments:
     """How many segments to cut sets into, by their size.
 
@@ -77,12 +97,27 @@ class Segments:
             options.append((more_than(spare, n * exp(-least / n)) + spare * 1e-4, n, spare))
         return min(options)[1:] if differences else (0, 0)
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        """One hash for each segment of a set and band. Sets that can only link with equal ones have none."""
+    def keys(self, grams: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+        """One hash for each segment of a set and band, with frequent n-grams left out.
+
+        Sets with over two fifths of frequent n-grams file all of them, and only those with over four
+        fifths do nothing else. The shares of linked sets differ by less, so they always meet.
+        """
         if not len(grams):
             return grams
-        band, found = self.band(len(grams)), []
-        for b in {band, self.band(len(grams) * 100 // self.percent)}:
+        at = np.minimum(np.searchsorted(frequent, grams), max(len(frequent) - 1, 0))
+        common = frequent[at] == grams if len(frequent) else np.zeros(len(grams), bool)
+        found = []
+        if common.mean() <= 0.8:
+            found.append(self._file(grams[~common], len(grams), 0))
+        if common.mean() >= 0.4:
+            found.append(self._file(grams, len(grams), 1))
+        return np.concatenate(found)
+
+    def _file(self, grams: np.ndarray, size: int, kind: int) -> np.ndarray:
+        """Segment hashes of some n-grams of a set; sets that can only link with equal ones have none."""
+        found = []
+        for b in {self.band(size), self.band(size * 100 // self.percent)}:
             n, spare = self.cut(b)
             if not n:
                 continue
@@ -92,7 +127,7 @@ class Segments:
             limits = np.searchsorted(grams, (np.arange(n + 1) * ((1 << 64) // n)).astype(np.uint64)[1:-1]) if n > 1 else np.zeros(0, int)
             limits = np.concatenate([[0], limits, [len(grams)]])
             empty = np.diff(limits) == 0
-            names = texthash.mix(np.arange(n, dtype=np.uint64) + np.uint64(b << 32))
+            names = texthash.mix(np.arange(n, dtype=np.uint64) + np.uint64(b << 32 | kind << 40))
             keys = texthash.mix(total[limits[1:]] - total[limits[:-1]] + names)
             found.append(keys if empty.sum() > spare else keys[~empty])
         return np.concatenate(found) if found else grams[:0]
@@ -208,11 +243,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, block_set
     """``doc_id, n_shingles, component_id, n_links`` of every document (unique ``doc_id``, ``text``).
 
     Two documents link when their sets of ``width``-word n-grams have a Jaccard similarity of at least
-    ``percent``. ``component_id`` is the smallest ``doc_id`` that links reach, and ``n_links`` the number of
+    ``percent`` (80 to 100). ``component_id`` is the smallest ``doc_id`` that links reach, and ``n_links`` the number of
     documents linked directly. Texts that are NULL or without words have an empty set and link with nothing.
     Other columns are ignored.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError("percent must be from 80 to 100")
     segments = Segments(percent)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_grams(docs, width))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,7 +265,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, block_set
         for batch in batches:
             keys, ids, held = [], [], 0
             for grams in gram_sets(batch.column("text"), width):
-                keys.append(segments.keys(grams))
+                keys.append(segments.keys(grams, shared.value))
                 ids.append(np.full(len(keys[-1]), texthash.mix(texthash.mix(grams).sum(keepdims=True) + np.uint64(len(grams)))[0]))
                 held += len(keys[-1])
                 if held > 1 << 17:
