@@ -19,6 +19,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.rows import limit_batches
+
 #: How the rank files split a text before encoding.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -124,6 +126,7 @@ def long_text_pieces(docs: DataFrame, pattern: str, chunk_chars: int, overlap: i
 
 def _encoded(docs: DataFrame, ranks_path: str, pattern: str, chunk_chars: int, overlap: int) -> tuple[DataFrame, DataFrame]:
     """Encoded short texts, and encoded pieces of long ones."""
+    limit_batches(docs)
     docs.sparkSession.sparkContext.addFile(ranks_path)
     file_name = ranks_path.rstrip("/").rsplit("/", 1)[-1]
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))

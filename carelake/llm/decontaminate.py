@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.rows import limit_batches
+
 
 def normalise(text: str) -> str:
     """Lower case with single spaces."""
@@ -75,6 +77,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     characters are too common to tell a leak and are ignored, as are NULL texts and ids. The items are sent to the
     tasks in blocks of about ``block_chars`` characters, each with a pass over all documents.
     """
+    limit_batches(docs)
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, distance int, n_chars int"
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm import texthash
 from carelake.llm.components import connected_components
-from carelake.llm.rows import pick
+from carelake.llm.rows import limit_batches, pick
 from carelake.session import cut_lineage
 
 
@@ -57,11 +57,21 @@ def frequent_grams(texts: DataFrame, width: int, least: int = 16, most: int = 50
     the result. So tasks report only those that they see three times.
     """
 
+    def report(sets: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(grams[n > 2].view(np.int64)), pa.array(n[n > 2])], ["gram", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
         for batch in batches:
-            sets = list(gram_sets(batch.column("text"), width))
-            grams, n = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams[n > 2].view(np.int64)), pa.array(n[n > 2])], ["gram", "n"])
+            for grams in gram_sets(batch.column("text"), width):
+                sets.append(grams)
+                held += len(grams)
+                if held > 1 << 21:
+                    yield report(sets)
+                    sets, held = [], 0
+        if sets:
+            yield report(sets)
 
     found = (texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
              .filter(F.col("n") >= least).orderBy(F.desc("n"), "gram").limit(most).select("gram").toArrow())
@@ -249,6 +259,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, block_set
     """
     if not 80 <= percent <= 100:
         raise ValueError("percent must be from 80 to 100")
+    limit_batches(docs)
     segments = Segments(percent)
     shared = docs.sparkSession.sparkContext.broadcast(frequent_grams(docs, width))
 

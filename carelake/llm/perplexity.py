@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import texthash
+from carelake.llm.rows import limit_batches
 from carelake.session import cut_lineage
 
 ORDER = 4
@@ -55,17 +56,24 @@ def gram_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def count_grams(docs: DataFrame) -> DataFrame:
     """``gram, n`` of all texts. Each task adds up its own counts before they are shuffled."""
 
+    def report(counts: np.ndarray) -> pa.RecordBatch:
+        grams = np.flatnonzero(counts)
+        return pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int32)), pa.array(counts[grams].astype(np.int64))], ["gram", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << _BITS * ORDER, np.int64)
+        counts, held = np.zeros(1 << _BITS * ORDER, np.int32), 0
         for batch in batches:
+            if held > 1 << 30:  # before a count could overflow
+                yield report(counts)
+                counts[:], held = 0, 0
+            held += batch.nbytes
             for _, _, data, offsets in texthash.text_chunks(batch.column("text")):
                 codes, spans = gram_codes(data, offsets)
                 inside = np.zeros(len(codes) + 1, np.int64)
                 np.add.at(inside, spans[:, 0], 1)
                 np.add.at(inside, spans[:, 1], -1)
                 np.add.at(counts, codes[np.cumsum(inside[:-1]) > 0], 1)
-        grams = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int32)), pa.array(counts[grams])], ["gram", "n"])
+        yield report(counts)
 
     return docs.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -220,6 +228,7 @@ def rate_quality(docs: DataFrame, width: float = 4.0, least_spread: float = 0.05
     the log scale. As the mean over few characters varies by chance, short texts get a wider band, by
     ``width`` over the root of their characters. Documents without language share a band. NULL texts count as empty. Repeated rows are rated each.
     """
+    limit_batches(docs)
     rated = cut_lineage(measure_texts(docs, fit_model(docs)).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
     lang = F.coalesce("lang", F.lit(""))

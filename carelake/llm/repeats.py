@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import texthash
-from carelake.llm.rows import pick
+from carelake.llm.rows import limit_batches, pick
 from carelake.session import cut_lineage
 
-#: Bytes of text indexed at once.
-INDEX_BYTES = 2_000_000
+#: Bytes of text indexed at once; sorting takes about 100 bytes for each.
+INDEX_BYTES = 1_000_000
 
 
 def suffix_array(text: np.ndarray, end: np.ndarray, part: np.ndarray) -> np.ndarray:
@@ -186,7 +186,7 @@ def _index_group(rows: list[pa.RecordBatch], least: int) -> pa.RecordBatch:
                                        pa.array((end - 1 + least + offset).astype(np.int32))], ["doc_id", "low", "high"])
 
 
-def repeated_spans(docs: DataFrame, least: int = 400, block_regions: int = 2000) -> DataFrame:
+def repeated_spans(docs: DataFrame, least: int = 400, block_regions: int = 1000) -> DataFrame:
     """``doc_id, spans``: the bytes of each text covered by strings of ``least`` bytes that start elsewhere too.
 
     Spans are structs of the first byte and the one behind the last; they can overlap. ``docs`` has
@@ -194,6 +194,7 @@ def repeated_spans(docs: DataFrame, least: int = 400, block_regions: int = 2000)
     Documents without such bytes, NULL and short texts have no row. An anchor with many different
     regions is dealt out as pairs of blocks of ``block_regions``.
     """
+    limit_batches(docs)
     regions = cut_lineage(find_regions(docs, least))
     kinds = regions.groupBy("anchor", "content", "windows").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("at"))
