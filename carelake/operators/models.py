@@ -2,7 +2,7 @@
 
 An example table has ``corr_id``, ``features`` (array<double> in a fixed
 feature order) and ``label``. Standard learners are MLlib estimators.
-Boosted stumps, permutation importance and nearest neighbours have no MLlib
+Boosted stumps and permutation importance have no MLlib
 counterpart and are composed from DataFrame operations: every pass over the
 rows is an executor-side aggregate, and only small fitted parameters (split
 thresholds, per-feature totals, importances) reach the driver.
@@ -15,7 +15,6 @@ import math
 import numpy as np
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -116,6 +115,13 @@ def _candidate_thresholds(train: DataFrame, d: int, max_bins: int) -> list[list[
     return [sorted(set(q)) for q in qs]
 
 
+def _cell(col: Column, edges: list[float]) -> Column:
+    """Number of edges below ``col``."""
+    if not edges:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e < col))
+
+
 def _stump_pred(f: int, thr: float, left: int, right: int) -> Column:
     return F.when(F.col("features")[f] <= F.lit(thr), F.lit(left)).otherwise(F.lit(right))
 
@@ -186,9 +192,11 @@ def adaboost_score(stumps: list[tuple], df: DataFrame, keep: list[str] | None =
     """Weighted share of stump votes for class 1, in [0, 1]."""
     keep = keep or ["corr_id", "label"]
     total = sum(a for *_, a in stumps) or 1.0
-    votes = F.lit(0.0)
-    for f, thr, left, right, alpha in stumps:
-        votes = votes + F.lit(alpha) * _stump_pred(f, thr, left, right).cast("double")
+    # One array of stumps, so that the expression doesn't get deeper with each of them.
+    table = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(float(thr)).alias("thr"), F.lit(float(alpha * left)).alias("low"),
+                               F.lit(float(alpha * right)).alias("high")) for f, thr, left, right, alpha in stumps])
+    votes = F.aggregate(table, F.lit(0.0), lambda s, x: s + F.when(F.get("features", x["f"]) <= x["thr"], x["low"]).otherwise(x["high"])
+                        ) if stumps else F.lit(0.0)
     return df.select(*keep, (votes / F.lit(total)).alias("score"))
 
 
@@ -281,131 +289,3 @@ def project_2d(df: DataFrame, features: list[str], key: str = "corr_id", carry:
         return sum(F.lit(float(v[i])) * (F.col(c) - F.lit(float(means[i]))) for i, c in enumerate(features))
 
     return df.select(key, proj(axes[0]).alias("x"), proj(axes[1]).alias("y"), *(carry or []))
-
-
-# Nearest neighbours ------------------------------------------------------------
-
-
-def _grid_edges(train: DataFrame, dims: list[str], bins: int) -> list[list[float]]:
-    probs = [(k + 1) / bins for k in range(bins - 1)]
-    qs = train.approxQuantile(dims, probs, 0.001) if probs else [[] for _ in dims]
-    return [sorted(set(q)) for q in qs]
-
-
-def _grid_dims(train: DataFrame, features: list[str], bins: int) -> tuple[list[str], list[list[float]]]:
-    """The two grid features and their cell edges.
-
-    Tied values collapse equal-frequency edges, and a second feature that is
-    strongly correlated with the first puts the rows on a diagonal of a few
-    cells; both make dense cells. The first feature is the one with the most
-    distinct edges (then the widest spread); the second maximises its
-    distinct edges times (1 - |r|) with the first. All edges come from one
-    quantile pass and the correlations from one MLlib pass.
-    """
-    all_edges = dict(zip(features, _grid_edges(train, features, bins)))
-    spreads = train.agg(*[F.stddev_pop(c).alias(c) for c in features]).first()
-    first = max(features, key=lambda c: (len(all_edges[c]), spreads[c] or 0.0, c))
-    rest = [c for c in features if c != first]
-    if not rest:
-        return [first, first], [all_edges[first], all_edges[first]]
-    from carelake.operators.correlations import correlation_matrix
-
-    r = correlation_matrix(train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features]),
-                           features)
-    i = features.index(first)
-    second = max(rest, key=lambda c: (len(all_edges[c]) * (1.0 - abs(r[i][features.index(c)] or 0.0)),
-                                      spreads[c] or 0.0, c))
-    return [first, second], [all_edges[first], all_edges[second]]
-
-
-def _cell(col: Column, edges: list[float]) -> Column:
-    """Number of edges below ``col``."""
-    if not edges:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e < col))
-
-
-def _with_cells(df: DataFrame, cols: list[str], edges: list[list[float]], outs: list[str]) -> DataFrame:
-    """Add grid cell numbers: cell b holds edges[b-1] <= x < edges[b].
-
-    MLlib's Bucketizer does a binary search per value on the JVM, so the cost
-    does not grow with the number of cells.
-    """
-    splits = [[float("-inf"), *e, float("inf")] for e in edges]
-    tmp = [f"{o}_d" for o in outs]
-    b = Bucketizer(splitsArray=splits, inputCols=cols, outputCols=tmp, handleInvalid="keep")
-    out = b.transform(df)
-    for t, o in zip(tmp, outs):
-        out = out.withColumn(o, F.col(t).cast("int")).drop(t)
-    return out
-
-
-def _lower(edges: list[float], b: Column) -> Column:
-    arr = F.array(F.lit(float("-inf")), *[F.lit(e) for e in edges])
-    return F.element_at(arr, F.greatest(b, F.lit(0)) + 1) if edges else F.lit(float("-inf"))
-
-
-def _upper(edges: list[float], b: Column) -> Column:
-    arr = F.array(*[F.lit(e) for e in edges], F.lit(float("inf")))
-    return F.element_at(arr, F.least(b, F.lit(len(edges))) + 1) if edges else F.lit(float("inf"))
-
-
-def nearest_neighbours(train: DataFrame, queries: DataFrame, features: list[str], k: int = 5, exact: bool = True,
-                       key: str = "corr_id", max_rounds: int = 12) -> DataFrame:
-    """k nearest training rows of each query row by Euclidean distance.
-
-    Rows are placed on an equal-frequency grid over the two widest features.
-    A query first compares itself with the training rows of its own and the
-    eight surrounding cells. With ``exact`` the search widens, for the
-    queries that need it, until the ring of cells searched covers the k-th
-    distance found; this is exact, including ties broken by lower id. Without
-    ``exact`` the first ring is the (approximate) answer. No pair outside the
-    searched cells is ever formed. Returns (query id, rank, neighbour id,
-    distance).
-    """
-    n = train.count()
-    bins = max(1, int(math.sqrt(max(n, 1) / 16.0)))
-    dims, edges = _grid_dims(train, features, bins)
-    vec = F.array(*[F.col(c).cast("double") for c in features])
-    # Both sides are saved once: every widening round reads them again.
-    tx = train.select(F.col(key).alias("_tid"), vec.alias("_tv"), F.col(dims[0]).cast("double").alias("_x0"),
-                      F.col(dims[1]).cast("double").alias("_x1"))
-    t = cut_lineage(_with_cells(tx, ["_x0", "_x1"], edges, ["_c0", "_c1"]).drop("_x0", "_x1"))
-    qx = queries.select(F.col(key).alias("_qid"), vec.alias("_qv"), F.col(dims[0]).cast("double").alias("_x0"),
-                        F.col(dims[1]).cast("double").alias("_x1"))
-    q_all = cut_lineage(_with_cells(qx, ["_x0", "_x1"], edges, ["_q0", "_q1"])
-                        .select("_qid", "_qv", "_q0", "_q1", "_x0", "_x1"))
-    results = []
-    pending = q_all.withColumn("_ring", F.lit(1))
-    for _ in range(max_rounds):
-        offs = F.sequence(-F.col("_ring"), F.col("_ring"))
-        cells = (pending.withColumn("_d0", F.explode(offs)).withColumn("_d1", F.explode(offs))
-                 .withColumn("_c0", F.col("_q0") + F.col("_d0")).withColumn("_c1", F.col("_q1") + F.col("_d1")))
-        cand = cells.join(t, ["_c0", "_c1"])
-        dist = F.sqrt(F.aggregate(F.zip_with("_qv", "_tv", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                                  lambda acc, x: acc + x))
-        cand = cand.select("_qid", "_tid", dist.alias("distance"))
-        w = Window.partitionBy("_qid").orderBy("distance", "_tid")
-        top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        # Radius fully covered by the searched block of cells.
-        r = F.col("_ring")
-        cover = F.least(F.col("_x0") - _lower(edges[0], F.col("_q0") - r), _upper(edges[0], F.col("_q0") + r) - F.col("_x0"),
-                        F.col("_x1") - _lower(edges[1], F.col("_q1") - r), _upper(edges[1], F.col("_q1") + r) - F.col("_x1"))
-        kth = top.groupBy("_qid").agg(F.count(F.lit(1)).alias("_found"), F.max("distance").alias("_dk"))
-        status = pending.join(kth, "_qid", "left").withColumn("_cover", cover)
-        full = F.coalesce(F.col("_found"), F.lit(0)) >= F.lit(min(k, n))
-        done_cond = F.lit(True) if not exact else (full & (F.col("_dk") < F.col("_cover"))) | (F.col("_cover") == float("inf"))
-        # Saved per round: keeps each round's plan short and its result recoverable.
-        status = cut_lineage(status.withColumn("_done", done_cond))
-        done_ids = status.filter(F.col("_done")).select("_qid")
-        results.append(top.join(done_ids, "_qid", "left_semi"))
-        pending = (status.filter(~F.col("_done"))
-                   .withColumn("_ring", F.least(F.col("_ring") * 2, F.lit(bins + 1)))
-                   .select(*q_all.columns, "_ring"))
-        if not exact or pending.isEmpty():
-            break
-    out = results[0]
-    for r_ in results[1:]:
-        out = out.unionByName(r_)
-    return out.select(F.col("_qid").alias(key), F.col("rank").cast("int"), F.col("_tid").alias("neighbour_id"),
-                      "distance")

@@ -16,6 +16,7 @@ from carelake.operators import metrics as mt
 from carelake.operators import models as md
 from carelake.operators import splits as sp
 from carelake.operators.multisite import fit_site_averaged, logistic_score
+from carelake.operators.neighbours import nearest_neighbours
 from carelake.operators.profiles import largest_site
 from carelake.plans.features import model_inputs, scaled_base_features, fill_and_clip_job
 from carelake.session import cut_lineage
@@ -160,7 +161,7 @@ def knn_los_regression_job(spark: SparkSession, source_dir: str) -> DataFrame:
     space = cut_lineage(_robust_space(spark, source_dir).join(_los_split(spark, source_dir), "corr_id"))
     train = space.filter(F.col("split") == "train")
     queries = space.filter(F.col("split") != "train")
-    nn = md.nearest_neighbours(train, queries, ft.BASE_FEATURES, k=5, exact=True)
+    nn = nearest_neighbours(train, queries, ft.BASE_FEATURES, k=5, exact=True)
     ys = train.select(F.col("corr_id").alias("neighbour_id"), F.col("y").alias("_ny"))
     pred = nn.join(ys, "neighbour_id").groupBy("corr_id").agg(F.avg("_ny").alias("prediction"))
     return queries.select("corr_id", "y").join(pred, "corr_id", "left")
@@ -171,7 +172,7 @@ def approx_neighbours_job(spark: SparkSession, source_dir: str) -> DataFrame:
     space = cut_lineage(_robust_space(spark, source_dir).join(_los_split(spark, source_dir), "corr_id"))
     train = space.filter(F.col("split") == "train")
     queries = space.filter(F.col("split") != "train")
-    return md.nearest_neighbours(train, queries, ft.BASE_FEATURES, k=5, exact=False)
+    return nearest_neighbours(train, queries, ft.BASE_FEATURES, k=5, exact=False)
 
 
 def _regression_data(spark, source_dir):

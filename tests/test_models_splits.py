@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carelake.operators import models as md
 from carelake.operators import splits as sp
 from carelake.operators.multisite import fit_site_averaged
+from carelake.operators.neighbours import nearest_neighbours
 
 
 def _points(spark, rows):
@@ -20,13 +21,21 @@ def _brute_knn(train, query, k):
     return out
 
 
+def test_neighbours_of_few_or_no_training_rows(spark):
+    train = [(i, float(i), 0.0, 1.0) for i in range(3)]
+    query = _points(spark, [(9, 1.9, 0.0, 1.0)])
+    got = nearest_neighbours(_points(spark, train), query, ["a", "b", "c"], k=5).orderBy("rank").collect()
+    assert [r.neighbour_id for r in got] == [2, 1, 0]
+    assert nearest_neighbours(_points(spark, train).limit(0), query, ["a", "b", "c"]).count() == 0
+
+
 def test_exact_neighbours_match_brute_force_with_ties(spark):
     rng = np.random.default_rng(5)
     # Coarse values make many exact distance ties; the duplicated rows are on purpose.
     pts = [(i, *map(float, rng.integers(0, 6, 3))) for i in range(300)]
     pts += [(300 + i, *pts[i][1:]) for i in range(20)]
     train, query = pts[:250] + pts[300:], pts[250:300]
-    got = md.nearest_neighbours(_points(spark, train), _points(spark, query), ["a", "b", "c"], k=5, exact=True)
+    got = nearest_neighbours(_points(spark, train), _points(spark, query), ["a", "b", "c"], k=5, exact=True)
     found = {}
     for r in got.collect():
         found.setdefault(r.corr_id, {})[r.rank] = r.neighbour_id
@@ -176,7 +185,7 @@ def test_approx_neighbours_recall_against_exact_search(spark, small):
     from carelake.plans import models as pm
 
     approx = pm.approx_neighbours_job(spark, small).collect()
-    exact = md.nearest_neighbours(*_neighbour_sides(spark, small), ["age", "weight", "height", "bmi",
+    exact = nearest_neighbours(*_neighbour_sides(spark, small), ["age", "weight", "height", "bmi",
                                                                     "length_of_stay", "length_of_icu"],
                                   k=5, exact=True).collect()
     kth = {}
