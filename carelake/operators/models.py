@@ -217,33 +217,31 @@ def permutation_importance(model, examples: DataFrame, features: list[str], repe
     """Fall in accuracy when one feature column is shuffled, per repeat.
 
     For each repeat every row receives a donor row: the row at the same
-    position of a seeded shuffle. One donor join per repeat serves all
-    features; each (repeat, feature) variant swaps one value of the feature
-    array and is scored in a single model pass. Returns (feature, repeat,
-    importance, mean_importance).
+    position of a seeded shuffle. A row is scored again only for features that
+    the forest uses and whose value differs from the donor's; nothing else can
+    change a prediction. Returns (feature, repeat, importance, mean_importance).
     """
     spark = examples.sparkSession
-    d = len(features)
-    base = cut_lineage(examples.select("corr_id", "features", F.col("label").cast("double").alias("label")))
-    scored = model.transform(with_vector(base))
-    acc0 = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    reps = base.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    by_id = running_totals(reps.select("repeat", "corr_id", "features", "label"), ["corr_id"], group_cols=["repeat"])
-    shuffled = running_totals(
-        reps.select("repeat", "corr_id", F.col("features").alias("donor"))
-        .withColumn("_h", shuffle_key(F.concat_ws(":", F.col("repeat").cast("string"), F.col("corr_id").cast("string")), seed)),
-        ["_h", "corr_id"], group_cols=["repeat"])
-    pairs = by_id.join(shuffled.select("repeat", "position", "donor"), ["repeat", "position"])
-    variants = pairs.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(d - 1))))
+    base = examples.select("corr_id", "features", F.col("label").cast("double").alias("label"))
+    hit = (F.col("prediction") == F.col("label")).cast("int")
+    scored = model.transform(with_vector(base)).select("corr_id", "features", "label", hit.alias("hit"))
+    by_id = cut_lineage(running_totals(scored, ["corr_id"]))
+    n = by_id.count()
+    each = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat")
+    order = shuffle_key(F.concat_ws(":", F.col("repeat").cast("string"), F.col("corr_id").cast("string")), seed)
+    donors = running_totals(by_id.select(each, "corr_id", F.col("features").alias("donor")).withColumn("_h", order),
+                            ["_h", "corr_id"], group_cols=["repeat"]).select("repeat", "position", "donor")
+    used = F.array(*[F.lit(int(j)) for j in np.flatnonzero(model.featureImportances.toArray())]).cast("array<int>")
+    differing = F.filter(used, lambda j: F.get("features", j) != F.get("donor", j))
+    variants = by_id.join(donors, "position").withColumn("j", F.explode(differing))
     swapped = variants.withColumn(
-        "features", F.transform("features", lambda x, i: F.when(i == F.col("j"), F.col("donor")[i]).otherwise(x)))
-    pred = model.transform(with_vector(swapped.select("repeat", "j", "features", "label")))
-    acc = pred.groupBy("repeat", "j").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"))
-    names = spark.createDataFrame(list(enumerate(features)), "j int, feature string")
-    out = acc.join(F.broadcast(names), "j").select("feature", F.col("repeat").cast("int"),
-                                                   (F.lit(acc0) - F.col("acc")).alias("importance"))
-    w = Window.partitionBy("feature")
-    return out.withColumn("mean_importance", F.avg("importance").over(w))
+        "features", F.transform("features", lambda x, i: F.when(i == F.col("j"), F.get("donor", i)).otherwise(x)))
+    lost = (model.transform(with_vector(swapped.select("repeat", "j", "features", "label", F.col("hit").alias("before"))))
+            .groupBy("repeat", "j").agg(F.sum(F.col("before") - hit).alias("lost")))
+    names = spark.createDataFrame(list(enumerate(features)), "j int, feature string").select("j", "feature", each)
+    out = names.join(lost, ["repeat", "j"], "left").select(
+        "feature", "repeat", F.try_divide(F.coalesce("lost", F.lit(0)), F.lit(n)).alias("importance"))
+    return out.withColumn("mean_importance", F.avg("importance").over(Window.partitionBy("feature")))
 
 
 def select_features(importance: DataFrame, k: int = 100, always: str = "hospital_id") -> DataFrame:

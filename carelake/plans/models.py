@@ -51,13 +51,13 @@ def logistic_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return md.score(md.fit_logistic(train, 4000), test).select("corr_id", "label", "score")
 
 
-def boosted_classifier_job(spark: SparkSession, source_dir: str, rounds: int = 40) -> DataFrame:
+def boosted_classifier_job(spark: SparkSession, source_dir: str, rounds: int = 512) -> DataFrame:
     """Gradient-boosted trees (depth 3, step 0.1) death scores on test stays."""
     train, test = _train_test(spark, source_dir)
     return md.score(md.fit_boosted(train, rounds=rounds), test).select("corr_id", "label", "score")
 
 
-def adaboost_classifier_job(spark: SparkSession, source_dir: str, rounds: int = 40) -> DataFrame:
+def adaboost_classifier_job(spark: SparkSession, source_dir: str, rounds: int = 512) -> DataFrame:
     """Boosted decision stumps death scores on test stays."""
     train, test = _train_test(spark, source_dir)
     stumps = md.fit_adaboost(train, rounds=rounds)
@@ -114,22 +114,22 @@ def central_classifier_benchmark_job(spark: SparkSession, source_dir: str) -> Da
     return write_and_read(table, "central_classifier_metrics")
 
 
-def _leaderboard_scores(spark, source_dir) -> dict[str, DataFrame]:
+def _leaderboard_scores(spark, source_dir, rounds) -> dict[str, DataFrame]:
     train, test = _train_test(spark, source_dir)
     std_train, std_test = _standardise(train, test)
     return {
         "forest_classifier": md.score(md.fit_forest(train, 100), test),
         "logistic_classifier": md.score(md.fit_logistic(train), test),
-        "boosted_classifier": md.score(md.fit_boosted(train, rounds=40), test),
-        "adaboost_classifier": md.adaboost_score(md.fit_adaboost(train, rounds=40), test),
+        "boosted_classifier": md.score(md.fit_boosted(train, rounds), test),
+        "adaboost_classifier": md.adaboost_score(md.fit_adaboost(train, rounds), test),
         "linear_svm": md.score(md.fit_linear_svm(train), test, kind="raw"),
         "mlp_classifier": md.score(md.fit_mlp(std_train), std_test),
     }
 
 
-def model_leaderboard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_leaderboard_job(spark: SparkSession, source_dir: str, rounds: int = 512) -> DataFrame:
     """One metrics row per classifier on the same test stays, best AUROC first."""
-    scores = _leaderboard_scores(spark, source_dir)
+    scores = _leaderboard_scores(spark, source_dir, rounds)
     allm = None
     for name, s in scores.items():
         part = s.select(F.lit(name).alias("model"), "corr_id", "label", "score")

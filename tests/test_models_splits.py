@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import numpy as np
@@ -82,6 +83,24 @@ def test_adaboost_separates_a_threshold_rule(spark):
     assert all((r.score >= 0.5) == (r.label == 1) for r in scored)
 
 
+def test_permutation_importance_matches_rescoring_every_row(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 5, (120, 3)).astype(float)
+    rows = [(i, [*map(float, v), 1.0], int(v[0] >= 3)) for i, v in enumerate(x)]
+    train = spark.createDataFrame(rows, "corr_id long, features array<double>, label int")
+    model = md.fit_forest(train, num_trees=5, max_depth=3)
+    got = {(r.feature, r.repeat): r.importance
+           for r in md.permutation_importance(model, train, ["a", "b", "c", "same"], repeats=2, seed=1).collect()}
+    assert len(got) == 8 and got["same", 0] == got["same", 1] == 0
+    for repeat in range(2):
+        order = sorted(range(120), key=lambda i: (hashlib.md5(f"1:{repeat}:{i}".encode()).hexdigest(), i))
+        for j, name in enumerate("abc"):
+            changed = [(i, [rows[order[i]][1][k] if k == j else v for k, v in enumerate(f)], y) for i, f, y in rows]
+            both = [md.score(model, spark.createDataFrame(r, train.schema)).toPandas() for r in (rows, changed)]
+            before, after = (((s.score > 0.5) == (s.label == 1)).mean() for s in both)
+            assert math.isclose(got[name, repeat], before - after, abs_tol=1e-9)
+
+
 def test_patient_split_keeps_patients_whole(spark):
     rows = [(i, f"p{i // 3}", i % 4) for i in range(120)]
     stays = spark.createDataFrame(rows, "corr_id long, patient_id string, hospital_id int")
