@@ -9,14 +9,17 @@ reused on new rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import clip
 from carelake.operators.cohort import OUTCOMES
-from carelake.operators.ranking import exact_quantiles
+from carelake.operators.ranking import exact_quantiles, running_totals
 from carelake.operators.severity import SEVERITY_FEATURES, TREATMENT_FEATURES
 
 #: Categorical stay columns encoded one-hot.
@@ -106,6 +109,52 @@ def fit_robust_scaler(long: DataFrame, key: str = "corr_id") -> DataFrame:
             .withColumn("scaled", F.col("distinct_values") > 2))
 
 
+def fit_sparse_scaler(long: DataFrame, n_rows: int) -> DataFrame:
+    """The statistics of :func:`fit_robust_scaler` where an absent (row, feature) means 0.
+
+    ``n_rows`` is the number of rows that the features describe. Zeros are counted, not
+    written out, so the work grows with the values present and not with rows times features.
+    """
+    seen = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    absent = long.groupBy("feature").agg(F.lit(0.0).alias("value"), (F.lit(n_rows) - F.count(F.lit(1))).alias("n"))
+    counts = seen.unionByName(absent).groupBy("feature", "value").agg(F.sum("n").alias("n")).filter("n > 0")
+    ranked = running_totals(counts, ["value"], sum_cols=["n"], group_cols=["feature"])
+
+    def quantile(q: float) -> Column:
+        h = (n_rows - 1) * q
+        low, high = (F.min(F.when(F.col("cum_n") > int(i), F.col("value"))) for i in (np.floor(h), np.ceil(h)))
+        return low + (high - low) * F.lit(h - np.floor(h))
+
+    fitted = ranked.groupBy("feature").agg(quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"),
+                                           F.count(F.lit(1)).alias("distinct_values"))
+    iqr = F.col("q3") - F.col("q1")
+    return (fitted.withColumn("scale", F.when(iqr == 0, F.lit(1.0)).otherwise(iqr))
+            .withColumn("scaled", F.col("distinct_values") > 2))
+
+
+def feature_arrays(long: DataFrame, features: list[str], absent: list[float], key: str = "corr_id") -> DataFrame:
+    """``key`` and one array per row with the values of ``features``, or ``absent`` ones where it has none.
+
+    ``features`` is a collected vocabulary. Rows without any of them are not in the result.
+    """
+    places = F.broadcast(long.sparkSession.createDataFrame(list(enumerate(features)), "place int, feature string"))
+    packed = long.join(places, "feature").groupBy(key).agg(F.collect_list(F.struct("place", "value")).alias("found"))
+    default = np.array(absent, float)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                found = part.column("found")
+                pairs = found.flatten()
+                wide = np.tile(default, (part.num_rows, 1))
+                wide[found.value_parent_indices().to_numpy(), pairs.field("place").to_numpy()] = pairs.field("value").to_numpy()
+                offsets = pa.array(np.arange(part.num_rows + 1) * len(default), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column(key), pa.ListArray.from_arrays(offsets, wide.ravel())], [key, "features"])
+
+    return packed.mapInArrow(spread, f"{key} long, features array<double>")
+
+
 def apply_robust_scaler(long: DataFrame, stats: DataFrame) -> DataFrame:
     """(x - median) / range for scaled features; others unchanged.
 

@@ -81,6 +81,31 @@ def _site_gradients(weights: dict[int, np.ndarray], d: int):
     return run
 
 
+def training_history(rows: DataFrame, params: np.ndarray) -> DataFrame:
+    """``round, split, n, log_loss, accuracy`` of a logistic model with the parameters of each round (one a row).
+
+    Tasks add up their rows for all rounds, so only sums are shuffled.
+    """
+    def run(batches):
+        totals: dict[str, np.ndarray] = {}
+        for b in batches:
+            for split, part in b.groupby("split"):
+                y = part["y"].to_numpy(float)[:, None]
+                p = 1.0 / (1.0 + np.exp(-(np.stack(part["x"].to_numpy()) @ params.T)))
+                q = np.clip(p, 1e-15, 1 - 1e-15)
+                loss = -(y * np.log(q) + (1 - y) * np.log(1 - q))
+                sums = np.stack([np.full(len(params), len(y)), loss.sum(0), ((p > 0.5) == y).sum(0)], 1)
+                totals[split] = totals.get(split, 0) + sums
+        for split, sums in totals.items():
+            yield pd.DataFrame({"round": np.arange(len(params)), "split": split, "n": sums[:, 0].astype(int), "loss": sums[:, 1],
+                                "hits": sums[:, 2]})
+
+    sums = rows.select("split", "x", F.col("y").cast("double").alias("y")).mapInPandas(
+        run, "round int, split string, n long, loss double, hits double")
+    return sums.groupBy("round", "split").agg(F.sum("n").alias("n"), (F.sum("loss") / F.sum("n")).alias("log_loss"),
+                                              (F.sum("hits") / F.sum("n")).alias("accuracy"))
+
+
 def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5, lr: float = 0.001,
                       site: str = "hospital_id", history: DataFrame | None = None):
     """Logistic model fitted by rounds of local steps and plain averaging.
@@ -89,7 +114,7 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     column. Returns (parameters after each round, history rows). When
     ``history`` (rows with ``x``, ``y`` and ``split``) is given, the loss and
     accuracy of the shared model on each split are recorded at the start of
-    every round and after the last one, inside the same aggregation pass.
+    every round and after the last one. One pass after the training does that.
     """
     d = len(train.select("x").first()[0])
     sites = [int(r[0]) for r in train.select(site).distinct().collect()]
@@ -97,26 +122,12 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     # kept in memory for the hundreds of passes that follow.
     rows = train.select(F.col(site).cast("int").alias("_site"), "x", F.col("y").cast("double").alias("y"))
     data = cut_lineage(rows.repartitionByRange(F.col("_site"), F.xxhash64("x", "y"))).cache()
-    hist = (cut_lineage(history.select("split", "x", F.col("y").cast("double").alias("y")))
-            if history is not None else None)
     w = np.zeros(d)
-    per_round, records = [], []
+    per_round = []
     schema = "_site int, n long, " + ", ".join(f"g{j} double" for j in range(d))
 
-    def evaluate(step_round: int, shared: np.ndarray):
-        if hist is None:
-            return
-        z = _dot(F.array(*[F.lit(float(v)) for v in shared]), F.col("x"))
-        p = F.least(F.greatest(sigmoid(z), F.lit(1e-15)), F.lit(1 - 1e-15))
-        loss = -(F.col("y") * F.log(p) + (1 - F.col("y")) * F.log(1 - p))
-        acc = ((p > 0.5).cast("double") == F.col("y")).cast("double")
-        for r in hist.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss"),
-                                           F.avg(acc).alias("accuracy")).collect():
-            records.append((step_round, r["split"], r["n"], r["log_loss"], r["accuracy"]))
-
     spark = train.sparkSession
     for rnd in range(1, rounds + 1):
-        evaluate(rnd - 1, w)
         local = {s: w.copy() for s in sites}
         for _ in range(local_steps):
             # Partial sums per (task, site); each task holds few sites.
@@ -131,12 +142,11 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
                     local[s] = local[s] - lr * sums[s] / counts[s]
         w = np.mean(np.stack([local[s] for s in sites]), axis=0)
         per_round.append((rnd, w.copy()))
-    evaluate(rounds, w)
     data.unpersist()
     params = spark.createDataFrame([(r, j, float(v[j])) for r, v in per_round for j in range(d)],
                                    "round int, idx int, value double")
-    hist_df = spark.createDataFrame(records, "round int, split string, n long, log_loss double, accuracy double")
-    return params, hist_df
+    every = np.stack([np.zeros(d), *(v for _, v in per_round)])
+    return params, None if history is None else training_history(history, every)
 
 
 def batches_weight(n_rows: int, batch_size: int = 32) -> int:

@@ -122,9 +122,9 @@ def assemble_examples_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_leakage_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns that remain for modelling after the 'model' preset is removed."""
+    """Write the stays without the columns of the 'model' preset; return the names of the columns left."""
     inputs = model_inputs(spark, source_dir).select(*COHORT_COLUMNS, *SEVERITY_FEATURES)
-    kept = ft.drop_leakage(inputs, "model").columns
+    kept = write_and_read(ft.drop_leakage(inputs, "model"), "model_columns").columns
     return spark.createDataFrame([(c,) for c in kept], "column string")
 
 
@@ -141,42 +141,55 @@ def cumulative_features_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ft.cumulative_counts(counts, stays)
 
 
-def prepare_training_data_job(spark: SparkSession, source_dir: str, target: str = "will_die",
-                              n_features: int = 100) -> DataFrame:
-    """Training table from the encoded stays: filled, clipped, scaled on the
-    training rows, split per hospital by patient, feature-selected by forest
-    permutation importance and with training positives oversampled.
+def encoded_stays(stays: DataFrame, events: DataFrame, target: str) -> DataFrame:
+    """Long ``corr_id, feature, value`` of each stay's own columns and early events, leakage removed; 0 is left out."""
+    hidden = ft.leakage_columns("model", target)
+    own = ft.to_long(stays, "corr_id", [c for c in ft.MODEL_FEATURES if c not in hidden])
+    events = events.filter(~F.col("feature").isin(hidden)).select(
+        "corr_id", F.concat_ws(":", "family", "feature").alias("feature"), "value")
+    return own.unionByName(events).filter(F.col("value") != 0)
 
-    Returns one row per example: corr_id, hospital_id, split, copy, label and
-    the selected feature vector; the selected feature list is saved.
+
+def prepare_training_data_job(spark: SparkSession, source_dir: str, target: str = "will_die", n_features: int = 100,
+                              min_share: float = 0.01, trees: int = 100) -> DataFrame:
+    """Training table from the encoded stays.
+
+    Each stay has its filled and clipped columns, its severity inputs and all features of
+    :func:`feature_table`. Patients are split per hospital. Everything fitted comes from training rows: the
+    features that at least ``min_share`` of them have (which bounds the width of the table by the
+    average number of features of a stay), medians and ranges, and the ``n_features`` features
+    that a forest of ``trees`` trees finds most important. Training positives are oversampled.
+
+    Returns one row per example: corr_id, hospital_id, split, copy, label and the selected features
+    in the order of the saved table ``selected_features``.
     """
     from carelake.operators import models as md
     from carelake.operators.splits import oversample_positives, split_patients_by_site
 
     wide = model_inputs(spark, source_dir)
     split = split_patients_by_site(wide.select("corr_id", "patient_id", "hospital_id")).select("corr_id", "split")
-    # Saved once: the scaler fit, the examples and the splits below all read it.
-    data = cut_lineage(wide.join(split, "corr_id"))
-    features = [c for c in ft.MODEL_FEATURES if c not in ft.leakage_columns("model", target)]
-    long = ft.to_long(data.filter(F.col("split") == "train"), "corr_id", features)
-    stats = ft.fit_robust_scaler(long).collect()
-    for r in stats:
-        if r["scaled"]:
-            data = data.withColumn(r["feature"], (F.col(r["feature"]) - F.lit(r["median"])) / F.lit(r["scale"]))
-    examples = cut_lineage(ft.assemble_examples(data, features, target, carry=["hospital_id", "split"]))
-    train = examples.filter(F.col("split") == "train")
-    forest = md.fit_forest(train, num_trees=20, seed=42)
-    importance = md.permutation_importance(forest, train, features, repeats=3, seed=42)
-    chosen = md.select_features(importance, n_features)
-    write_table(chosen, "selected_features")
-    keep = [r["feature"] for r in chosen.collect() if r["feature"] != "hospital_id"]
-    idx = [features.index(f) for f in keep]
-    selected = examples.withColumn("features", F.array(*[F.col("features")[i] for i in idx]))
-    train_sel = oversample_positives(selected.filter(F.col("split") == "train").withColumn("label", F.col("label").cast("int")),
-                                     "label")
-    rest = selected.filter(F.col("split") != "train").withColumn("label", F.col("label").cast("int")).withColumn("copy", F.lit(0))
-    out = train_sel.unionByName(rest.select(*train_sel.columns))
-    return out.select("corr_id", "hospital_id", "split", "copy", "label", "features")
+    stays = cut_lineage(wide.join(split, "corr_id"))
+    encoded = cut_lineage(encoded_stays(stays, feature_table(spark, source_dir), target))
+
+    train_ids = stays.filter(F.col("split") == "train").select("corr_id")
+    n_train = train_ids.count()
+    train_values = encoded.join(train_ids, "corr_id", "left_semi")
+    common = train_values.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_share * n_train)
+    scaler = write_and_read(ft.fit_sparse_scaler(train_values.join(common, "feature", "left_semi"), n_train), "training_scaler")
+    fitted = scaler.orderBy("feature").collect()
+    names = [r["feature"] for r in fitted]
+    absent = [-r["median"] / r["scale"] if r["scaled"] else 0.0 for r in fitted]
+    arrays = ft.feature_arrays(ft.apply_robust_scaler(encoded.join(common, "feature", "left_semi"), scaler), names, absent)
+    rows = stays.select("corr_id", "hospital_id", "split", F.col(target).cast("int").alias("label")).join(arrays, "corr_id", "left")
+    examples = cut_lineage(rows.withColumn("features", F.coalesce("features", F.array(*[F.lit(v) for v in absent]))))
+
+    forest = md.fit_forest(examples.filter(F.col("split") == "train"), num_trees=trees, seed=42)
+    chosen = write_and_read(md.impurity_importance(forest, names).filter(F.col("rank") <= n_features), "selected_features")
+    places = [names.index(r["feature"]) for r in chosen.orderBy("rank").collect()]
+    selected = examples.withColumn("features", F.array(*[F.get("features", F.lit(i)) for i in places]))
+    train = oversample_positives(selected.filter(F.col("split") == "train"), "label")
+    rest = selected.filter(F.col("split") != "train").withColumn("copy", F.lit(0))
+    return train.unionByName(rest).select("corr_id", "hospital_id", "split", "copy", "label", "features")
 
 
 # Reference SQL (DuckDB).

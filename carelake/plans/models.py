@@ -3,7 +3,7 @@
 Classifiers predict in-hospital death from the filled base features, gender
 and the 24 severity inputs, trained on the 'train' stays of the per-hospital
 patient split and scored on its 'test' stays. Tree and round counts are
-parameters; the registered jobs use moderate counts to keep runs short.
+parameters.
 """
 
 from __future__ import annotations
@@ -185,7 +185,7 @@ def _regression_data(spark, source_dir):
     return ex.filter(F.col("split") == "train"), ex.filter(F.col("split") == "test"), stats
 
 
-def tree_regressor_los_job(spark: SparkSession, source_dir: str, kind: str = "forest", trees: int = 50) -> DataFrame:
+def tree_regressor_los_job(spark: SparkSession, source_dir: str, kind: str = "forest", trees: int = 1024) -> DataFrame:
     """Forest (all features per split) regression of standardised ICU hours, in hours."""
     train, test, stats = _regression_data(spark, source_dir)
     model = md.fit_regressor(train, kind=kind, trees=trees)
@@ -194,16 +194,16 @@ def tree_regressor_los_job(spark: SparkSession, source_dir: str, kind: str = "fo
                        ft.unscale_target(F.col("prediction"), stats).alias("prediction"))
 
 
-def linear_regressor_los_job(spark: SparkSession, source_dir: str, kind: str = "linear") -> DataFrame:
-    """L2 linear regression of standardised ICU hours, in hours."""
+def linear_regressor_los_job(spark: SparkSession, source_dir: str, kind: str = "linear", rounds: int = 1024) -> DataFrame:
+    """L2 linear (or, with ``kind='boosted'``, boosted) regression of standardised ICU hours, in hours."""
     train, test, stats = _regression_data(spark, source_dir)
-    model = md.fit_regressor(train, kind=kind, rounds=100)
+    model = md.fit_regressor(train, kind=kind, rounds=rounds)
     pred = md.predict(model, test, ["corr_id", "length_of_icu"])
     return pred.select("corr_id", F.col("length_of_icu").alias("y"),
                        ft.unscale_target(F.col("prediction"), stats).alias("prediction"))
 
 
-def regression_leaderboard_job(spark: SparkSession, source_dir: str, trees: int = 50, rounds: int = 100) -> DataFrame:
+def regression_leaderboard_job(spark: SparkSession, source_dir: str, trees: int = 1024, rounds: int = 1024) -> DataFrame:
     """One row of error measures per ICU-hours regressor, lowest mse first.
 
     The forest, single tree, L2 linear and boosted regressors are fitted on
@@ -299,7 +299,7 @@ def site_averaged_evaluation_job(spark: SparkSession, source_dir: str, rounds: i
             .select(*by, "n", "auroc", "threshold", "recall", "precision", "accuracy", "log_loss"))
 
 
-def metric_history_job(spark: SparkSession, source_dir: str, rounds: int = 20) -> DataFrame:
+def metric_history_job(spark: SparkSession, source_dir: str, rounds: int = 100) -> DataFrame:
     """Loss and accuracy of the site-averaged model per round and split while it trains."""
     rows = _site_training_rows(spark, source_dir)
     _, history = fit_site_averaged(rows.filter(F.col("split") == "train"), rounds=rounds, local_steps=5, lr=0.001,
