@@ -122,7 +122,7 @@ def hospital_profile(stays: DataFrame) -> DataFrame:
     and deviations (sentinels excluded) and missing shares. The total row has
     ``scope`` 'total' and a NULL hospital id.
     """
-    aggs = [F.count(F.lit(1)).alias("n_stays"), F.count_distinct("patient_id").alias("n_patients")]
+    aggs = [F.count(F.lit(1)).alias("n_stays")]
     for m in MOMENT_MEASURES:
         v = measure_value(m)
         aggs.append(F.avg(v).alias(f"{m}_mean"))
@@ -137,8 +137,14 @@ def hospital_profile(stays: DataFrame) -> DataFrame:
                  F.avg(missing_flag(v)).alias(f"aps_{v}_missing")]
     aggs.append(F.grouping("hospital_id").alias("_total"))
     out = stays.rollup("hospital_id").agg(*aggs)
-    return out.select(F.when(F.col("_total") == 1, F.lit("total")).otherwise(F.lit("hospital")).alias("scope"),
-                      *[c for c in out.columns if c != "_total"])
+    # Patients are counted by themselves; a distinct count beside the others would keep all of them per patient.
+    patients = stays.select("hospital_id", "patient_id").rollup("hospital_id").agg(
+        F.count_distinct("patient_id").alias("n_patients"), F.grouping("hospital_id").alias("_p_total")
+    ).withColumnRenamed("hospital_id", "_p_site")
+    joined = out.join(patients, out["hospital_id"].eqNullSafe(patients["_p_site"]) & (out["_total"] == patients["_p_total"]))
+    return joined.select(F.when(F.col("_total") == 1, F.lit("total")).otherwise(F.lit("hospital")).alias("scope"),
+                         "hospital_id", "n_stays", "n_patients",
+                         *[c for c in out.columns if c not in ("hospital_id", "n_stays", "_total")])
 
 
 def between_site_stats(moments: DataFrame) -> DataFrame:

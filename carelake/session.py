@@ -42,8 +42,8 @@ def output_root(spark: SparkSession) -> str:
     """Folder for tables the jobs write.
 
     Uses ``spark.carelake.output.root`` when set; otherwise a ``carelake`` folder in
-    the cluster's shared checkpoint folder (``spark.checkpoint.dir``); otherwise
-    one in the SQL warehouse folder.
+    the cluster's shared checkpoint folder (``spark.checkpoint.dir``); otherwise, in
+    local mode only, one in the SQL warehouse folder. On a cluster that folder may not be shared.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
@@ -51,6 +51,8 @@ def output_root(spark: SparkSession) -> str:
     shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if shared:
         return shared.rstrip("/") + "/carelake"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/carelake"
 
 

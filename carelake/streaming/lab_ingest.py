@@ -11,9 +11,8 @@ batch are never read.
 
 Rows equal in every column are copies; rows that share ``labid`` but differ
 elsewhere are all kept. Resent copies can arrive days apart, so the
-deduplication state holds every distinct row seen: on a cluster use the
-RocksDB state store (``rocksdb=True``), which keeps state on local disk and
-in the checkpoint rather than in executor memory.
+deduplication state holds every distinct row seen. The RocksDB state store (``rocksdb``, on by
+default) keeps it on local disk and in the checkpoint rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -46,7 +45,7 @@ def lab_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int
 
 def start_lab_ingest(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
                      max_files_per_trigger: int | None = None, available_now: bool = True,
-                     rocksdb: bool = False) -> StreamingQuery:
+                     rocksdb: bool = True) -> StreamingQuery:
     """Start the ingest query; ``available_now`` processes the landed files and stops."""
     if rocksdb:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -59,7 +58,7 @@ def start_lab_ingest(spark: SparkSession, landing_dir: str, target_dir: str, che
 
 
 def ingest_available(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = None, rocksdb: bool = False) -> None:
+                     max_files_per_trigger: int | None = None, rocksdb: bool = True) -> None:
     """Ingest every file landed so far, then stop (a restartable batch run)."""
     query = start_lab_ingest(spark, landing_dir, target_dir, checkpoint_dir, max_files_per_trigger,
                              available_now=True, rocksdb=rocksdb)

@@ -58,3 +58,15 @@ def test_column_profile_counts(spark, small):
     cohort_rows = pr.cohort(spark, small).count()
     assert prof["corr_id"].distinct_values == cohort_rows
     assert prof["ethnicity"].sum is None
+
+
+def test_hospital_profile_counts_patients_once(spark, odd):
+    from carelake.plans.cohort import cohort
+    from carelake.plans.profiles import hospital_profile_job
+
+    patients = {}
+    for r in cohort(spark, odd).select("hospital_id", "patient_id").collect():
+        for site in (("hospital", r.hospital_id), ("total", None)):
+            patients.setdefault(site, []).append(r.patient_id)
+    got = {(r.scope, r.hospital_id): (r.n_stays, r.n_patients) for r in hospital_profile_job(spark, odd).collect()}
+    assert got == {site: (len(ids), len(set(ids) - {None})) for site, ids in patients.items()}
