@@ -1,19 +1,18 @@
 """Quality rules: counts of words, symbols and repetitions, then language-model perplexity.
 
-The model is a modified Kneser-Ney n-gram model over characters. Spark counts the n-grams of all
-documents. Characters fall into 64 classes, so an n-gram of four fits in 24 bits and the model has at most
-2**24 entries however large the corpus is; that bounds what is sent to the tasks. Each
-language gets its own band of usual perplexities. Texts below it repeat themselves, and
-texts above it are noise.
+The model is a modified Kneser-Ney model of word pairs, and grows with the corpus. A pair counts by how
+many different words precede it, so copies of a passage add nothing. No task holds the whole model: texts
+are grouped in blocks, each block asks for its own distinct pairs and words once, and the totals are kept in shards by hash.
+Each language gets its own band of usual perplexities. Texts outside it are lists, noise or words with symbols.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,124 +20,136 @@ from carelake.llm import texthash
 from carelake.llm.rows import limit_batches
 from carelake.session import cut_lineage
 
-ORDER = 4
-_BITS = 6
 SYMBOLS = b"#*$%&|<>"
+#: Words of a block of texts, and keys that a shard of the model gets from all blocks, about.
+BLOCK_WORDS = 1_000_000
+SHARD_KEYS = 4_000_000
+#: Stands for what precedes a text's first word.
+_START = np.uint64(0)
 
 
-def _character_classes() -> np.ndarray:
-    """Class of each UTF-8 byte: letters, digits, white space, symbols and punctuation, parts of other characters."""
-    classes = np.full(256, 28, np.int32)
-    classes[97:123] = classes[65:91] = np.arange(26)
-    classes[48:58] = 26
-    classes[[32, 9, 11, 12, 13]] = 27
-    for i, c in enumerate(b"\n.,'-" + SYMBOLS):
-        classes[c] = 29 + i
-    classes[128:192] = 42 + np.arange(64) % 16
-    classes[192:256] = 58 + np.arange(64) % 6
-    return classes
+def discounts(levels: np.ndarray) -> np.ndarray:
+    """What to take off counts of 1, 2 and 3 or more (index 0 is unused), if ``levels[k]`` n-grams have count k."""
+    n = levels.astype(float)
+    if not n[1:5].all():
+        return np.array([0, 0.5, 0.75, 0.9])
+    y = n[1] / (n[1] + 2 * n[2])
+    found = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
+    return np.clip(found, [0, 0.01, 0.01, 0.01], [0, 0.99, 1.99, 2.99])
 
 
-_CLASSES = _character_classes()
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True)
 
 
-def gram_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Packed n-grams from every position, and the range of positions inside each text."""
-    classes = _CLASSES[data]
-    n = max(len(data) - ORDER + 1, 0)
-    codes = np.zeros(n, np.int32)
-    for k in range(ORDER):
-        codes = codes << _BITS | classes[k:k + n]
-    low = np.minimum(offsets[:-1], n)
-    return codes, np.c_[low, np.maximum(np.minimum(offsets[1:] - ORDER + 1, n), low)]
+def _unpack(data: bytes, kind: type, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind) if n else np.zeros(0, kind)
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``gram, n`` of all texts. Each task adds up its own counts before they are shuffled."""
+class _Block:
+    """Distinct words and word pairs of some texts, and the pair that ends at each position."""
 
-    def report(counts: np.ndarray) -> pa.RecordBatch:
-        grams = np.flatnonzero(counts)
-        return pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int32)), pa.array(counts[grams].astype(np.int64))], ["gram", "n"])
+    def __init__(self, words: bytes, places: bytes, n_words: np.ndarray):
+        self.words = np.frombuffer(words, np.uint64)
+        self.ends = np.cumsum(n_words)
+        word = _unpack(places, np.int32, int(n_words.sum())).astype(np.int64)
+        first = (self.ends - n_words)[n_words > 0]
+        size = len(self.words)
+        before = np.roll(word, 1)
+        before[first] = size - 1
+        self.earlier = np.roll(before, 1)
+        self.earlier[first] = size - 1
+        pairs, self.pair = np.unique(before * size + word, return_inverse=True)
+        self.before, self.word = np.divmod(pairs, size)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, held = np.zeros(1 << _BITS * ORDER, np.int32), 0
-        for batch in batches:
-            if held > 1 << 30:  # before a count could overflow
-                yield report(counts)
-                counts[:], held = 0, 0
-            held += batch.nbytes
-            for _, _, data, offsets in texthash.text_chunks(batch.column("text")):
-                codes, spans = gram_codes(data, offsets)
-                inside = np.zeros(len(codes) + 1, np.int64)
-                np.add.at(inside, spans[:, 0], 1)
-                np.add.at(inside, spans[:, 1], -1)
-                np.add.at(counts, codes[np.cumsum(inside[:-1]) > 0], 1)
-        yield report(counts)
+    def pair_keys(self) -> np.ndarray:
+        return texthash.mix(self.words[self.before] * np.uint64(0xD6E8FEB86659FD93) + self.words[self.word])
 
-    return docs.select("text").mapInArrow(run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def _deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shard of each key, the order that puts each shard's keys together, and where shards begin in it."""
+    shard = (keys % np.uint64(shards)).astype(np.int64)
+    return shard, np.argsort(shard, kind="stable"), np.append(0, np.cumsum(np.bincount(shard, minlength=shards)))
 
-@dataclass
-class _Level:
-    """N-grams of one length: sorted hashes with probabilities, and sorted contexts with back-off weights."""
 
-    grams: np.ndarray
-    probability: np.ndarray
-    contexts: np.ndarray
-    backoff: np.ndarray
+def _asks(block: int, keys: np.ndarray, shards: int, values: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One row for each shard that has keys of this block; ``values`` gives sizes and values of chosen keys."""
+    _, order, bounds = _deal(keys, shards)
+    used = np.flatnonzero(np.diff(bounds))
+    parts = [order[bounds[i]:bounds[i + 1]] for i in used]
+    sent = [values(part) for part in parts]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int64()), pa.array([keys[part].tobytes() for part in parts], pa.binary()),
+         pa.array([_pack(n.astype(np.uint32)) for n, _ in sent], pa.binary()), pa.array([v.tobytes() for _, v in sent], pa.binary())],
+        ["shard", "block", "keys", "sizes", "content"])
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each wanted key in a sorted array, and whether it is there."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+_ASKS = "shard int, block long, keys binary, sizes binary, content binary"
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What to take off counts of 1, 2 and 3 or more (index 0 is unused)."""
-    n = np.bincount(np.minimum(counts, 5), minlength=5).astype(float)
-    if not n[1:5].all():
-        return np.array([0, 0.5, 0.75, 0.9])
-    y = n[1] / (n[1] + 2 * n[2])
-    found = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
-    return np.clip(found, [0, 0.01, 0.01, 0.01], [0, 0.99, 1.99, 2.99])
+def _count_preceding(at: np.ndarray, sizes: np.ndarray, content: bytes) -> np.ndarray:
+    """For each key the number of different words in the lists sent with it.
+
+    32 bits tell the words before one pair apart: of a million, about a hundred coincide.
+    """
+    seen = np.unique(np.repeat(at, sizes).astype(np.uint64) << np.uint64(32) | np.frombuffer(content, np.uint32))
+    return np.bincount((seen >> np.uint64(32)).astype(np.int64), minlength=at.max() + 1)[:, None]
+
+
+def _add_up(at: np.ndarray, sizes: np.ndarray, content: bytes) -> np.ndarray:
+    """For each key the sums of the rows of numbers sent with it; the last one is its count."""
+    rows = np.frombuffer(content, np.int64).reshape(len(at), -1)
+    return np.stack([np.bincount(at, column).astype(np.int64) for column in rows.T], 1)
 
 
-class KneserNey:
-    """Interpolated modified Kneser-Ney probabilities of packed n-grams."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """``grams`` are the distinct packed n-grams in ascending order."""
-        by_length = [(grams, counts)]
-        for length in range(ORDER - 1, 0, -1):
-            # Shorter n-grams count by how many different characters they follow.
-            by_length.append(np.unique(by_length[-1][0] & (1 << _BITS * length) - 1, return_counts=True))
-        self.levels: list[_Level] = []
-        for length, (keys, n) in enumerate(reversed(by_length), 1):
-            context, at = np.unique(keys >> _BITS, return_inverse=True)
-            total, off = np.bincount(at, n), discounts(n)[np.minimum(n, 3)]
-            backoff = np.bincount(at, off) / total
-            lower = self.probability(keys & (1 << _BITS * (length - 1)) - 1, length - 1)
-            self.levels.append(_Level(keys, (n - off) / total[at] + backoff[at] * lower, context, backoff))
-
-    def probability(self, grams: np.ndarray, length: int = ORDER) -> np.ndarray:
-        """Probability of each n-gram's last character after the others."""
-        if not length:
-            return np.full(len(grams), 1 / (1 << _BITS))
-        level = self.levels[length - 1]
-        at, known = _find(level.grams, grams)
-        found = level.probability[at]
-        if not known.all():
-            rest = grams[~known]
-            at, seen = _find(level.contexts, rest >> _BITS)
-            found[~known] = np.where(seen, level.backoff[at], 1) * self.probability(rest & (1 << _BITS * (length - 1)) - 1, length - 1)
-        return found
-
-
-def fit_model(docs: DataFrame) -> KneserNey | None:
-    """Model of all texts, or None if no text has ``ORDER`` bytes."""
-    counted = count_grams(docs).toArrow().sort_by("gram")
-    return KneserNey(counted["gram"].to_numpy(), counted["n"].to_numpy()) if counted.num_rows else None
+def _answers(asks: DataFrame, total: Callable[[np.ndarray, np.ndarray, bytes], np.ndarray]) -> tuple[DataFrame, np.ndarray]:
+    """``block, answers`` with the totals over all blocks of the keys that each block sent, and how many keys have count 0 to 4 or more.
+
+    After its totals, each key has a 1 in the one block that stands for it and a 0 in the others.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
+        sizes = [_unpack(s, np.uint32, len(k)) for s, k in zip(table["sizes"].to_pylist(), keys, strict=True)]
+        _, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        totals = total(at, np.concatenate(sizes), b"".join(table["content"].to_pylist()))
+        stands = np.zeros(len(at), np.int64)
+        stands[first] = 1
+        found = np.c_[totals[at], stands]
+        ends = np.cumsum([len(k) for k in keys])
+        levels = np.bincount(np.minimum(totals[:, -1], 5), minlength=6).tolist()
+        return pa.table({"block": table["block"], "shard": table["shard"],
+                         "totals": pa.array([_pack(found[e - len(k):e]) for e, k in zip(ends, keys, strict=True)], pa.binary()),
+                         "levels": pa.array([levels, *[None] * (len(keys) - 1)], pa.list_(pa.int64()))})
+
+    found = cut_lineage(asks.groupBy("shard").applyInArrow(run, "block long, shard int, totals binary, levels array<long>"))
+    levels = found.agg(*[F.coalesce(F.sum(F.get("levels", F.lit(k))), F.lit(0)) for k in range(6)]).first()
+    return found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "totals"))).alias("answers")), np.array(levels)
+
+
+def _read_answers(answers: list[dict], keys: np.ndarray, shards: int, columns: int) -> np.ndarray:
+    """Answers in the order of the keys."""
+    _, order, bounds = _deal(keys, shards)
+    found = np.zeros((len(keys), columns), np.int64)
+    for a in answers:
+        part = order[bounds[a["shard"]]:bounds[a["shard"] + 1]]
+        found[part] = _unpack(a["totals"], np.int64, len(part) * columns).reshape(-1, columns)
+    return found
+
+
+def pair_probability(count: np.ndarray, context: np.ndarray, followed: np.ndarray, pair_levels: np.ndarray, word_levels: np.ndarray) -> np.ndarray:
+    """Probability of a word after another one.
+
+    ``count`` is the pair's count, ``context`` has the number of pairs of count 1, 2 and 3 or more that begin with the first
+    word, then the sum of their counts, and ``followed`` the number of different words before the second. ``levels[k]`` is how many pairs
+    or words have count k.
+    """
+    off, word_off = discounts(pair_levels), discounts(word_levels)
+    pairs, words = pair_levels[1:].sum(), word_levels[1:].sum()
+    # Of the words with count 3 or more all lose the same.
+    spare = word_off[1:] @ [word_levels[1], word_levels[2], word_levels[3:].sum()] / pairs
+    single = (followed - word_off[np.minimum(followed, 3)]) / pairs + spare / words
+    return (count - off[np.minimum(count, 3)] + context[:, :3] @ off[1:] * single) / context[:, 3]
 
 
 def _repeated_words(hashes: np.ndarray, first: np.ndarray, width: int = 5) -> np.ndarray:
@@ -178,65 +189,119 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray, prefix: np.ndarray, w
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_TEXT = "doc_id long, lang string, " + ", ".join(f"{c} long" for c in _COUNTS)
 
 
-def measure_texts(docs: DataFrame, model: KneserNey | None) -> DataFrame:
-    """``doc_id, lang``, the counts of the base rules, and ``log_perplexity`` (NULL for texts of under ``ORDER`` bytes)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def text_blocks(docs: DataFrame, block_words: int) -> DataFrame:
+    """Blocks of texts: ``block``, ``texts`` with the counts of the base rules, distinct ``words`` and the ``places`` of all words in them."""
     is_symbol = np.zeros(256, bool)
     is_symbol[list(SYMBOLS)] = True
 
+    def block(number: int, texts: list[pa.StructArray], hashes: list[np.ndarray]) -> pa.RecordBatch:
+        words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+        rows = pa.concat_arrays(texts)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+             pa.array([np.append(words, _START).tobytes()], pa.binary()), pa.array([_pack(places.astype(np.int32))], pa.binary())],
+            ["block", "texts", "words", "places"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        logs = np.log(model.levels[-1].probability) if model else None
+        number = TaskContext.get().partitionId() << 32
+        texts: list[pa.StructArray] = []
+        held: list[np.ndarray] = [np.zeros(0, np.uint64)]
         for batch in batches:
             found: list[list[np.ndarray]] = []
             for _, _, data, offsets in texthash.text_chunks(batch.column("text")):
                 prefix = texthash.prefix_hash(data)
-                hashes, start, end, first = texthash.words(data, offsets, prefix)
-                codes, spans = gram_codes(data, offsets)
-                total, n = np.zeros(len(codes) + 1), spans[:, 1] - spans[:, 0]
-                if len(codes) and model:
-                    at, known = _find(model.levels[-1].grams, codes)
-                    values = logs[at]
-                    if not known.all():
-                        values[~known] = np.log(np.maximum(model.probability(codes[~known]), 1e-9))
-                    np.cumsum(values, out=total[1:])
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    perplexity = (total[spans[:, 0]] - total[spans[:, 1]]) / n
+                hashes, start, _, first = texthash.words(data, offsets, prefix)
                 first_bytes = (data & 0xC0) != 0x80
                 found.append([np.diff(first), _sums(first_bytes & ~texthash.is_space(data), offsets),
                               _sums(is_symbol[data], offsets), _repeated_lines(data, offsets, prefix, start),
-                              _repeated_words(hashes, first), perplexity])
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0)] * 6
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), *(pa.array(c.astype(np.int64)) for c in columns[:-1]),
-                 pa.array(columns[-1], pa.float64(), mask=~np.isfinite(columns[-1]))],
-                ["doc_id", "lang", *_COUNTS, "log_perplexity"])
-
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        run, "doc_id long, lang string, " + ", ".join(f"{c} long" for c in _COUNTS) + ", log_perplexity double")
-
-
-def rate_quality(docs: DataFrame, width: float = 4.0, least_spread: float = 0.05) -> DataFrame:
+                              _repeated_words(hashes, first)])
+                held.append(hashes)
+            if found:
+                counts = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True)]
+                texts.append(pa.StructArray.from_arrays([batch.column("doc_id"), batch.column("lang"), *counts], ["doc_id", "lang", *_COUNTS]))
+            if sum(map(len, held)) >= block_words:
+                yield block(number, texts, held)
+                number, texts, held = number + 1, [], held[:1]
+        if texts:
+            yield block(number, texts, held)
+
+    return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(
+        run, f"block long, texts array<struct<{_TEXT}>>, words binary, places binary")
+
+
+def measure_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``doc_id, lang``, the counts of the base rules, and ``log_perplexity`` for each word (NULL for texts without words)."""
+    blocks = cut_lineage(text_blocks(docs, block_words))
+    total = blocks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda s, t: s + t["n_words"]))).first()[0] or 0
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // SHARD_KEYS)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.StructArray, _Block]]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i] for c in batch.schema.names}
+                texts = row.pop("texts").values
+                row = {c: v.as_py() for c, v in row.items()}
+                yield row, texts, _Block(row["words"], row["places"], texts.field("n_words").to_numpy())
+
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, b in each(batches):
+            size = len(b.words)
+            pair, earlier = np.divmod(np.unique(b.pair * size + b.earlier), size)
+            marks, starts = b.words[earlier].astype(np.uint32), np.append(0, np.cumsum(np.bincount(pair, minlength=len(b.word))))
+
+            def preceding(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                n = starts[part + 1] - starts[part]
+                return n, marks[np.repeat(starts[part] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
+            yield _asks(row["block"], b.pair_keys(), shards, preceding)
+
+    pairs, pair_levels = _answers(blocks.mapInArrow(ask_pairs, _ASKS), _count_preceding)
+    known = blocks.join(pairs.withColumnRenamed("answers", "pairs"), "block", "left")
+
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, b in each(batches):
+            count, stands = _read_answers(row["pairs"] or [], b.pair_keys(), shards, 2).T
+            kinds = [np.bincount(b.before, stands * (np.minimum(count, 3) == k), len(b.words)) for k in (1, 2, 3)]
+            sums = np.stack([*kinds, np.bincount(b.before, stands * count, len(b.words)),
+                             np.bincount(b.word, stands, len(b.words))], 1).astype(np.int64)
+            yield _asks(row["block"], b.words, shards, lambda part, sums=sums: (np.ones(len(part)), sums[part]))
+
+    words, word_levels = _answers(known.mapInArrow(ask_words, _ASKS), _add_up)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, texts, b in each(batches):
+            count = _read_answers(row["pairs"] or [], b.pair_keys(), shards, 2)[:, 0]
+            of_word = _read_answers(row["answers"] or [], b.words, shards, 6)
+            logs = np.log(pair_probability(count, of_word[b.before, :4], of_word[b.word, 4], pair_levels, word_levels))
+            sums, n = np.append(0, np.cumsum(logs[b.pair])), texts.field("n_words").to_numpy()
+            mean = (sums[b.ends - n] - sums[b.ends]) / np.maximum(n, 1)
+            yield pa.RecordBatch.from_arrays([*texts.flatten(), pa.array(mean, pa.float64(), mask=n == 0)], ["doc_id", "lang", *_COUNTS, "log_perplexity"])
+
+    return known.join(words, "block", "left").mapInArrow(rate, f"{_TEXT}, log_perplexity double")
+
+
+def rate_quality(docs: DataFrame, width: float = 4.0, chance: float = 2.0, least_spread: float = 0.05) -> DataFrame:
     """Counts and verdict of every document (``doc_id, text, lang``).
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     log_perplexity, low, high``. A text fails the base rules with under 10 words, or if over a fifth of
     them lie in repeated windows of five. Of the others, those are kept whose perplexity is inside the band of
     their language: from ``width`` quartile distances below the lower quartile to as many above the upper one, on
-    the log scale. As the mean over few characters varies by chance, short texts get a wider band, by
-    ``width`` over the root of their characters. Documents without language share a band. NULL texts count as empty. Repeated rows are rated each.
+    the log scale. As the mean over few words varies by chance, short texts get a wider band, by
+    ``chance`` over the root of their words. Documents without language share a band. NULL texts count as empty. Repeated rows are rated each.
     """
     limit_batches(docs)
-    rated = cut_lineage(measure_texts(docs, fit_model(docs)).withColumn(
+    rated = cut_lineage(measure_texts(docs).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
     lang = F.coalesce("lang", F.lit(""))
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     spread = width * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(least_spread))
     bands = (rated.filter("not base_failed").groupBy(lang.alias("lang")).agg(quartiles.alias("q"))
              .select("lang", (F.col("q")[0] - spread).alias("low"), (F.col("q")[1] + spread).alias("high")))
-    chance = width / F.sqrt(F.greatest("word_chars", F.lit(1)))
-    fits = F.coalesce(F.col("log_perplexity").between(F.col("low") - chance, F.col("high") + chance), F.lit(True))
+    more = chance / F.sqrt(F.greatest("n_words", F.lit(1)))
+    fits = F.coalesce(F.col("log_perplexity").between(F.col("low") - more, F.col("high") + more), F.lit(True))
     return (rated.withColumn("lang", lang).join(bands, "lang", "left")
             .select("doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & fits).alias("kept"), "log_perplexity", "low", "high"))

@@ -53,13 +53,40 @@ def test_quality_counts_and_bands(spark):
     assert perplexity.rate_quality(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def test_model_probabilities_add_up_to_one():
-    rng = np.random.default_rng(1)
-    grams, n = np.unique(rng.integers(0, 6, 4000) * 266305 % (1 << 24), return_counts=True)
-    grams, n = np.unique(np.concatenate([grams, rng.integers(0, 1 << 24, 500)]), return_counts=True)
-    model = perplexity.KneserNey(grams, n)
-    for context in (int(grams[0]) >> 6, int(grams[-1]) >> 6, 12345):
-        assert abs(model.probability(np.arange(64) + (context << 6)).sum() - 1) < 1e-9
+def pair_model(texts: list[list[str]]):
+    """Plain Kneser-Ney model of word pairs: a function of two words, and all words."""
+    triples = {(a, b, c) for t in texts for a, b, c in zip(["", "", *t], ["", *t], t)}
+    pairs = Counter((b, c) for _, b, c in triples)
+    words = Counter(c for _, c in pairs)
+    levels = [np.array([sum(min(n, 5) == k for n in x.values()) for k in range(6)]) for x in (pairs, words)]
+    off, word_off = map(perplexity.discounts, levels)
+
+    def probability(a: str, b: str) -> float:
+        single = (max(words[b] - word_off[min(words[b], 3)], 0) + sum(word_off[min(n, 3)] for n in words.values()) / len(words)) / len(pairs)
+        after = [n for (x, _), n in pairs.items() if x == a]
+        return (pairs[a, b] - off[min(pairs[a, b], 3)] + sum(off[min(n, 3)] for n in after) * single) / sum(after)
+
+    return probability, list(words)
+
+
+def test_perplexity_equals_that_of_a_plain_word_model(spark):
+    rng = random.Random(2)
+    texts = [[rng.choice("abcdefgh") * min(int(rng.expovariate(0.7)) + 1, 9) for _ in range(rng.randint(0, 40))] for _ in range(60)]
+    probability, words = pair_model(texts)
+    assert all(abs(sum(probability(a, b) for b in words) - 1) < 1e-9 for a in ["", *words[:5]])
+    docs = spark.createDataFrame([(i, " ".join(t), "xx", "h", 1) for i, t in enumerate(texts)], DOCS).repartition(3)
+    for block_words in (1, 10**6):
+        found = {r["doc_id"]: r["log_perplexity"] for r in perplexity.measure_texts(docs, block_words).collect()}
+        for i, t in enumerate(texts):
+            want = -np.mean([np.log(probability(a, b)) for a, b in zip(["", *t], t)]) if t else None
+            assert found[i] == want if want is None else abs(found[i] - want) < 1e-9
+
+
+def test_labelled_junk_is_rejected_and_good_texts_stay(spark, small):
+    labels = spark.read.parquet(f"{small}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    rated = perplexity.rate_quality(spark.read.parquet(f"{small}/documents.parquet")).filter("not base_failed").join(labels, "doc_id")
+    kept = {r["quality"]: r["share"] for r in rated.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.1 and kept[1] > 0.98
 
 
 def test_languages_of_held_out_documents(spark, small):
