@@ -78,11 +78,11 @@ def canonical_lines(text: Column) -> Column:
     """Lower-cased words of each line with single spaces, in one spelling; copyright lines are empty."""
     plain = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright|©|\(c\)).*$", "")
     plain = F.replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
-    return F.transform(F.split(_one_spelling(plain, EQUIVALENT_SPELLINGS), "\n"), lambda x: F.trim(x))
+    return F.transform(F.split(_one_spelling(plain, EQUIVALENT_SPELLINGS | EQUIVALENT_PHRASES), "\n"), lambda x: F.trim(x))
 
 
 def canonical_text(lines: Column) -> Column:
-    """The whole text of :func:`canonical_lines`, however its lines were broken."""
+    """The whole text of :func:`canonical_lines`, however its lines were broken; some phrases are complete only here."""
     return _one_spelling(F.array_join(F.filter(lines, lambda x: x != ""), " "), EQUIVALENT_PHRASES)
 
 

@@ -110,6 +110,15 @@ def test_licences_in_other_spelling(spark):
     assert {tuple(r)[:3] for r in found} == {(1, "text", "MPL-2.0"), (2, "line", "MIT"), (6, "text", "MIT")}
 
 
+def test_licence_phrases_on_a_line(spark):
+    notice = "Free to use, as the copyright owner grants, with non-infringement."  # made up for this test
+    mit = dict(licences.KNOWN_LICENCES[:1])["MIT"].replace("\n", " ").replace("NONINFRINGEMENT", "NON-INFRINGEMENT").replace("HOLDERS", "OWNERS")
+    known = licences.known_licences(spark).union(spark.createDataFrame([("own", notice)], "licence string, text string"))
+    rows = [(1, f"text\n{notice}\nmore", None, "h", 1), (2, f"text\n{mit}\nmore", None, "h", 1)]
+    found = licences.find_licences(spark.createDataFrame(rows, DOCS), known).collect()
+    assert {tuple(r)[:3] for r in found} == {(1, "line", "own"), (2, "line", "MIT")}
+
+
 def distance_to_part(item: str, text: str) -> int:
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
