@@ -57,6 +57,19 @@ def test_calls_are_linked_ordered_and_validated(spark):
     assert by_id[1, "c3"]["message"] == '{"arguments":{"x":3,"y":"é"},"name":"f","result":"r3"}'
     assert {k[1]: r["status"] for k, r in by_id.items() if k[0] == 2} == {
         "a": "circular", "b": "circular", "c": "invalid", "d": "invalid", "e": "unknown_tool", "h": "ok"}
-    assert '"early"' in by_id[2, "h"]["message"] and (by_id[2, "h"]["n_calls"], by_id[2, "h"]["n_results"]) == (2, 2)
+    repeated = sorted((r["turn"], json.loads(r["message"])["result"], r["n_calls"], r["n_results"]) for r in found if r["call_id"] == "h")
+    assert repeated == [(6, "early", 2, 2), (7, "late", 2, 2)]
     assert by_id[3, "q"]["status"] == "no_call" and by_id[None, None]["status"] == "invalid"
     assert toolcalls.link_tool_calls(call_rows.limit(0), result_rows.limit(0), schema).count() == 0
+
+
+def test_every_call_of_a_repeated_identifier_is_linked(spark):
+    # A made-up log that starts again at call_0 in every turn; the call of turn 3 was given up.
+    calls = [(1, t, f"call_{k}", f"call_{k - 1}" if k else None, "f", json.dumps({"t": t, "k": k})) for t in (1, 3, 5, 7) for k in (0, 1)]
+    results = [(1, t + 1, f"call_{k}", f"r{t}{k}") for t in (1, 5, 7) for k in (0, 1)] + [(1, 9, "call_0", "again")]
+    found = toolcalls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, parent_id string, name string, arguments string"),
+        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"), {"f": {}}).collect()
+    got = {(r["turn"], r["call_id"]): (r["level"], r["status"], json.loads(r["message"])["result"]) for r in found}
+    want = {(t, f"call_{k}"): (k, "no_result", None) if t == 3 else (k, "ok", f"r{t}{k}") for t in (1, 3, 5, 7) for k in (0, 1)}
+    assert len(found) == 9 and got == want | {(9, "call_0"): (None, "no_call", "again")}
