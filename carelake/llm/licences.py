@@ -7,6 +7,9 @@ finding it among any number of documents is one equality join.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +65,35 @@ KNOWN_LICENCES = [
 ]
 
 
+#: Addresses of the Free Software Foundation in copies of its licences.
+_FSF_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA"
+_OLD_ADDRESSES = ["59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "59 Temple Place - Suite 330, Boston, MA 02111-1307, USA",
+                  "675 Mass Ave, Cambridge, MA 02139, USA"]
+_BSD_TITLES = ["", "BSD {}-Clause License\n", "The {}-Clause BSD License\n", "BSD License\n"]
+
+
+def usual_forms(licence: str, text: str) -> set[str]:
+    """Forms in which a full licence text is passed on: with or without its title or appendix, other addresses, links or list marks."""
+    forms = {text}
+    if licence.startswith("BSD"):
+        forms |= {re.sub(r"(?m)^\d\. ", "* ", text)}
+        forms |= {x.replace("HOLDER OR", "HOLDERS OR") for x in forms}
+        return {title.format(licence[4]) + x for title in _BSD_TITLES for x in forms}
+    forms |= {re.sub(_FSF_ADDRESS, address, text) for address in _OLD_ADDRESSES}
+    end = "END OF TERMS AND CONDITIONS"
+    forms |= {x[:x.index(end)] + tail for x in forms if end in x for tail in ("", end)}
+    return forms | {x.replace("https:", "http:") for x in forms} | {x.replace("http:", "https:") for x in forms}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licence identifier and text of the files in ``licence_texts``, in their usual forms."""
+    files = [f for f in resources.files(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    return [(name, form) for f in files for name in [f.name[:-4]] for form in sorted(usual_forms(name, f.read_text("utf-8")))]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence, text`` of :data:`KNOWN_LICENCES`."""
-    rows = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in KNOWN_LICENCES]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    """``licence, text`` of :data:`KNOWN_LICENCES` and of :func:`full_texts`."""
+    return spark.createDataFrame(KNOWN_LICENCES + full_texts(), "licence string, text string")
 
 
 def _one_spelling(text: Column, spellings: dict[str, str]) -> Column:
@@ -74,9 +102,15 @@ def _one_spelling(text: Column, spellings: dict[str, str]) -> Column:
     return text
 
 
+#: A copyright line, but no line of a licence that happens to break before that word or an item (c).
+_COPYRIGHT_LINE = (
+    r"(?m)^[ \t]*(?:copyright(?!ed|able|[-,;:.\"]|[ \t\r]*$|[ \t]+(?:(?:owner|holder|notice|license|licence|statement|disclaimer|interest|law|doctrine)s?|"
+    r"permission|treaty|ownership|on|are|if|the(?: software| library|[ \t\r]*$))(?!\w))|©|\(c\)(?![ \t]+(?:you|under)\b)|all rights reserved\.?[ \t\r]*$).*$")
+
+
 def canonical_lines(text: Column) -> Column:
     """Lower-cased words of each line with single spaces, in one spelling; copyright lines are empty."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(?:copyright|©|\(c\)).*$", "")
+    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
     plain = F.replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), F.lit("\n"), F.lit(" \n "))
     return F.transform(F.split(_one_spelling(plain, EQUIVALENT_SPELLINGS | EQUIVALENT_PHRASES), "\n"), lambda x: F.trim(x))
 

@@ -2,7 +2,9 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -119,6 +121,21 @@ def test_licence_phrases_on_a_line(spark):
     assert {tuple(r)[:3] for r in found} == {(1, "line", "own"), (2, "line", "MIT")}
 
 
+def test_full_licence_texts_however_their_lines_break(spark):
+    files = {f.stem: f.read_text() for f in (Path(licences.__file__).parent / "licence_texts").iterdir()}
+    assert {"BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(files)
+    rows, want = [], {}
+    for name, text in files.items():
+        has_owner = re.compile(r"Copyright [(\[]").search  # copyright lines stay whole
+        paragraphs = [x if has_owner(x) else re.sub(r"\s+", " ", x) for x in re.split(r"\n\s*\n", text)]
+        for width in (30, 77, 10**6):
+            lines = [y for x in paragraphs for y in ([x] if has_owner(x) else textwrap.wrap(x, width, break_long_words=False, break_on_hyphens=False))]
+            want[len(rows)] = name
+            rows.append((len(rows), "Copyright 2020 Made Up\nAll rights reserved.\n\n" + "\n".join(lines), None, "h", 1))
+    found = licences.find_licences(spark.createDataFrame(rows, DOCS), licences.known_licences(spark)).filter("scope = 'text'").collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == want and len(found) == len(want)
+
+
 def distance_to_part(item: str, text: str) -> int:
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
