@@ -11,21 +11,31 @@ thresholds, per-feature totals, importances) reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (GBTClassifier, LinearSVC, LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.ranking import running_totals, shuffle_key
 from carelake.session import cut_lineage, ensure_checkpoint_dir
+from carelake.sources.store import new_run_id, table_location
 
 
 def with_vector(df: DataFrame, col: str = "features") -> DataFrame:
-    return df.withColumn("_vec", array_to_vector(F.col(col)))
+    ready = isinstance(df.schema[col].dataType, VectorUDT)
+    return df.withColumn("_vec", F.col(col) if ready else array_to_vector(F.col(col)))
+
+
+def sparse_vector(pairs: Column, size: int) -> Column:
+    """Vector of ``size`` features from an array of (place, value), 0 elsewhere."""
+    return F.udf(lambda found: SparseVector(size, sorted((p, v) for p, v in found)), VectorUDT())(pairs)
 
 
 def _label_double(df: DataFrame, label: str = "label") -> DataFrame:
@@ -212,6 +222,39 @@ def impurity_importance(model, features: list[str]) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w))
 
 
+class ForestVotes:
+    """Nodes of a fitted two-class forest as arrays, to score many changed rows at once."""
+
+    def __init__(self, model):
+        spark = SparkSession.getActiveSession()
+        path = f"{table_location(spark, 'forests')}/{new_run_id()}"
+        model.write().save(path)
+        node = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toPandas().sort_values(["treeID", "id"])
+        size = node.groupby("treeID").size().to_numpy()
+        self.roots = np.cumsum(size) - size
+        base, own = np.repeat(self.roots, size), np.arange(len(node))
+        leaf = node["leftChild"].to_numpy() < 0
+        self.used = np.flatnonzero(model.featureImportances.toArray())
+        feature = np.array([x["featureIndex"] for x in node["split"]])
+        # A split without gain can be on a feature of importance 0.
+        self.used = np.union1d(self.used, feature[~leaf]).astype(int)
+        self.feature = np.where(leaf, 0, np.searchsorted(self.used, feature))
+        self.threshold = np.array([0.0 if end else x["leftCategoriesOrThreshold"][0] for x, end in zip(node["split"], leaf, strict=True)])
+        self.left, self.right = (np.where(leaf, own, base + node[c].to_numpy()) for c in ("leftChild", "rightChild"))
+        stats = np.array([list(x) for x in node["impurityStats"]])
+        self.votes = (stats / stats.sum(1, keepdims=True)) @ [-1.0, 1.0]
+        self.leaf = leaf
+
+    def predict(self, rows: np.ndarray, row: np.ndarray, place: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Class of each ``rows[row]`` with the feature at ``place`` (among the used ones) set to ``value``."""
+        at = np.tile(self.roots, (len(row), 1))
+        while not self.leaf[at].all():
+            feature = self.feature[at]
+            x = np.where(feature == place[:, None], value[:, None], rows[row[:, None], feature])
+            at = np.where(x <= self.threshold[at], self.left[at], self.right[at])
+        return (self.votes[at].sum(1) > 1e-12).astype(int)
+
+
 def permutation_importance(model, examples: DataFrame, features: list[str], repeats: int = 10,
                            seed: int = 42) -> DataFrame:
     """Fall in accuracy when one feature column is shuffled, per repeat.
@@ -219,25 +262,54 @@ def permutation_importance(model, examples: DataFrame, features: list[str], repe
     For each repeat every row receives a donor row: the row at the same
     position of a seeded shuffle. A row is scored again only for features that
     the forest uses and whose value differs from the donor's; nothing else can
-    change a prediction. Returns (feature, repeat, importance, mean_importance).
+    change a prediction. ``features`` of the examples is an array of all values, or one of (place, value)
+    for those that aren't 0. Returns (feature, repeat, importance, mean_importance).
     """
     spark = examples.sparkSession
-    base = examples.select("corr_id", "features", F.col("label").cast("double").alias("label"))
-    hit = (F.col("prediction") == F.col("label")).cast("int")
-    scored = model.transform(with_vector(base)).select("corr_id", "features", "label", hit.alias("hit"))
-    by_id = cut_lineage(running_totals(scored, ["corr_id"]))
+    forest = ForestVotes(model)
+    shared = spark.sparkContext.broadcast(forest)
+    pairs = F.col("features")
+    if "struct" not in examples.schema["features"].dataType.simpleString():
+        pairs = F.transform(pairs, lambda x, i: F.struct(i.alias("place"), x.alias("value")))
+    used = F.array(*[F.lit(int(j)) for j in forest.used]).cast("array<int>")
+    base = examples.select("corr_id", F.filter(pairs, lambda x: (x["value"] != 0) & F.array_contains(used, x["place"])).alias("own"),
+                           F.col("label").cast("int").alias("label"))
+    by_id = cut_lineage(running_totals(base, ["corr_id"]))
     n = by_id.count()
     each = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat")
     order = shuffle_key(F.concat_ws(":", F.col("repeat").cast("string"), F.col("corr_id").cast("string")), seed)
-    donors = running_totals(by_id.select(each, "corr_id", F.col("features").alias("donor")).withColumn("_h", order),
+    donors = running_totals(by_id.select(each, F.col("position").alias("donor"), "corr_id").withColumn("_h", order),
                             ["_h", "corr_id"], group_cols=["repeat"]).select("repeat", "position", "donor")
-    used = F.array(*[F.lit(int(j)) for j in np.flatnonzero(model.featureImportances.toArray())]).cast("array<int>")
-    differing = F.filter(used, lambda j: F.get("features", j) != F.get("donor", j))
-    variants = by_id.join(donors, "position").withColumn("j", F.explode(differing))
-    swapped = variants.withColumn(
-        "features", F.transform("features", lambda x, i: F.when(i == F.col("j"), F.get("donor", i)).otherwise(x)))
-    lost = (model.transform(with_vector(swapped.select("repeat", "j", "features", "label", F.col("hit").alias("before"))))
-            .groupBy("repeat", "j").agg(F.sum(F.col("before") - hit).alias("lost")))
+    given = by_id.select(F.col("position").alias("donor"), F.col("own").alias("given"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest = shared.value
+
+        def table(column: pa.ListArray) -> np.ndarray:
+            values, found = np.zeros((len(column), len(forest.used))), column.flatten()
+            places = np.searchsorted(forest.used, found.field("place").to_numpy())
+            values[column.value_parent_indices().to_numpy(), places] = found.field("value").to_numpy()
+            return values
+
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                rows, other = table(part.column("own")), table(part.column("given"))
+                label, repeat = (part.column(c).to_numpy() for c in ("label", "repeat"))
+                every = np.arange(len(rows))
+                before = forest.predict(rows, every, np.full(len(rows), -1), np.zeros(len(rows))) == label
+                row, place = np.nonzero(rows != other)
+                lost = np.zeros((repeats, len(forest.used)), np.int64)
+                for k in range(0, len(row), 5000):
+                    i, j = row[k:k + 5000], place[k:k + 5000]
+                    after = forest.predict(rows, i, j, other[i, j]) == label[i]
+                    np.add.at(lost, (repeat[i], j), before[i].astype(int) - after)
+                which, j = np.nonzero(lost)
+                yield pa.RecordBatch.from_arrays([pa.array(which, pa.int32()), pa.array(forest.used[j], pa.int32()), pa.array(lost[which, j])],
+                                                 ["repeat", "j", "lost"])
+
+    lost = (by_id.join(donors, "position").join(given, "donor").select("repeat", "label", "own", "given")
+            .mapInArrow(score, "repeat int, j int, lost long").groupBy("repeat", "j").agg(F.sum("lost").alias("lost")))
     names = spark.createDataFrame(list(enumerate(features)), "j int, feature string").select("j", "feature", each)
     out = names.join(lost, ["repeat", "j"], "left").select(
         "feature", "repeat", F.try_divide(F.coalesce("lost", F.lit(0)), F.lit(n)).alias("importance"))

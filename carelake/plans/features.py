@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators import events as ev
@@ -151,14 +151,13 @@ def encoded_stays(stays: DataFrame, events: DataFrame, target: str) -> DataFrame
 
 
 def prepare_training_data_job(spark: SparkSession, source_dir: str, target: str = "will_die", n_features: int = 100,
-                              min_share: float = 0.01, trees: int = 100) -> DataFrame:
+                              trees: int = 100, repeats: int = 10) -> DataFrame:
     """Training table from the encoded stays.
 
     Each stay has its filled and clipped columns, its severity inputs and all features of
-    :func:`feature_table`. Patients are split per hospital. Everything fitted comes from training rows: the
-    features that at least ``min_share`` of them have (which bounds the width of the table by the
-    average number of features of a stay), medians and ranges, and the ``n_features`` features
-    that a forest of ``trees`` trees finds most important. Training positives are oversampled.
+    :func:`feature_table`. Patients are split per hospital. Everything fitted comes from training rows: medians and ranges, and the ``n_features`` features
+    without which a forest of ``trees`` trees loses most accuracy, as the mean over ``repeats`` shuffles. All features take part,
+    rare ones too; they stay sparse until the selection. Training positives are oversampled.
 
     Returns one row per example: corr_id, hospital_id, split, copy, label and the selected features
     in the order of the saved table ``selected_features``.
@@ -174,19 +173,30 @@ def prepare_training_data_job(spark: SparkSession, source_dir: str, target: str
     train_ids = stays.filter(F.col("split") == "train").select("corr_id")
     n_train = train_ids.count()
     train_values = encoded.join(train_ids, "corr_id", "left_semi")
-    common = train_values.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_share * n_train)
-    scaler = write_and_read(ft.fit_sparse_scaler(train_values.join(common, "feature", "left_semi"), n_train), "training_scaler")
-    fitted = scaler.orderBy("feature").collect()
-    names = [r["feature"] for r in fitted]
-    absent = [-r["median"] / r["scale"] if r["scaled"] else 0.0 for r in fitted]
-    arrays = ft.feature_arrays(ft.apply_robust_scaler(encoded.join(common, "feature", "left_semi"), scaler), names, absent)
-    rows = stays.select("corr_id", "hospital_id", "split", F.col(target).cast("int").alias("label")).join(arrays, "corr_id", "left")
-    examples = cut_lineage(rows.withColumn("features", F.coalesce("features", F.array(*[F.lit(v) for v in absent]))))
-
-    forest = md.fit_forest(examples.filter(F.col("split") == "train"), num_trees=trees, seed=42)
-    chosen = write_and_read(md.impurity_importance(forest, names).filter(F.col("rank") <= n_features), "selected_features")
-    places = [names.index(r["feature"]) for r in chosen.orderBy("rank").collect()]
-    selected = examples.withColumn("features", F.array(*[F.get("features", F.lit(i)) for i in places]))
+    scaler = write_and_read(ft.fit_sparse_scaler(train_values, n_train), "training_scaler")
+    fitted = {r["feature"]: r for r in scaler.collect()}
+    names = sorted(fitted)
+
+    labels = stays.select("corr_id", "hospital_id", "split", F.col(target).cast("int").alias("label"))
+    places = F.broadcast(spark.createDataFrame(list(enumerate(names)), "place int, feature string"))
+    pairs = train_values.join(places, "feature").groupBy("corr_id").agg(F.collect_list(F.struct("place", "value")).alias("features"))
+    none = F.array().cast("array<struct<place:int,value:double>>")
+    # Trees split by order alone, so they need no scaled values.
+    sparse = cut_lineage(labels.join(train_ids, "corr_id", "left_semi").join(pairs, "corr_id", "left")
+                         .select("corr_id", "label", F.coalesce("features", none).alias("features")))
+    forest = md.fit_forest(sparse.withColumn("features", md.sparse_vector(F.col("features"), len(names))), num_trees=trees, seed=42)
+    falls = md.permutation_importance(forest, sparse, names, repeats).groupBy("feature").agg(F.avg("importance").alias("importance"))
+    # Equal falls: by the forest's own importances.
+    own = md.impurity_importance(forest, names).select("feature", F.col("rank").alias("own_rank"))
+    ranks = falls.join(own, "feature").withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "own_rank")))
+    chosen = write_and_read(ranks.filter(F.col("rank") <= n_features).select("feature", "importance", "rank"), "selected_features")
+
+    kept = [r["feature"] for r in chosen.orderBy("rank").collect()]
+    absent = [-fitted[f]["median"] / fitted[f]["scale"] if fitted[f]["scaled"] else 0.0 for f in kept]
+    values = encoded.join(F.broadcast(chosen.select("feature")), "feature", "left_semi")
+    arrays = ft.feature_arrays(ft.apply_robust_scaler(values, scaler), kept, absent)
+    selected = cut_lineage(labels.join(arrays, "corr_id", "left")
+                           .withColumn("features", F.coalesce("features", F.array(*[F.lit(v) for v in absent]))))
     train = oversample_positives(selected.filter(F.col("split") == "train"), "label")
     rest = selected.filter(F.col("split") != "train").withColumn("copy", F.lit(0))
     return train.unionByName(rest).select("corr_id", "hospital_id", "split", "copy", "label", "features")

@@ -44,6 +44,10 @@ def test_training_data_from_all_encoded_features(spark, small):
     chosen = [r.feature for r in spark.read.parquet(f"{root}/selected_features").orderBy("rank").collect()]
     assert len(scaler) > 100 and len(chosen) == 100
     assert {f.split(":")[0] for f in scaler if ":" in f} >= {"diagnosis", "drug", "history", "lab", "onehot"}
+    ids = out.filter("copy = 0 AND split = 'train'").select("corr_id")
+    counts = pf.feature_table(spark, small).filter("value <> 0").join(ids, "corr_id").groupBy(F.concat_ws(":", "family", "feature").alias("f")).count()
+    rare = {r.f for r in counts.filter(F.col("count") < 0.01 * ids.count()).collect() if r.f.startswith("diagnosis")}
+    assert rare and rare <= set(scaler)
     train = out.filter("copy = 0 AND split = 'train'").select("features").collect()
     for place, f in enumerate(chosen[:20]):
         if scaler[f].scaled:  # a median of 0 on training rows, not on all rows
