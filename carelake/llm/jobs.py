@@ -1,6 +1,6 @@
 """Jobs over whole tables: ``job(spark, source_dir) -> DataFrame``.
 
-They read ``documents``, ``pages``, ``labels`` and ``benchmark`` as ``<source_dir>/<table>.parquet``.
+They read ``documents``, ``pages``, ``labels``, ``embeddings`` and ``benchmark`` as ``<source_dir>/<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, decontaminate, jaccard_join, langid, licences, perplexity, repeats, reputation
+from carelake.llm import bpe, decontaminate, jaccard_join, langid, licences, perplexity, repeats, reputation, spelling, toxicity, whitening
 
 #: Rules for single sites, which come before their reputation.
 SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
@@ -80,3 +80,22 @@ def identify_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     model = langid.fit_language_filter(docs.filter(~held_out))
     return langid.identify_languages(docs, model).withColumn("held_out", held_out).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def find_toxic_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from four fifths of the labelled ones (held out as in :func:`identify_languages_job`)."""
+    docs, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, labels.filter(~held_out))
+    return toxicity.find_toxic_passages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", F.size("passages").alias("n_passages"))
+
+
+def whiten_embeddings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    return whitening.whiten(_table(spark, source_dir, "embeddings"))
+
+
+def group_spellings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spelling variants among all words of the documents; every 199th or so loses a character first, to have known ones."""
+    return spelling.group_variants(_table(spark, source_dir, "documents"), slip=199)
