@@ -1,14 +1,16 @@
 """Quality rules: counts of words, symbols and repetitions, then language-model perplexity.
 
 The model is a modified Kneser-Ney model of word pairs, and grows with the corpus. A pair counts by how
-many different words precede it, so copies of a passage add nothing. No task holds the whole model: texts
-are grouped in blocks, each block asks for its own distinct pairs and words once, and the totals are kept in shards by hash.
+many different words precede it, so copies of a passage add nothing. Words are hashed to a fixed number of slots, so what is
+known of single words fits into every task. Pairs are kept in sorted arrays of hashes, in shards: texts are grouped in blocks, each
+block sends its distinct pairs to the shards once and gets their counts back.
 Each language gets its own band of usual perplexities. Texts outside it are lists, noise or words with symbols.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,17 @@ from pyspark.sql import functions as F
 from carelake.llm import texthash
 from carelake.llm.rows import limit_batches
 from carelake.session import cut_lineage
+from carelake.sources.store import new_run_id, table_location
 
 SYMBOLS = b"#*$%&|<>"
-#: Words of a block of texts, and keys that a shard of the model gets from all blocks, about.
-BLOCK_WORDS = 1_000_000
-SHARD_KEYS = 4_000_000
-#: Stands for what precedes a text's first word.
-_START = np.uint64(0)
+#: Words of a block of texts, and words for which there is a shard of the model, about.
+BLOCK_WORDS = 2_000_000
+SHARD_WORDS = 4_000_000
+#: Slots of words. Slot 0 stands for what precedes a text's first word.
+SLOT_BITS = 18
+SLOTS = 1 << SLOT_BITS
+_PAIR_BITS = 2 * SLOT_BITS
+_MARK_BITS = 16
 
 
 def discounts(levels: np.ndarray) -> np.ndarray:
@@ -38,118 +44,119 @@ def discounts(levels: np.ndarray) -> np.ndarray:
     return np.clip(found, [0, 0.01, 0.01, 0.01], [0, 0.99, 1.99, 2.99])
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True)
+def _pack(values: np.ndarray, width: int) -> bytes:
+    """Compressed numbers of up to ``width`` bytes: first the lowest byte of all, then the next one, so that small numbers take little."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(data: bytes, kind: type, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind) if n else np.zeros(0, kind)
+def _unpack(data: bytes, width: int, n: int) -> np.ndarray:
+    out = np.zeros((n, 8), np.uint8)
+    if n:
+        out[:, :width] = np.frombuffer(pa.decompress(data, n * width, "zstd", asbytes=True), np.uint8).reshape(width, n).T
+    return out.view("<u8").ravel().astype(np.int64)
 
 
-class _Block:
-    """Distinct words and word pairs of some texts, and the pair that ends at each position."""
+_FACTOR = 0x9E3779B97F4A7C15 % (1 << _PAIR_BITS) | 1
 
-    def __init__(self, words: bytes, places: bytes, n_words: np.ndarray):
-        self.words = np.frombuffer(words, np.uint64)
-        self.ends = np.cumsum(n_words)
-        word = _unpack(places, np.int32, int(n_words.sum())).astype(np.int64)
-        first = (self.ends - n_words)[n_words > 0]
-        size = len(self.words)
-        before = np.roll(word, 1)
-        before[first] = size - 1
-        self.earlier = np.roll(before, 1)
-        self.earlier[first] = size - 1
-        pairs, self.pair = np.unique(before * size + word, return_inverse=True)
-        self.before, self.word = np.divmod(pairs, size)
 
-    def pair_keys(self) -> np.ndarray:
-        return texthash.mix(self.words[self.before] * np.uint64(0xD6E8FEB86659FD93) + self.words[self.word])
+def scatter_pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A number for each pair of slots, spread evenly, so that equal ranges hold equally many pairs."""
+    x, mask = (before.astype(np.uint64) << np.uint64(SLOT_BITS)) | word.astype(np.uint64), np.uint64((1 << _PAIR_BITS) - 1)
+    for _ in range(2):
+        x = x * np.uint64(_FACTOR) & mask
+        x ^= x >> np.uint64(SLOT_BITS)
+    return x
 
 
-def _deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shard of each key, the order that puts each shard's keys together, and where shards begin in it."""
-    shard = (keys % np.uint64(shards)).astype(np.int64)
-    return shard, np.argsort(shard, kind="stable"), np.append(0, np.cumsum(np.bincount(shard, minlength=shards)))
+def gather_pairs(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`scatter_pairs`."""
+    inverse, mask = np.uint64(pow(_FACTOR, -1, 1 << _PAIR_BITS)), np.uint64((1 << _PAIR_BITS) - 1)
+    for _ in range(2):
+        x = x ^ (x >> np.uint64(SLOT_BITS))
+        x = x * inverse & mask
+    return (x >> np.uint64(SLOT_BITS)).astype(np.int64), (x & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _asks(block: int, keys: np.ndarray, shards: int, values: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """One row for each shard that has keys of this block; ``values`` gives sizes and values of chosen keys."""
-    _, order, bounds = _deal(keys, shards)
-    used = np.flatnonzero(np.diff(bounds))
-    parts = [order[bounds[i]:bounds[i + 1]] for i in used]
-    sent = [values(part) for part in parts]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), pa.array([block] * len(used), pa.int64()), pa.array([keys[part].tobytes() for part in parts], pa.binary()),
-         pa.array([_pack(n.astype(np.uint32)) for n, _ in sent], pa.binary()), pa.array([v.tobytes() for _, v in sent], pa.binary())],
-        ["shard", "block", "keys", "sizes", "content"])
-
-
-_ASKS = "shard int, block long, keys binary, sizes binary, content binary"
-
+def _runs(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin, and the length of all."""
+    return np.append(np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]), len(ordered))
 
-def _count_preceding(at: np.ndarray, sizes: np.ndarray, content: bytes) -> np.ndarray:
-    """For each key the number of different words in the lists sent with it.
 
-    32 bits tell the words before one pair apart: of a million, about a hundred coincide.
-    """
-    seen = np.unique(np.repeat(at, sizes).astype(np.uint64) << np.uint64(32) | np.frombuffer(content, np.uint32))
-    return np.bincount((seen >> np.uint64(32)).astype(np.int64), minlength=at.max() + 1)[:, None]
-
-
-def _add_up(at: np.ndarray, sizes: np.ndarray, content: bytes) -> np.ndarray:
-    """For each key the sums of the rows of numbers sent with it; the last one is its count."""
-    rows = np.frombuffer(content, np.int64).reshape(len(at), -1)
-    return np.stack([np.bincount(at, column).astype(np.int64) for column in rows.T], 1)
+def _words_of(row: dict, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slot of every word of a block, of the one before it and of the one before that."""
+    word = _unpack(row["slots"], 3, row["n_slots"])[_unpack(row["places"], 3, int(n_words.sum()))]
+    first = (np.cumsum(n_words) - n_words)[n_words > 0]
+    before = np.roll(word, 1)
+    before[first] = 0
+    earlier = np.roll(before, 1)
+    earlier[first] = 0
+    return word, before, earlier
 
 
-def _answers(asks: DataFrame, total: Callable[[np.ndarray, np.ndarray, bytes], np.ndarray]) -> tuple[DataFrame, np.ndarray]:
-    """``block, answers`` with the totals over all blocks of the keys that each block sent, and how many keys have count 0 to 4 or more.
-
-    After its totals, each key has a 1 in the one block that stands for it and a 0 in the others.
-    """
-
-    def run(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-        sizes = [_unpack(s, np.uint32, len(k)) for s, k in zip(table["sizes"].to_pylist(), keys, strict=True)]
-        _, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        totals = total(at, np.concatenate(sizes), b"".join(table["content"].to_pylist()))
-        stands = np.zeros(len(at), np.int64)
-        stands[first] = 1
-        found = np.c_[totals[at], stands]
-        ends = np.cumsum([len(k) for k in keys])
-        levels = np.bincount(np.minimum(totals[:, -1], 5), minlength=6).tolist()
-        return pa.table({"block": table["block"], "shard": table["shard"],
-                         "totals": pa.array([_pack(found[e - len(k):e]) for e, k in zip(ends, keys, strict=True)], pa.binary()),
-                         "levels": pa.array([levels, *[None] * (len(keys) - 1)], pa.list_(pa.int64()))})
-
-    found = cut_lineage(asks.groupBy("shard").applyInArrow(run, "block long, shard int, totals binary, levels array<long>"))
-    levels = found.agg(*[F.coalesce(F.sum(F.get("levels", F.lit(k))), F.lit(0)) for k in range(6)]).first()
-    return found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "totals"))).alias("answers")), np.array(levels)
-
-
-def _read_answers(answers: list[dict], keys: np.ndarray, shards: int, columns: int) -> np.ndarray:
-    """Answers in the order of the keys."""
-    _, order, bounds = _deal(keys, shards)
-    found = np.zeros((len(keys), columns), np.int64)
-    for a in answers:
-        part = order[bounds[a["shard"]]:bounds[a["shard"] + 1]]
-        found[part] = _unpack(a["totals"], np.int64, len(part) * columns).reshape(-1, columns)
-    return found
-
-
-def pair_probability(count: np.ndarray, context: np.ndarray, followed: np.ndarray, pair_levels: np.ndarray, word_levels: np.ndarray) -> np.ndarray:
-    """Probability of a word after another one.
-
-    ``count`` is the pair's count, ``context`` has the number of pairs of count 1, 2 and 3 or more that begin with the first
-    word, then the sum of their counts, and ``followed`` the number of different words before the second. ``levels[k]`` is how many pairs
-    or words have count k.
-    """
-    off, word_off = discounts(pair_levels), discounts(word_levels)
-    pairs, words = pair_levels[1:].sum(), word_levels[1:].sum()
-    # Of the words with count 3 or more all lose the same.
-    spare = word_off[1:] @ [word_levels[1], word_levels[2], word_levels[3:].sum()] / pairs
-    single = (followed - word_off[np.minimum(followed, 3)]) / pairs + spare / words
-    return (count - off[np.minimum(count, 3)] + context[:, :3] @ off[1:] * single) / context[:, 3]
+def _asks(row: dict, n_words: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Distinct pairs of a block with the marks of the words before them, one row for each shard."""
+    word, before, earlier = _words_of(row, n_words)
+    seen = np.sort(scatter_pairs(before, word) << np.uint64(_MARK_BITS) | earlier.astype(np.uint64) & np.uint64((1 << _MARK_BITS) - 1))
+    seen = seen[_runs(seen)[:-1]]
+    starts = _runs(seen >> np.uint64(_MARK_BITS))
+    pairs = seen[starts[:-1]] >> np.uint64(_MARK_BITS)
+    bounds = np.searchsorted(pairs, [np.uint64(-(-(s << _PAIR_BITS) // shards)) for s in range(shards + 1)])
+    used = np.flatnonzero(np.diff(bounds))
+    parts = [slice(bounds[s], bounds[s + 1]) for s in used]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used, pa.int32()), pa.array([row["block"]] * len(used), pa.int64()), pa.array([p.stop - p.start for p in parts], pa.int64()),
+         pa.array([_pack(np.diff(pairs[p], prepend=np.uint64(0)), 5) for p in parts], pa.binary()),
+         pa.array([_pack(np.diff(starts[p.start:p.stop + 1]), 3) for p in parts], pa.binary()),
+         pa.array([_pack(seen[starts[p.start]:starts[p.stop]], _MARK_BITS // 8) for p in parts], pa.binary())],
+        ["shard", "block", "n", "pairs", "sizes", "marks"])
+
+
+def _merge(table: pa.Table) -> pa.Table:
+    """Counts of the pairs of one shard for each block that sent some, and once the sums for single words."""
+    sent, seen = [], []
+    for row in table.select(["n", "pairs", "sizes", "marks"]).to_pylist():
+        pairs, sizes = np.cumsum(_unpack(row["pairs"], 5, row["n"])).astype(np.uint64), _unpack(row["sizes"], 3, row["n"])
+        sent.append(pairs)
+        seen.append(np.repeat(pairs, sizes) << np.uint64(_MARK_BITS) | _unpack(row["marks"], _MARK_BITS // 8, int(sizes.sum())).astype(np.uint64))
+    merged = np.concatenate(seen)
+    merged.sort()
+    merged = merged[_runs(merged)[:-1]] >> np.uint64(_MARK_BITS)
+    starts = _runs(merged)
+    pairs, counts = merged[starts[:-1]], np.diff(starts)
+    before, word = gather_pairs(pairs)
+    sums = [np.bincount(before[np.minimum(counts, 3) == k], minlength=SLOTS) for k in (1, 2, 3)]
+    sums += [np.bincount(before, counts, SLOTS), np.bincount(word, minlength=SLOTS), np.bincount(np.minimum(counts, 5), minlength=6)]
+    return pa.table({"block": table["block"], "shard": table["shard"],
+                     "counts": pa.array([_pack(counts[np.searchsorted(pairs, x)], 4) for x in sent], pa.binary()),
+                     "sums": pa.array([_pack(np.concatenate(sums), 6), *[None] * (len(sent) - 1)], pa.binary())})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(5 * SLOTS + 6, np.int64)
+    for batch in batches:
+        for sums in batch.column("sums"):
+            total += _unpack(sums.as_py(), 6, len(total))
+    yield pa.RecordBatch.from_arrays([pa.array([_pack(total, 6)], pa.binary())], ["sums"])
+
+
+class PairModel:
+    """Probability of a word after another one, from the pair's count and sums over all pairs."""
+
+    def __init__(self, sums: np.ndarray):
+        levels = sums[5 * SLOTS:]
+        *kinds, total, followed = sums[:5 * SLOTS].reshape(5, SLOTS).astype(float)
+        word_levels = np.bincount(np.minimum(followed[followed > 0], 5).astype(int), minlength=6)
+        self.off, word_off = discounts(levels), discounts(word_levels)
+        pairs, words = max(levels.sum(), 1), max(word_levels.sum(), 1)
+        # Of the words with count 3 or more all lose the same.
+        spare = word_off[1:] @ [word_levels[1], word_levels[2], word_levels[3:].sum()] / pairs
+        self.single = (followed - word_off[np.minimum(followed, 3).astype(int)]) / pairs + spare / words
+        self.total = np.maximum(total, 1)
+        self.left = self.off[1:] @ kinds
+
+    def probability(self, count: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return (count - self.off[np.minimum(count, 3)] + self.left[before] * self.single[word]) / self.total[before]
 
 
 def _repeated_words(hashes: np.ndarray, first: np.ndarray, width: int = 5) -> np.ndarray:
@@ -157,8 +164,10 @@ def _repeated_words(hashes: np.ndarray, first: np.ndarray, width: int = 5) -> np
     windows, inside = texthash.word_windows(hashes, first, width)
     text = np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first))[:len(windows)]
     at = np.flatnonzero(inside)
-    _, which, times = np.unique(texthash.mix(windows[at] + texthash.mix(text[at])), return_inverse=True, return_counts=True)
-    at = at[times[which] > 1]
+    keys = texthash.mix(windows[at] + texthash.mix(text[at]))
+    ordered = np.sort(keys)
+    twice = np.append(ordered[1:][ordered[1:] == ordered[:-1]], ~np.uint64(0))
+    at = at[twice[np.searchsorted(twice, keys)] == keys]
     cover = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(cover, at, 1)
     np.add.at(cover, at + width, -1)
@@ -193,22 +202,26 @@ _TEXT = "doc_id long, lang string, " + ", ".join(f"{c} long" for c in _COUNTS)
 
 
 def text_blocks(docs: DataFrame, block_words: int) -> DataFrame:
-    """Blocks of texts: ``block``, ``texts`` with the counts of the base rules, distinct ``words`` and the ``places`` of all words in them."""
+    """Blocks of texts: ``block``, ``n_words``, ``texts`` with the counts of the base rules, distinct ``slots`` and the ``places`` of all words in them."""
     is_symbol = np.zeros(256, bool)
     is_symbol[list(SYMBOLS)] = True
 
-    def block(number: int, texts: list[pa.StructArray], hashes: list[np.ndarray]) -> pa.RecordBatch:
-        words, places = np.unique(np.concatenate(hashes), return_inverse=True)
-        rows = pa.concat_arrays(texts)
+    def block(number: int, texts: list[pa.StructArray], held: list[np.ndarray]) -> pa.RecordBatch:
+        words, rows = np.concatenate(held), pa.concat_arrays(texts)
+        times = np.bincount(words, minlength=SLOTS)
+        # The most frequent word first, so that most places are small numbers.
+        slots = np.argsort(-times, kind="stable")[:np.count_nonzero(times)]
+        place = np.zeros(SLOTS, np.int64)
+        place[slots] = np.arange(len(slots))
         return pa.RecordBatch.from_arrays(
-            [pa.array([number], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-             pa.array([np.append(words, _START).tobytes()], pa.binary()), pa.array([_pack(places.astype(np.int32))], pa.binary())],
-            ["block", "texts", "words", "places"])
+            [pa.array([number], pa.int64()), pa.array([len(words)], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+             pa.array([len(slots)], pa.int64()), pa.array([_pack(slots, 3)], pa.binary()), pa.array([_pack(place[words], 3)], pa.binary())],
+            ["block", "n_words", "texts", "n_slots", "slots", "places"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         texts: list[pa.StructArray] = []
-        held: list[np.ndarray] = [np.zeros(0, np.uint64)]
+        held: list[np.ndarray] = [np.zeros(0, np.int64)]
         for batch in batches:
             found: list[list[np.ndarray]] = []
             for _, _, data, offsets in texthash.text_chunks(batch.column("text")):
@@ -218,7 +231,7 @@ def text_blocks(docs: DataFrame, block_words: int) -> DataFrame:
                 found.append([np.diff(first), _sums(first_bytes & ~texthash.is_space(data), offsets),
                               _sums(is_symbol[data], offsets), _repeated_lines(data, offsets, prefix, start),
                               _repeated_words(hashes, first)])
-                held.append(hashes)
+                held.append((hashes % np.uint64(SLOTS - 1)).astype(np.int64) + 1)
             if found:
                 counts = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found, strict=True)]
                 texts.append(pa.StructArray.from_arrays([batch.column("doc_id"), batch.column("lang"), *counts], ["doc_id", "lang", *_COUNTS]))
@@ -229,58 +242,52 @@ def text_blocks(docs: DataFrame, block_words: int) -> DataFrame:
             yield block(number, texts, held)
 
     return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(
-        run, f"block long, texts array<struct<{_TEXT}>>, words binary, places binary")
+        run, f"block long, n_words long, texts array<struct<{_TEXT}>>, n_slots long, slots binary, places binary")
 
 
 def measure_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, lang``, the counts of the base rules, and ``log_perplexity`` for each word (NULL for texts without words)."""
-    blocks = cut_lineage(text_blocks(docs, block_words))
-    total = blocks.agg(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda s, t: s + t["n_words"]))).first()[0] or 0
-    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // SHARD_KEYS)
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.StructArray, _Block]]:
+    spark = docs.sparkSession
+    partitions, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"text_blocks_{uuid.uuid4().hex}"
+    # Stored by block, so that the counts can join them without moving them again.
+    (text_blocks(docs, block_words).write.bucketBy(partitions, "block")
+     .option("path", f"{table_location(spark, 'text_blocks')}/v={new_run_id()}").saveAsTable(name))
+    blocks = spark.table(name)
+    shards = max(partitions, (blocks.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.StructArray, np.ndarray]]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i] for c in batch.schema.names}
-                texts = row.pop("texts").values
-                row = {c: v.as_py() for c, v in row.items()}
-                yield row, texts, _Block(row["words"], row["places"], texts.field("n_words").to_numpy())
-
-    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, _, b in each(batches):
-            size = len(b.words)
-            pair, earlier = np.divmod(np.unique(b.pair * size + b.earlier), size)
-            marks, starts = b.words[earlier].astype(np.uint32), np.append(0, np.cumsum(np.bincount(pair, minlength=len(b.word))))
-
-            def preceding(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                n = starts[part + 1] - starts[part]
-                return n, marks[np.repeat(starts[part] - np.cumsum(n) + n, n) + np.arange(n.sum())]
-
-            yield _asks(row["block"], b.pair_keys(), shards, preceding)
-
-    pairs, pair_levels = _answers(blocks.mapInArrow(ask_pairs, _ASKS), _count_preceding)
-    known = blocks.join(pairs.withColumnRenamed("answers", "pairs"), "block", "left")
+                texts = batch.column("texts")[i].values
+                yield {c: batch.column(c)[i].as_py() for c in batch.schema.names if c != "texts"}, texts, texts.field("n_words").to_numpy()
 
-    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, _, b in each(batches):
-            count, stands = _read_answers(row["pairs"] or [], b.pair_keys(), shards, 2).T
-            kinds = [np.bincount(b.before, stands * (np.minimum(count, 3) == k), len(b.words)) for k in (1, 2, 3)]
-            sums = np.stack([*kinds, np.bincount(b.before, stands * count, len(b.words)),
-                             np.bincount(b.word, stands, len(b.words))], 1).astype(np.int64)
-            yield _asks(row["block"], b.words, shards, lambda part, sums=sums: (np.ones(len(part)), sums[part]))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, n_words in each(batches):
+            yield _asks(row, n_words, shards)
 
-    words, word_levels = _answers(known.mapInArrow(ask_words, _ASKS), _add_up)
+    asks = blocks.filter("n_words > 0").mapInArrow(ask, "shard int, block long, n long, pairs binary, sizes binary, marks binary")
+    found = cut_lineage(asks.groupBy("shard").applyInArrow(_merge, "block long, shard int, counts binary, sums binary"))
+    parts = found.select("sums").filter("sums is not null").coalesce(8).mapInArrow(_add_up, "sums binary").collect()
+    model = spark.sparkContext.broadcast(PairModel(sum((_unpack(bytes(r["sums"]), 6, 5 * SLOTS + 6) for r in parts), np.zeros(5 * SLOTS + 6, np.int64))))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, texts, b in each(batches):
-            count = _read_answers(row["pairs"] or [], b.pair_keys(), shards, 2)[:, 0]
-            of_word = _read_answers(row["answers"] or [], b.words, shards, 6)
-            logs = np.log(pair_probability(count, of_word[b.before, :4], of_word[b.word, 4], pair_levels, word_levels))
-            sums, n = np.append(0, np.cumsum(logs[b.pair])), texts.field("n_words").to_numpy()
-            mean = (sums[b.ends - n] - sums[b.ends]) / np.maximum(n, 1)
+        for row, texts, n in each(batches):
+            word, before, _ = _words_of(row, n)
+            pairs, first, which = np.unique(scatter_pairs(before, word), return_index=True, return_inverse=True)
+            # Shards are ranges of pairs, so their answers follow each other in the order of pairs.
+            counts = [np.zeros(0, np.int64)]
+            bounds = np.searchsorted(pairs, [np.uint64(-(-(s << _PAIR_BITS) // shards)) for s in range(shards + 1)])
+            for answer in row["answers"] or []:
+                counts.append(_unpack(answer["counts"], 4, int(bounds[answer["shard"] + 1] - bounds[answer["shard"]])))
+            logs = np.log(model.value.probability(np.concatenate(counts), before[first], word[first]))
+            sums, ends = np.append(0, np.cumsum(logs[which])), np.cumsum(n)
+            mean = (sums[ends - n] - sums[ends]) / np.maximum(n, 1)
             yield pa.RecordBatch.from_arrays([*texts.flatten(), pa.array(mean, pa.float64(), mask=n == 0)], ["doc_id", "lang", *_COUNTS, "log_perplexity"])
 
-    return known.join(words, "block", "left").mapInArrow(rate, f"{_TEXT}, log_perplexity double")
+    answers = found.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "counts"))).alias("answers"))
+    rated = cut_lineage(blocks.join(answers, "block", "left").mapInArrow(rate, f"{_TEXT}, log_perplexity double"))
+    spark.sql(f"DROP TABLE {name}")
+    return rated
 
 
 def rate_quality(docs: DataFrame, width: float = 4.0, chance: float = 2.0, least_spread: float = 0.05) -> DataFrame:
@@ -294,8 +301,7 @@ def rate_quality(docs: DataFrame, width: float = 4.0, chance: float = 2.0, least
     ``chance`` over the root of their words. Documents without language share a band. NULL texts count as empty. Repeated rows are rated each.
     """
     limit_batches(docs)
-    rated = cut_lineage(measure_texts(docs).withColumn(
-        "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
+    rated = measure_texts(docs).withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
     lang = F.coalesce("lang", F.lit(""))
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     spread = width * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(least_spread))
