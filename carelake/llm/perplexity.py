@@ -25,12 +25,14 @@ from carelake.sources.store import new_run_id, table_location
 
 SYMBOLS = b"#*$%&|<>"
 #: Words of a block of texts, and words for which there is a shard of the model, about.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 2_500_000
 SHARD_WORDS = 4_000_000
 #: Slots of words. Slot 0 stands for what precedes a text's first word.
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 _PAIR_BITS = 2 * SLOT_BITS
+#: So many frequent words are told apart where they precede a pair; all others share as many marks.
+KNOWN_WORDS = 4096
 _MARK_BITS = 16
 
 
@@ -94,10 +96,27 @@ def _words_of(row: dict, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return word, before, earlier
 
 
-def _asks(row: dict, n_words: np.ndarray, shards: int) -> pa.RecordBatch:
+def word_marks(blocks: DataFrame) -> np.ndarray:
+    """A small number for each slot, smaller for frequent words, so that lists of them take little."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = np.zeros(SLOTS)
+        for batch in batches:
+            for n_words, n, slots in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                # Slots are sorted by frequency, which falls about as the place grows.
+                weight[_unpack(slots, 3, n)] += n_words / np.arange(1, n + 1)
+        yield pa.RecordBatch.from_arrays([pa.array([weight.tobytes()], pa.binary())], ["weight"])
+
+    parts = blocks.select("n_words", "n_slots", "slots").coalesce(8).mapInArrow(run, "weight binary").collect()
+    rank = np.empty(SLOTS, np.uint64)
+    rank[np.argsort(-sum((np.frombuffer(r["weight"]) for r in parts), np.zeros(SLOTS)), kind="stable")] = np.arange(SLOTS)
+    return np.where(rank < KNOWN_WORDS, rank, KNOWN_WORDS + rank % KNOWN_WORDS).astype(np.uint64)
+
+
+def _asks(row: dict, n_words: np.ndarray, shards: int, marks: np.ndarray) -> pa.RecordBatch:
     """Distinct pairs of a block with the marks of the words before them, one row for each shard."""
     word, before, earlier = _words_of(row, n_words)
-    seen = np.sort(scatter_pairs(before, word) << np.uint64(_MARK_BITS) | earlier.astype(np.uint64) & np.uint64((1 << _MARK_BITS) - 1))
+    seen = np.sort(scatter_pairs(before, word) << np.uint64(_MARK_BITS) | marks[earlier])
     seen = seen[_runs(seen)[:-1]]
     starts = _runs(seen >> np.uint64(_MARK_BITS))
     pairs = seen[starts[:-1]] >> np.uint64(_MARK_BITS)
@@ -108,7 +127,7 @@ def _asks(row: dict, n_words: np.ndarray, shards: int) -> pa.RecordBatch:
         [pa.array(used, pa.int32()), pa.array([row["block"]] * len(used), pa.int64()), pa.array([p.stop - p.start for p in parts], pa.int64()),
          pa.array([_pack(np.diff(pairs[p], prepend=np.uint64(0)), 5) for p in parts], pa.binary()),
          pa.array([_pack(np.diff(starts[p.start:p.stop + 1]), 3) for p in parts], pa.binary()),
-         pa.array([_pack(seen[starts[p.start]:starts[p.stop]], _MARK_BITS // 8) for p in parts], pa.binary())],
+         pa.array([_pack(seen[starts[p.start]:starts[p.stop]] & np.uint64((1 << _MARK_BITS) - 1), _MARK_BITS // 8) for p in parts], pa.binary())],
         ["shard", "block", "n", "pairs", "sizes", "marks"])
 
 
@@ -261,9 +280,11 @@ def measure_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
                 texts = batch.column("texts")[i].values
                 yield {c: batch.column(c)[i].as_py() for c in batch.schema.names if c != "texts"}, texts, texts.field("n_words").to_numpy()
 
+    marks = spark.sparkContext.broadcast(word_marks(blocks))
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, _, n_words in each(batches):
-            yield _asks(row, n_words, shards)
+            yield _asks(row, n_words, shards, marks.value)
 
     asks = blocks.filter("n_words > 0").mapInArrow(ask, "shard int, block long, n long, pairs binary, sizes binary, marks binary")
     found = cut_lineage(asks.groupBy("shard").applyInArrow(_merge, "block long, shard int, counts binary, sums binary"))
