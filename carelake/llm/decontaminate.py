@@ -52,13 +52,18 @@ def best_match(item: str, text: str, errors: int) -> tuple[int, int] | None:
     return best
 
 
-def item_blocks(benchmark: DataFrame, block_chars: int, least_chars: int) -> Iterator[list[tuple[int, str]]]:
-    """Normalised items in blocks of bounded size; short ones are left out."""
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit touches this part of a text from outside."""
+    return not (text[max(start - 1, 0):start].isalnum() or text[end:end + 1].isalnum())
+
+
+def item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """Normalised items in blocks of bounded size."""
     block, size = [], 0
     rows = benchmark.select("item_id", "text").filter("item_id is not null and text is not null").distinct()
     for row in rows.toLocalIterator():
         item = normalise(row["text"])
-        if len(item) >= least_chars:
+        if item:
             block.append((row["item_id"], item))
             size += len(item)
         if size >= block_chars:
@@ -74,13 +79,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
 
     Texts are compared in lower case with single spaces. An item may have up to ``error_rate``
     edits for each of its characters; ``distance`` is their least number. Items of under ``least_chars``
-    characters are too common to tell a leak and are ignored, as are NULL texts and ids. The items are sent to the
+    characters must be there unchanged and as whole words. NULL and blank texts and NULL item ids match nothing. The items are sent to the
     tasks in blocks of about ``block_chars`` characters, each with a pass over all documents.
     """
     limit_batches(docs)
     spark = docs.sparkSession
     schema = "doc_id long, item_id long, distance int, n_chars int"
 
+    def allowed(item: str) -> int:
+        return int(len(item) * error_rate) if len(item) >= least_chars else 0
+
     def search(items: list[tuple[int, str]]) -> DataFrame:
         shared = spark.sparkContext.broadcast(items)
 
@@ -90,7 +98,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
             items, automaton = shared.value, ahocorasick.Automaton()
             starts: dict[str, list[tuple[int, int]]] = {}
             for i, (_, item) in enumerate(items):
-                for start, piece in pieces(item, int(len(item) * error_rate)):
+                for start, piece in pieces(item, allowed(item)):
                     starts.setdefault(piece, []).append((i, start))
             for piece, places in starts.items():
                 automaton.add_word(piece, (len(piece), places))
@@ -104,9 +112,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
                     for end, (length, places) in automaton.iter(text):
                         for i, start in places:
                             item = items[i][1]
-                            errors = int(len(item) * error_rate)
+                            errors = allowed(item)
                             at = end + 1 - length - start
-                            if best.get(i, 1) == 0 or (i, at) in seen:
+                            if best.get(i, 1) == 0 or (i, at) in seen or len(item) < least_chars and not stands_alone(text, at, end + 1):
                                 continue
                             seen.add((i, at))
                             part = text[max(0, at - errors):at + len(item) + errors]
@@ -122,6 +130,6 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
     found = spark.createDataFrame([], schema)
-    for block in item_blocks(benchmark, block_chars, least_chars):
+    for block in item_blocks(benchmark, block_chars):
         found = found.union(search(block))
     return found.groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"), F.min("n_chars").alias("n_chars"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.llm.rows import limit_batches
 from carelake.session import cut_lineage
 
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
@@ -17,7 +19,7 @@ _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null":
 def _is(value, kind: str) -> bool:
     if kind in ("number", "integer"):
         number = isinstance(value, int | float) and not isinstance(value, bool)
-        return number and (kind == "number" or float(value).is_integer())
+        return number and (kind == "number" or value == math.floor(value))
     return isinstance(value, _TYPES[kind])
 
 
@@ -52,6 +54,26 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+def _number(text: str, kind: type = float) -> float:
+    if math.isinf(float(text)):
+        raise OverflowError
+    return kind(text)
+
+
+def read_arguments(text: str | None) -> tuple[object, str | None]:
+    """Value of a JSON text, or the text itself and why it can't be used: no JSON, numbers beyond 64-bit floats, or half characters."""
+    try:
+        value = json.loads(text or "", parse_constant=_refuse_constant, parse_float=_number, parse_int=lambda x: _number(x, int))
+        canonical_json(value).encode()
+        return value, None
+    except OverflowError:
+        return text, "$: a number is too large"
+    except UnicodeEncodeError:
+        return text, "$: a character is incomplete"
+    except (ValueError, RecursionError):
+        return text, "$: not JSON"
+
+
 def canonical_json(value) -> str:
     """One spelling for equal values: sorted keys, no spaces, no escapes that aren't needed."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
@@ -139,6 +161,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     ``ok``, ``invalid`` (the arguments are no JSON or break the tool's schema), ``unknown_tool``,
     ``circular``, ``no_result`` or ``no_call``. ``message`` is the pair as canonical JSON.
     """
+    limit_batches(calls)
     keys = ["conv_id", "call_id"]
     call = F.struct("turn", "name", "arguments", "parent_id")
     result = F.struct("turn", "content")
@@ -165,12 +188,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     def judge(name: str | None, arguments: str | None, content: str | None, called: bool, answered: bool, level) -> tuple:
         if not called:
             return "no_call", None, canonical_json({"result": content})
-        try:
-            value = json.loads(arguments or "", parse_constant=_refuse_constant)
-            error = schema_error(value, schemas[name]) if name in schemas else None
-            status = "unknown_tool" if name not in schemas else "invalid" if error else None
-        except (ValueError, RecursionError):
-            value, error, status = arguments, "$: not JSON", "invalid"
+        value, error = read_arguments(arguments)
+        if error is None and name in schemas:
+            error = schema_error(value, schemas[name])
+        status = "invalid" if error else "unknown_tool" if name not in schemas else None
         status = status or ("circular" if pd.isna(level) else "ok" if answered else "no_result")
         return status, error, canonical_json({"name": name, "arguments": value, "result": content})
 

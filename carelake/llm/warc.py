@@ -11,11 +11,14 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from carelake.llm.rows import limit_batches
+
 DERIVED_SCHEMA = ("record_id string, warc_type string, refers_to string, target_uri string, warc_date string, "
                   "source_digest string, block_digest string, text string, record binary")
 
@@ -49,6 +52,37 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def join_chunks(body: bytes) -> bytes:
+    """Body of a message sent in chunks; one that isn't in chunks (crawlers often join them) stays as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        n = int(size[1], 16)
+        if not n:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + n])
+        at = size.end() + n + 2
+        if at >= len(body):  # cut off
+            return b"".join(parts)
+    return body
+
+
+def unpack(body: bytes, coding: str) -> bytes:
+    """Undo the gzip or deflate coding of a body, as far as it is intact; others stay as they are."""
+    for name in reversed([x.strip().lower() for x in coding.split(",")]):
+        if name not in ("gzip", "x-gzip", "deflate"):
+            continue
+        parts, rest = [], body
+        while rest:
+            stream = zlib.decompressobj(-15 if name == "deflate" and rest[0] & 15 != 8 else 47)
+            try:
+                parts.append(stream.decompress(rest))
+            except zlib.error:
+                break
+            rest = stream.unused_data
+        body = b"".join(parts) or body
+    return body
+
+
 def digest(block: bytes) -> str:
     return "sha256:" + hashlib.sha256(block).hexdigest()
 
@@ -79,10 +113,12 @@ def derive(record: bytes | None) -> Iterator[dict]:
     status, fields = read_headers(http.decode("utf-8", "replace"))
     kind = fields.get("content-type", "")
     charset = _CHARSET.search(kind)
+    content = join_chunks(body) if "chunked" in fields.get("transfer-encoding", "").lower() else body
+    content = unpack(content, fields.get("content-encoding", ""))
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        page = content.decode("utf-8", "replace")
     is_html = "html" in kind.lower()
     title = _TITLE.search(page) if is_html else None
     about = [("http-status", status), *((f"http-header-{k}", v) for k, v in fields.items()),
@@ -102,10 +138,11 @@ def derive_records(responses: DataFrame, record_col: str = "record") -> DataFram
     """Derived records of a column of serialised WARC records.
 
     Every response record gives one ``metadata`` row and, unless its content type is not
-    text, one ``conversion`` row. ``record`` is the serialised derived record, ready to be
+    text, one ``conversion`` row. Bodies sent in chunks or compressed are decoded first; digests are those of the stored body. ``record`` is the serialised derived record, ready to be
     concatenated into an archive; ``text`` is its content. NULL, empty and other records
     give no rows. Repeated records give repeated rows. Other columns are ignored.
     """
+    limit_batches(responses)
     names = [field.split()[0] for field in DERIVED_SCHEMA.split(", ")]
     types = [pa.string()] * (len(names) - 1) + [pa.binary()]
 

@@ -166,3 +166,11 @@ def test_edited_leaks_are_found(spark):
     found = decontaminate.find_benchmark_items(spark.createDataFrame(docs, DOCS), benchmark, block_chars=200)
     assert {tuple(r)[:3] for r in found.collect()} == {(1, 0, 0), (2, 1, sum(a != b for a, b in zip(edited, items[1], strict=True))), (6, 3, 0)}
     assert decontaminate.find_benchmark_items(spark.createDataFrame(docs, DOCS), benchmark.limit(0)).count() == 0
+
+
+def test_short_items_must_stand_alone(spark):
+    benchmark = spark.createDataFrame([(1, "What is 2 + 2 then?"), (2, "a cat"), (3, " ")], "item_id long, text string")
+    docs = [(1, "So: what IS 2 + 2  then? Four", None, "h", 1), (2, "beta cat", None, "h", 1), (3, "a cat", None, "h", 1), (4, "a cats", None, "h", 1),
+            (5, "extra cat, a cats; (a cat)", None, "h", 1), (6, "What is 2 + 3 then?", None, "h", 1)]
+    found = decontaminate.find_benchmark_items(spark.createDataFrame(docs, DOCS), benchmark).collect()
+    assert {tuple(r)[:3] for r in found} == {(1, 1, 0), (3, 2, 0), (5, 2, 0)}

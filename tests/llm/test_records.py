@@ -1,8 +1,10 @@
 """Encoding, archive records and tool calls."""
 
+import gzip
 import hashlib
 import json
 import random
+import zlib
 
 from carelake.llm import bpe, toolcalls, warc
 from carelake.llm.jobs import ranks_path
@@ -42,6 +44,34 @@ def test_derived_records_refer_to_their_source(spark):
     assert "http-header-x-made-up: 1" in found["metadata"]["text"] and "outlink: /z" in found["metadata"]["text"]
 
 
+def test_stored_pages_are_decoded(spark):
+    page = b"<html><body><p>Caf\xc3\xa9</p>" + b"<p>more</p>" * 50
+    chunks = lambda body: b"".join(b"%x;x=1\r\n%b\r\n" % (len(body[i:i + 90]), body[i:i + 90]) for i in range(0, len(body), 90)) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    stored = [("", page), ("Content-Encoding: gzip\r\n", gzip.compress(page[:99]) + gzip.compress(page[99:])), ("Transfer-Encoding: chunked\r\n", chunks(page)),
+              ("Transfer-Encoding: chunked\r\n", page), ("Content-Encoding: deflate\r\n", raw.compress(page) + raw.flush()),
+              ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n", chunks(gzip.compress(page))), ("Content-Encoding: gzip\r\n", page),
+              ("Content-Encoding: deflate\r\n", zlib.compress(page))]
+    rows = [(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <%d>\r\n\r\nHTTP/1.1 200 OK\r\nContent-Type: text/html\r\n%b\r\n%b" % (i, h.encode(), b),)
+            for i, (h, b) in enumerate(stored)]
+    found = warc.derive_records(spark.createDataFrame(rows, "record binary")).filter("warc_type = 'conversion'").collect()
+    assert len(found) == len(stored) and {r["text"] for r in found} == {"Café" + "\nmore" * 50}
+    assert warc.derive_records(spark.createDataFrame([], "record binary")).count() == 0
+
+
+def test_unusual_arguments_are_invalid(spark):
+    # The arguments are made up for this test.
+    odd = ['{"x": 1e999}', '{"x": "\\ud800"}', '{"x": ' + "9" * 400 + "}", '{"x": NaN}', "[" * 100_000, '{"x": ' + "1" * 5000 + "}", '{"x": 1.0}', '{"x": 9007199254740993}']
+    calls = spark.createDataFrame([(1, i, str(i), None, "f", a) for i, a in enumerate(odd)],
+                                  "conv_id long, turn long, call_id string, parent_id string, name string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    schema = {"f": {"properties": {"x": {"type": "integer"}}}}
+    found = {r["turn"]: r for r in toolcalls.link_tool_calls(calls, results, schema).collect()}
+    assert [found[i]["status"] for i in range(len(odd))] == ["invalid"] * 6 + ["no_result"] * 2
+    assert [found[i]["error"] for i in range(3)] == ["$: a number is too large", "$: a character is incomplete", "$: a number is too large"]
+    assert json.loads(found[0]["message"])["arguments"] == odd[0] and json.loads(found[7]["message"])["arguments"] == {"x": 9007199254740993}
+
+
 def test_calls_are_linked_ordered_and_validated(spark):
     # The calls below are made up for this test.
     schema = {"f": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer", "maximum": 9}}}}
