@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from carelake.operators import correlations as corr
 from carelake.operators.cohort import OUTCOMES
 from carelake.operators.severity import SEVERITY_FEATURES
-from carelake.plans.cohort import STAY_COHORT_SQL, SEVERITY_PER_STAY_SQL, cohort_with_severity
+from carelake.plans.cohort import STAY_COHORT_SQL, SEVERITY_PER_STAY_SQL, cohort, cohort_with_severity
+from carelake.plans.features import feature_table
 from carelake.session import cut_lineage
 from carelake.sources.store import write_and_read
 
@@ -42,6 +43,16 @@ def spearman_correlations_job(spark: SparkSession, source_dir: str) -> DataFrame
     return corr.spearman(correlation_input(spark, source_dir), "corr_id", CORRELATION_COLUMNS, OUTCOMES)
 
 
+def encoded_correlations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlate every early event and category of the cohort stays with each outcome, by value and by rank; written as a table.
+
+    Discharge year and kind of stay are left out, as they tell the outcome.
+    """
+    values = feature_table(spark, source_dir).filter(~F.col("feature").rlike("^(hospitaldischargeyear|unitstaytype)_") | (F.col("family") != "onehot"))
+    found = corr.sparse_correlations(values, cohort(spark, source_dir), OUTCOMES, ["family", "feature"])
+    return write_and_read(found, "encoded_correlations")
+
+
 def outcome_correlations_job(spark: SparkSession, source_dir: str, k: int = 200) -> DataFrame:
     """Per outcome, the k columns of largest |r|, written as the correlation table."""
     top = corr.top_correlated(pearson_correlations_job(spark, source_dir), k)

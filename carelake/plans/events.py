@@ -9,6 +9,7 @@ from carelake.operators import events as ev
 from carelake.operators.cohort import COHORT_COLUMNS
 from carelake.operators.severity import SEVERITY_FEATURES
 from carelake.plans.cohort import cohort, cohort_with_severity
+from carelake.sources.csvrecords import export_csv
 from carelake.sources.store import write_and_read, write_table
 from carelake.sources.tables import load_table
 
@@ -135,6 +136,14 @@ def stay_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def export_stay_csv_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export every cohort stay with its severity inputs and event lists as CSV per hospital; return part of the columns, read back."""
+    stays = cohort_with_severity(spark, source_dir).select(*COHORT_COLUMNS, *SEVERITY_FEATURES)
+    records = ev.event_lists(stays, *_event_tables(spark, source_dir))
+    return export_csv(records, "stay_records_csv").select(
+        "corr_id", "patient_id", "hospital_id", "ethnicity", "bmi", "aps_ph", "diagnoses", "labs", "history", "medications")
+
+
 _CUT = ev.CUTOFF_MINUTES
 
 # Reference SQL (DuckDB) of the event jobs.

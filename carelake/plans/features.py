@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators import events as ev
 from carelake.operators import features as ft
-from carelake.operators.cohort import COHORT_COLUMNS
+from carelake.operators.cohort import CATEGORY_COLUMNS, COHORT_COLUMNS, build_cohort
+from carelake.operators.profiles import largest_site
 from carelake.operators.severity import SEVERITY_FEATURES
 from carelake.plans.cohort import ATTACH_SEVERITY_SQL, STAY_COHORT_SQL, cohort, cohort_categories, cohort_with_severity
 from carelake.plans.events import DIAGNOSIS_COUNTS_SQL, DRUG_COUNTS_SQL, HISTORY_COUNTS_SQL, LAB_MAXIMA_SQL
 from carelake.session import cut_lineage
+from carelake.sources.featurestore import FeatureStore
 from carelake.sources.store import write_and_read, write_table
 from carelake.sources.tables import load_table
 
@@ -29,27 +33,73 @@ def one_hot_encode_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ft.one_hot(stays, vocab)
 
 
+def event_features(diagnosis: DataFrame, medication: DataFrame, history: DataFrame, lab: DataFrame,
+                   cutoff: int = ev.CUTOFF_MINUTES) -> DataFrame:
+    """Long early-stay features of four event tables, for all stays in them."""
+    fams = [
+        ev.diagnosis_counts(diagnosis, cutoff).select("patientunitstayid", F.lit("diagnosis").alias("family"), "feature", F.col("n").alias("value")),
+        ev.drug_counts(medication, cutoff).select("patientunitstayid", F.lit("drug").alias("family"), "feature", F.col("n").alias("value")),
+        ev.history_counts(history).select("patientunitstayid", F.lit("history").alias("family"), "feature", F.col("n").alias("value")),
+        ev.lab_maxima(lab, cutoff).select("patientunitstayid", F.lit("lab").alias("family"), F.col("labname").alias("feature"), F.col("max_value").alias("value")),
+    ]
+    return reduce(DataFrame.unionByName, [f.withColumn("value", F.col("value").cast("double")) for f in fams]).withColumnRenamed("patientunitstayid", "corr_id")
+
+
+def category_features(stays: DataFrame) -> DataFrame:
+    """Long one-hot features of stays with their raw categorical columns."""
+    return ft.one_hot_present(stays).select("corr_id", F.lit("onehot").alias("family"), "feature", "value")
+
+
 def feature_table(spark: SparkSession, source_dir: str, cutoff: int = ev.CUTOFF_MINUTES) -> DataFrame:
     """Long early-stay features of cohort stays in five families (lazy)."""
     stays = cohort_categories(spark, source_dir)
-    ids = stays.select(F.col("corr_id").alias("patientunitstayid"))
-    diag = ev.diagnosis_counts(load_table(spark, source_dir, "diagnosis"), cutoff)
-    drug = ev.drug_counts(load_table(spark, source_dir, "medication"), cutoff)
-    hist = ev.history_counts(load_table(spark, source_dir, "past_history"))
-    lab = ev.lab_maxima(load_table(spark, source_dir, "lab"), cutoff)
-    fams = [
-        diag.select("patientunitstayid", F.lit("diagnosis").alias("family"), "feature", F.col("n").cast("double").alias("value")),
-        drug.select("patientunitstayid", F.lit("drug").alias("family"), "feature", F.col("n").cast("double").alias("value")),
-        hist.select("patientunitstayid", F.lit("history").alias("family"), "feature", F.col("n").cast("double").alias("value")),
-        lab.select("patientunitstayid", F.lit("lab").alias("family"), F.col("labname").alias("feature"),
-                   F.col("max_value").alias("value")),
-    ]
-    events = fams[0]
-    for f in fams[1:]:
-        events = events.unionByName(f)
-    events = events.join(ids, "patientunitstayid", "left_semi").withColumnRenamed("patientunitstayid", "corr_id")
-    onehot = ft.one_hot_present(stays).select("corr_id", F.lit("onehot").alias("family"), "feature", "value")
-    return events.unionByName(onehot)
+    events = event_features(*(load_table(spark, source_dir, t) for t in ("diagnosis", "medication", "past_history", "lab")), cutoff)
+    return events.join(stays.select("corr_id"), "corr_id", "left_semi").unionByName(category_features(stays))
+
+
+def refresh_features(store: FeatureStore, delivery: str, tables: dict[str, DataFrame]) -> bool:
+    """Take a delivery of typed rows of ``patient`` and the four event tables into the feature table; false if it was there already."""
+    events = event_features(*(tables[t] for t in ("diagnosis", "medication", "past_history", "lab")))
+    return store.take_in(delivery, events, category_features(build_cohort(tables["patient"], carry=CATEGORY_COLUMNS)))
+
+
+def fit_site_encoder(values: DataFrame, n_stays: int) -> DataFrame:
+    """``family, feature, median, scale, scaled`` of every feature that a training stay has; absent ones count as 0.
+
+    ``values`` has the features of ``n_stays`` training stays. Features that aren't scaled have median 0 and scale 1.
+    """
+    fitted = ft.fit_sparse_scaler(values.select(F.struct("family", "feature").alias("feature"), "value"), n_stays)
+    own = F.when(F.col("scaled"), F.col("median")).otherwise(F.lit(0.0))
+    return fitted.select("feature.*", own.alias("median"), F.when(F.col("scaled"), F.col("scale")).otherwise(F.lit(1.0)).alias("scale"), "scaled")
+
+
+def encode_with(encoder: DataFrame, stays: DataFrame, values: DataFrame) -> DataFrame:
+    """Features of new stays (``corr_id``) in the vocabulary and scale of a saved encoder.
+
+    Where a stay lacks a feature whose median isn't 0, the value is that of 0. More than half of the training stays
+    have such a feature, so there are at most twice as many as a stay has on average, and they can be spelled out.
+    """
+    known = values.join(encoder, ["family", "feature"]).select("corr_id", "family", "feature", ((F.col("value") - F.col("median")) / F.col("scale")).alias("value"))
+    usual = encoder.filter("median <> 0").select("family", "feature", (-F.col("median") / F.col("scale")).alias("value")).collect()
+    if not usual:
+        return known
+    absent = stays.select("corr_id", F.inline(F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in ("family", "feature", "value")]) for r in usual])))
+    return known.unionByName(absent.join(known, ["corr_id", "family", "feature"], "left_anti"))
+
+
+def encode_new_site_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode the largest hospital's stays with what was learned from all others.
+
+    Saves the encoder, the new hospital's features that it doesn't know, and the encoded stays.
+    """
+    stays = cut_lineage(cohort(spark, source_dir).select("corr_id", "hospital_id"))
+    is_new = F.col("hospital_id").eqNullSafe(largest_site(stays))
+    values = cut_lineage(feature_table(spark, source_dir))
+    new, training = stays.filter(is_new), stays.filter(~is_new)
+    encoder = write_and_read(fit_site_encoder(values.join(training, "corr_id", "left_semi"), training.count()), "site_encoder")
+    own = values.join(new, "corr_id", "left_semi")
+    write_table(own.select("family", "feature").distinct().join(encoder, ["family", "feature"], "left_anti"), "unknown_features")
+    return write_and_read(encode_with(encoder, new, own), "encoded_new_site")
 
 
 def site_feature_vocabulary_job(spark: SparkSession, source_dir: str) -> DataFrame:

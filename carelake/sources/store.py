@@ -71,12 +71,14 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: li
     return path
 
 
-def read_table(spark: SparkSession, name: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+def read_table(spark: SparkSession, name: str, fmt: str = "parquet", options: dict | None = None, schema: str | None = None) -> DataFrame:
     """Newest completed version of a table written by :func:`write_table`."""
     path = latest_version(spark, name)
     if path is None:
         raise FileNotFoundError(f"no completed version of table {name!r}")
     reader = spark.read.format(fmt)
+    if schema:
+        reader = reader.schema(schema)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load(path)

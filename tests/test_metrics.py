@@ -43,8 +43,9 @@ def _brute_roc(scores, labels):
     thr = sorted(set(scores), reverse=True)
     tps = [sum(1 for s, y in zip(scores, labels) if s >= t and y == 1) for t in thr]
     fps = [sum(1 for s, y in zip(scores, labels) if s >= t and y == 0) for t in thr]
-    keep = [i for i in range(len(thr))
-            if i in (0, len(thr) - 1) or (tps[i + 1] - tps[i], fps[i + 1] - fps[i]) != (tps[i] - tps[i - 1], fps[i] - fps[i - 1])]
+    at = [(0, 0), *zip(tps, fps)]
+    step = [(b[0] - a[0], b[1] - a[1]) for a, b in zip(at, at[1:])]
+    keep = [i for i in range(len(thr)) if i == len(thr) - 1 or step[i] != step[i + 1]]
     P, N = sum(labels), len(labels) - sum(labels)
     return [(0, None, 0.0, 0.0)] + [(k + 1, thr[i], fps[i] / N, tps[i] / P) for k, i in enumerate(keep)]
 
@@ -60,6 +61,12 @@ def test_roc_points_against_brute_force(spark):
         assert g[0] == w[0] and g[1] == w[1] and math.isclose(g[2], w[2]) and math.isclose(g[3], w[3])
 
 
+def test_first_point_in_line_is_dropped(spark):
+    # .9 and .8 are equal steps from the origin, .7 turns, .6 is the end.
+    points = mt.roc_points(_scored(spark, [.9, .8, .7, .6], [1, 1, 0, 1])).orderBy("seq").collect()
+    assert [(r.threshold, r.fpr, round(r.tpr, 3)) for r in points] == [(None, 0, 0), (.8, 0, .667), (.7, 1, .667), (.6, 1, 1)]
+
+
 def test_threshold_and_confusion(spark):
     s = [.9, .8, .7, .6, .5, .4, .3, .2, .1, .05]
     y = [1, 1, 0, 1, 1, 0, 1, 1, 1, 0]
