@@ -25,12 +25,11 @@ from carelake.sources.store import new_run_id, table_location
 
 SYMBOLS = b"#*$%&|<>"
 #: Words of a block of texts, and words for which there is a shard of the model, about.
-BLOCK_WORDS = 2_500_000
+BLOCK_WORDS = 2_200_000
 SHARD_WORDS = 4_000_000
 #: Slots of words. Slot 0 stands for what precedes a text's first word.
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
-_PAIR_BITS = 2 * SLOT_BITS
 #: So many frequent words are told apart where they precede a pair; all others share as many marks.
 KNOWN_WORDS = 4096
 _MARK_BITS = 16
@@ -56,28 +55,7 @@ def _unpack(data: bytes, width: int, n: int) -> np.ndarray:
     out = np.zeros((n, 8), np.uint8)
     if n:
         out[:, :width] = np.frombuffer(pa.decompress(data, n * width, "zstd", asbytes=True), np.uint8).reshape(width, n).T
-    return out.view("<u8").ravel().astype(np.int64)
-
-
-_FACTOR = 0x9E3779B97F4A7C15 % (1 << _PAIR_BITS) | 1
-
-
-def scatter_pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A number for each pair of slots, spread evenly, so that equal ranges hold equally many pairs."""
-    x, mask = (before.astype(np.uint64) << np.uint64(SLOT_BITS)) | word.astype(np.uint64), np.uint64((1 << _PAIR_BITS) - 1)
-    for _ in range(2):
-        x = x * np.uint64(_FACTOR) & mask
-        x ^= x >> np.uint64(SLOT_BITS)
-    return x
-
-
-def gather_pairs(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Undo :func:`scatter_pairs`."""
-    inverse, mask = np.uint64(pow(_FACTOR, -1, 1 << _PAIR_BITS)), np.uint64((1 << _PAIR_BITS) - 1)
-    for _ in range(2):
-        x = x ^ (x >> np.uint64(SLOT_BITS))
-        x = x * inverse & mask
-    return (x >> np.uint64(SLOT_BITS)).astype(np.int64), (x & np.uint64(SLOTS - 1)).astype(np.int64)
+    return out.view("<i8").ravel()
 
 
 def _runs(ordered: np.ndarray) -> np.ndarray:
@@ -85,19 +63,19 @@ def _runs(ordered: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]), len(ordered))
 
 
-def _words_of(row: dict, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slot of every word of a block, of the one before it and of the one before that."""
-    word = _unpack(row["slots"], 3, row["n_slots"])[_unpack(row["places"], 3, int(n_words.sum()))]
+def _pairs_of(row: dict, n_words: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of a block its pair with the word before (both as ranks, the latter first), and the rank of the one before that."""
+    word = ranks[_unpack(row["slots"], 3, row["n_slots"])][_unpack(row["places"], 3, int(n_words.sum()))]
     first = (np.cumsum(n_words) - n_words)[n_words > 0]
     before = np.roll(word, 1)
-    before[first] = 0
+    before[first] = ranks[0]
     earlier = np.roll(before, 1)
-    earlier[first] = 0
-    return word, before, earlier
+    earlier[first] = ranks[0]
+    return before.astype(np.uint64) << np.uint64(SLOT_BITS) | word, earlier
 
 
-def word_marks(blocks: DataFrame) -> np.ndarray:
-    """A small number for each slot, smaller for frequent words, so that lists of them take little."""
+def rank_words(blocks: DataFrame) -> np.ndarray:
+    """Rank of each slot, about by frequency. Sorted pairs of ranks lie close together, so lists of them take little."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.zeros(SLOTS)
@@ -108,19 +86,44 @@ def word_marks(blocks: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([weight.tobytes()], pa.binary())], ["weight"])
 
     parts = blocks.select("n_words", "n_slots", "slots").coalesce(8).mapInArrow(run, "weight binary").collect()
-    rank = np.empty(SLOTS, np.uint64)
-    rank[np.argsort(-sum((np.frombuffer(r["weight"]) for r in parts), np.zeros(SLOTS)), kind="stable")] = np.arange(SLOTS)
-    return np.where(rank < KNOWN_WORDS, rank, KNOWN_WORDS + rank % KNOWN_WORDS).astype(np.uint64)
+    ranks = np.empty(SLOTS, np.uint32)
+    ranks[np.argsort(-sum((np.frombuffer(r["weight"]) for r in parts), np.zeros(SLOTS)), kind="stable")] = np.arange(SLOTS)
+    return ranks
+
+
+def shard_edges(blocks: DataFrame, ranks: np.ndarray, shards: int, most_blocks: int = 8) -> np.ndarray:
+    """Where shards begin, so that they hold equally many pairs; judged by a few blocks, which decides the balance only."""
+    some = [r["block"] for r in blocks.select("block").orderBy(F.xxhash64("block")).limit(most_blocks).collect()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, n_words in _each(batches):
+            pairs = np.sort(_pairs_of(row, n_words, ranks)[0])
+            pairs = pairs[_runs(pairs)[:-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[::max(1, len(pairs) // (50 * shards))].view(np.int64))], ["pair"])
+
+    found = np.sort(blocks.filter(F.col("block").isin(some)).mapInArrow(run, "pair long").toArrow()["pair"].to_numpy()).astype(np.uint64)
+    inner = found[np.arange(1, shards) * len(found) // shards] if len(found) else np.zeros(shards - 1, np.uint64)
+    return np.concatenate([[np.uint64(0)], inner, [np.uint64(1 << 2 * SLOT_BITS)]])
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.StructArray, np.ndarray]]:
+    """Blocks one by one: their values, their texts and the words of each text."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            texts = batch.column("texts")[i].values
+            yield {c: batch.column(c)[i].as_py() for c in batch.schema.names if c != "texts"}, texts, texts.field("n_words").to_numpy()
 
 
-def _asks(row: dict, n_words: np.ndarray, shards: int, marks: np.ndarray) -> pa.RecordBatch:
+def _asks(row: dict, n_words: np.ndarray, ranks: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
     """Distinct pairs of a block with the marks of the words before them, one row for each shard."""
-    word, before, earlier = _words_of(row, n_words)
-    seen = np.sort(scatter_pairs(before, word) << np.uint64(_MARK_BITS) | marks[earlier])
+    seen, earlier = _pairs_of(row, n_words, ranks)
+    seen <<= np.uint64(_MARK_BITS)
+    seen |= np.where(earlier < KNOWN_WORDS, earlier, KNOWN_WORDS + earlier % KNOWN_WORDS).astype(np.uint64)
+    seen.sort()
     seen = seen[_runs(seen)[:-1]]
     starts = _runs(seen >> np.uint64(_MARK_BITS))
     pairs = seen[starts[:-1]] >> np.uint64(_MARK_BITS)
-    bounds = np.searchsorted(pairs, [np.uint64(-(-(s << _PAIR_BITS) // shards)) for s in range(shards + 1)])
+    bounds = np.searchsorted(pairs, edges)
     used = np.flatnonzero(np.diff(bounds))
     parts = [slice(bounds[s], bounds[s + 1]) for s in used]
     return pa.RecordBatch.from_arrays(
@@ -143,7 +146,7 @@ def _merge(table: pa.Table) -> pa.Table:
     merged = merged[_runs(merged)[:-1]] >> np.uint64(_MARK_BITS)
     starts = _runs(merged)
     pairs, counts = merged[starts[:-1]], np.diff(starts)
-    before, word = gather_pairs(pairs)
+    before, word = (pairs >> np.uint64(SLOT_BITS)).astype(np.int64), (pairs & np.uint64(SLOTS - 1)).astype(np.int64)
     sums = [np.bincount(before[np.minimum(counts, 3) == k], minlength=SLOTS) for k in (1, 2, 3)]
     sums += [np.bincount(before, counts, SLOTS), np.bincount(word, minlength=SLOTS), np.bincount(np.minimum(counts, 5), minlength=6)]
     return pa.table({"block": table["block"], "shard": table["shard"],
@@ -274,17 +277,12 @@ def measure_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     blocks = spark.table(name)
     shards = max(partitions, (blocks.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS)
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.StructArray, np.ndarray]]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                texts = batch.column("texts")[i].values
-                yield {c: batch.column(c)[i].as_py() for c in batch.schema.names if c != "texts"}, texts, texts.field("n_words").to_numpy()
-
-    marks = spark.sparkContext.broadcast(word_marks(blocks))
+    ranks = rank_words(blocks)
+    shared = spark.sparkContext.broadcast((ranks, shard_edges(blocks, ranks, shards)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, _, n_words in each(batches):
-            yield _asks(row, n_words, shards, marks.value)
+        for row, _, n_words in _each(batches):
+            yield _asks(row, n_words, *shared.value)
 
     asks = blocks.filter("n_words > 0").mapInArrow(ask, "shard int, block long, n long, pairs binary, sizes binary, marks binary")
     found = cut_lineage(asks.groupBy("shard").applyInArrow(_merge, "block long, shard int, counts binary, sums binary"))
@@ -292,16 +290,20 @@ def measure_texts(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     model = spark.sparkContext.broadcast(PairModel(sum((_unpack(bytes(r["sums"]), 6, 5 * SLOTS + 6) for r in parts), np.zeros(5 * SLOTS + 6, np.int64))))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, texts, n in each(batches):
-            word, before, _ = _words_of(row, n)
-            pairs, first, which = np.unique(scatter_pairs(before, word), return_index=True, return_inverse=True)
+        ranks, edges = shared.value
+        for row, texts, n in _each(batches):
+            pairs = _pairs_of(row, n, ranks)[0]
+            order = np.argsort(pairs)
+            pairs = pairs[order]
+            starts = _runs(pairs)
+            pairs = pairs[starts[:-1]]
             # Shards are ranges of pairs, so their answers follow each other in the order of pairs.
-            counts = [np.zeros(0, np.int64)]
-            bounds = np.searchsorted(pairs, [np.uint64(-(-(s << _PAIR_BITS) // shards)) for s in range(shards + 1)])
-            for answer in row["answers"] or []:
-                counts.append(_unpack(answer["counts"], 4, int(bounds[answer["shard"] + 1] - bounds[answer["shard"]])))
-            logs = np.log(model.value.probability(np.concatenate(counts), before[first], word[first]))
-            sums, ends = np.append(0, np.cumsum(logs[which])), np.cumsum(n)
+            counts, sizes = [np.zeros(0, np.int64)], np.diff(np.searchsorted(pairs, edges))
+            counts += [_unpack(a["counts"], 4, int(sizes[a["shard"]])) for a in row["answers"] or []]
+            logs = np.log(model.value.probability(np.concatenate(counts), (pairs >> np.uint64(SLOT_BITS)).astype(np.int64), (pairs & np.uint64(SLOTS - 1)).astype(np.int64)))
+            of_word = np.empty(len(order))
+            of_word[order] = np.repeat(logs, np.diff(starts))
+            sums, ends = np.append(0, np.cumsum(of_word)), np.cumsum(n)
             mean = (sums[ends - n] - sums[ends]) / np.maximum(n, 1)
             yield pa.RecordBatch.from_arrays([*texts.flatten(), pa.array(mean, pa.float64(), mask=n == 0)], ["doc_id", "lang", *_COUNTS, "log_perplexity"])
 
