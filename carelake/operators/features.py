@@ -183,6 +183,17 @@ def unscale_target(c: Column, stats: dict) -> Column:
     return c * F.lit(std) + F.lit(stats["mean"])
 
 
+def log_scale(long: DataFrame, stats: DataFrame) -> DataFrame:
+    """Scale positive values by median and quartile range of their logarithms, and map them back.
+
+    ``long`` has ``feature`` and ``value``; ``stats`` is :func:`fit_robust_scaler` of the logarithms. Adds ``z``, which doesn't
+    depend on the unit of measurement, and ``restored``, which equals ``value``.
+    """
+    z = (F.log("value") - F.col("median")) / F.col("scale")
+    return (long.join(stats.select("feature", "median", "scale"), "feature").withColumn("z", z)
+            .withColumn("restored", F.exp(F.col("z") * F.col("scale") + F.col("median"))).drop("median", "scale"))
+
+
 def rare_values(df: DataFrame, columns: list[str], max_levels: int = 20, min_share: float = 1e-4,
                 key: str = "corr_id") -> DataFrame:
     """(column, value) pairs that are rare in a low-cardinality column.

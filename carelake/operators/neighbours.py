@@ -7,12 +7,12 @@ there tell which other cells can hold a nearer row, and only those are searched.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.session import cut_lineage
@@ -117,3 +117,22 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, features: list[str]
     others = asked.mapInArrow(near_cells, f"_qid {dict(q.dtypes)['_qid']}, _qv array<double>, cell long")
     return nearest(own.union(distances(others))).select(
         F.col("_qid").alias(key), F.col("rank").cast("int"), F.col("_tid").alias("neighbour_id"), "distance")
+
+
+def weighted_vote(neighbours: DataFrame, labels: DataFrame, key: str = "corr_id") -> DataFrame:
+    """Share of the neighbours' votes for class 1, each weighted by 1 / distance.
+
+    ``neighbours`` comes from :func:`nearest_neighbours`, ``labels`` has ``neighbour_id`` and ``label`` (0 or 1).
+    Neighbours at distance 0 outvote all others and count alike. Returns ``key`` and ``score``.
+    """
+    votes = neighbours.join(labels, "neighbour_id").groupBy(key).agg(F.collect_list(F.struct("distance", "label")).alias("votes"))
+    nearest = F.array_min(F.col("votes.distance"))
+
+    def weight(v: Column) -> Column:
+        # Relative to the nearest, so that tiny distances don't overflow.
+        return F.when(v["distance"] == 0, 1.0).otherwise(nearest / v["distance"])
+
+    def total(of: Callable[[Column], Column]) -> Column:
+        return F.aggregate("votes", F.lit(0.0), lambda s, v: s + of(v))
+
+    return votes.select(key, (total(lambda v: weight(v) * v["label"]) / total(weight)).alias("score"))

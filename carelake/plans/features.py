@@ -152,6 +152,14 @@ def scale_target_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return z.select("corr_id", "z", ft.unscale_target(F.col("z"), stats).alias("restored"))
 
 
+def log_scale_lengths_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ICU and hospital hours on a log scale for regression on long-tailed stays, and mapped back; fit saved."""
+    filled = cut_lineage(fill_and_clip_job(spark, source_dir).select("corr_id", "length_of_icu", "length_of_stay"))
+    long = ft.to_long(filled, "corr_id", ["length_of_icu", "length_of_stay"])
+    stats = write_and_read(ft.fit_robust_scaler(long.withColumn("value", F.log("value"))), "log_length_scaler")
+    return ft.log_scale(long, stats).select("corr_id", F.col("feature").alias("target"), "z", "restored")
+
+
 def drop_rare_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort stays carrying no very rare low-cardinality category."""
     stays = cohort_categories(spark, source_dir)
@@ -279,6 +287,15 @@ s AS (SELECT avg(abs(length_of_icu)) AS m, stddev_pop(abs(length_of_icu)) AS sd
 SELECT corr_id, (abs(length_of_icu) - m) / sd AS z, abs(length_of_icu) AS restored FROM f, s
 """
 
+LOG_SCALE_LENGTHS_SQL = f"""
+WITH f AS ({FILL_AND_CLIP_SQL}),
+hours AS (SELECT corr_id, length_of_icu, length_of_stay FROM f),
+long AS (UNPIVOT hours ON length_of_icu, length_of_stay INTO NAME target VALUE value),
+stats AS (SELECT target, quantile_cont(ln(value), 0.25) AS q1, median(ln(value)) AS med, quantile_cont(ln(value), 0.75) AS q3 FROM long GROUP BY 1)
+SELECT corr_id, target, (ln(value) - med) / CASE WHEN q3 = q1 THEN 1.0 ELSE q3 - q1 END AS z, value AS restored
+FROM long JOIN stats USING (target)
+"""
+
 SITE_FEATURE_VOCABULARY_SQL = f"""
 WITH cohort AS ({STAY_COHORT_SQL}),
 diag AS ({DIAGNOSIS_COUNTS_SQL}),

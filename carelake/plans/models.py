@@ -15,9 +15,11 @@ from carelake.operators import features as ft
 from carelake.operators import metrics as mt
 from carelake.operators import models as md
 from carelake.operators import splits as sp
+from carelake.operators.manifold import project_curved
 from carelake.operators.multisite import fit_site_averaged, logistic_score
-from carelake.operators.neighbours import nearest_neighbours
+from carelake.operators.neighbours import nearest_neighbours, weighted_vote
 from carelake.operators.profiles import largest_site
+from carelake.operators.rounds import BoostedStumps, BoostedTrees, score_rounds
 from carelake.plans.features import model_inputs, scaled_base_features, fill_and_clip_job
 from carelake.session import cut_lineage
 from carelake.sources.store import write_and_read
@@ -64,6 +66,26 @@ def adaboost_classifier_job(spark: SparkSession, source_dir: str, rounds: int =
     return md.adaboost_score(stumps, test, keep=["corr_id", "label"])
 
 
+def boosted_metrics_by_round_job(spark: SparkSession, source_dir: str, rounds: int = 512) -> DataFrame:
+    """Metrics of the two boosted death models after every round, on training, validation and test stays; written as a table.
+
+    Shows where more rounds stop helping. Each model is fitted once; its shorter forms are read off it.
+    """
+    examples = classifier_examples(spark, source_dir)
+    train = examples.filter("split = 'train'")
+    models = {"boosted": BoostedTrees(spark, md.fit_boosted(train, rounds=rounds)), "adaboost": BoostedStumps(md.fit_adaboost(train, rounds=rounds))}
+    parts = [score_rounds(m, examples, ["corr_id", "split", "label"]).withColumn("model", F.lit(name)) for name, m in models.items()]
+    scored = cut_lineage(parts[0].unionByName(parts[1]))
+    by = ["model", "round", "split"]
+    area = mt.auroc(scored, by).select(*by, "n", "auroc")
+    threshold = mt.threshold_at_recall(mt.roc_points(scored, by), 0.9, by).select(*by, "threshold")
+    confusion = mt.confusion_metrics(scored, threshold, by).select(*by, "recall", "selectivity", "precision", "accuracy")
+    loss = mt.log_loss(scored, by).select(*by, "log_loss")
+    table = area.join(loss, by, "left").join(confusion, by, "left").select(
+        *by, "n", "auroc", "log_loss", "recall", "selectivity", "precision", "accuracy")
+    return write_and_read(table, "boosted_metric_history")
+
+
 def linear_svm_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Linear hinge-loss classifier margins on test stays."""
     train, test = _train_test(spark, source_dir)
@@ -167,6 +189,17 @@ def knn_los_regression_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return queries.select("corr_id", "y").join(pred, "corr_id", "left")
 
 
+def knn_death_classifier_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Death of held-out stays by a distance-weighted vote of the 3 nearest training stays."""
+    labels = model_inputs(spark, source_dir).select("corr_id", F.col("will_die").cast("int").alias("label"))
+    space = scaled_base_features(spark, source_dir).join(_los_split(spark, source_dir), "corr_id").join(labels, "corr_id")
+    space = cut_lineage(space)
+    train, queries = space.filter(F.col("split") == "train"), space.filter(F.col("split") != "train")
+    votes = weighted_vote(nearest_neighbours(train, queries, ft.BASE_FEATURES, k=3),
+                          train.select(F.col("corr_id").alias("neighbour_id"), "label"))
+    return queries.select("corr_id", "label").join(votes, "corr_id", "left").withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+
+
 def approx_neighbours_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 5 nearest training stays of each held-out stay."""
     space = cut_lineage(_robust_space(spark, source_dir).join(_los_split(spark, source_dir), "corr_id"))
@@ -255,6 +288,13 @@ def project_2d_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return md.project_2d(scaled.join(labels, "corr_id"), ft.BASE_FEATURES, carry=["label"])
 
 
+def manifold_projection_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A place in a plane for every cohort stay that keeps similar stays together, in curved groups too, with the death label."""
+    scaled = cut_lineage(scaled_base_features(spark, source_dir))
+    labels = model_inputs(spark, source_dir).select("corr_id", F.col("will_die").cast("int").alias("label"))
+    return project_curved(scaled, ft.BASE_FEATURES).join(labels, "corr_id")
+
+
 def _site_training_rows(spark, source_dir):
     space = _robust_space(spark, source_dir).drop("y")
     split = _los_split(spark, source_dir)
