@@ -13,6 +13,8 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.rows import MOST_SENT
+
 #: Phrases that mean the same in a licence, and the one kept.
 EQUIVALENT_PHRASES = {"sub license": "sublicense", "non infringement": "noninfringement", "per cent": "percent",
                       "copyright owner": "copyright holder"}
@@ -126,9 +128,11 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``known`` has ``licence`` and ``text``. The entire text
     and each entire line are looked up by the SHA-256 of their canonical form. Returns ``doc_id, scope
     ('text' or 'line'), licence, digest, times``, one row for each distinct match. Documents without a match, with
-    NULL or with empty text give none; a text of one line counts as 'text' only.
+    NULL or with empty text give none; a text of one line counts as 'text' only. Repeated rows of a document add to ``times``.
     """
     digests = (known.select("licence", F.sha2(canonical_text(canonical_lines(F.col("text"))), 256).alias("digest")).distinct())
+    if known.limit(MOST_SENT // 10 + 1).count() <= MOST_SENT // 10:  # 10 times as long as ids; sent to all tasks, a common line needs no shuffle
+        digests = F.broadcast(digests)
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     single = F.size(F.filter("lines", lambda x: x != "")) < 2
     pieces = lines.select("doc_id", F.posexplode(F.concat(

@@ -109,15 +109,21 @@ def build_index(text: np.ndarray, end: np.ndarray, part: np.ndarray, least: int)
     return RunLengthIndex(position[order], neighbour[order], low[order])
 
 
-def repeated_windows(texts: list[bytes], least: int) -> np.ndarray:
-    """For each position of the joined texts: do the ``least`` bytes from there occur elsewhere in them?"""
+def repeated_windows(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position of the joined texts: do the ``least`` bytes from there occur elsewhere in them, and before it?"""
     text = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(x) for x in texts])
     part = np.repeat(np.arange(len(texts)), sizes)
     neighbour, shared = build_index(text, np.cumsum(sizes)[part], part, least).matching_statistics(len(text))
     found = shared >= least
+    # Equal windows are sorted side by side; each follows the neighbours before it to the first in sorted order.
+    head = np.where(found, neighbour, np.arange(len(text)))
+    while not np.array_equal(further := head[head], head):
+        head = further
+    first = np.arange(len(text))
+    np.minimum.at(first, head, np.arange(len(text)))
     found[neighbour[found]] = True
-    return found
+    return found, first[head] < np.arange(len(text))
 
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -169,27 +175,33 @@ def find_regions(docs: DataFrame, least: int) -> DataFrame:
 
 
 def _index_group(rows: list[pa.RecordBatch], least: int) -> pa.RecordBatch:
-    """Repeated stretches of single regions among the given ones."""
-    table = pa.Table.from_batches(rows)
+    """Repeated stretches of the given regions; of regions with copies only what occurs before the first copy."""
+    table = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    # A region comes with each pair of blocks that it is in, and must not count as a copy of itself.
+    place = np.stack([table["doc_id"].to_numpy(), table["start"].to_numpy()], 1)
+    table = table.filter(pa.array(np.append(True, (place[1:] != place[:-1]).any(1))))
     texts = table["region"].to_pylist()
-    found = np.append(repeated_windows(texts, least), False)
+    found, later = repeated_windows(texts, least)
     sizes = np.array([len(x) for x in texts])
     first = np.cumsum(sizes) - sizes
     # No window starts in a region's last bytes, so runs end with their region.
-    change = np.flatnonzero(np.diff(found.astype(np.int8), prepend=np.int8(0)))
-    begin, end = change[::2], change[1::2]
+    kind = np.append(found.astype(np.int8) + later, 0)
+    edge = np.flatnonzero(np.diff(kind, prepend=0))
+    begin, end = edge[:-1], edge[1:]
     region = np.searchsorted(first, begin, "right") - 1
-    single = table["n"].to_numpy()[region] == 1
-    begin, end, region = begin[single], end[single], region[single]
+    wanted = kind[begin] > (table["n"].to_numpy()[region] > 1)
+    begin, end, region = begin[wanted], end[wanted], region[wanted]
     offset = table["start"].to_numpy()[region] - first[region]
     return pa.RecordBatch.from_arrays([pa.array(table["doc_id"].to_numpy()[region]), pa.array((begin + offset).astype(np.int32)),
-                                       pa.array((end - 1 + least + offset).astype(np.int32))], ["doc_id", "low", "high"])
+                                       pa.array((end - 1 + least + offset).astype(np.int32)), pa.array(kind[begin] == 2)], ["doc_id", "low", "high", "later"])
 
 
 def repeated_spans(docs: DataFrame, least: int = 400, block_regions: int = 1000) -> DataFrame:
     """``doc_id, spans``: the bytes of each text covered by strings of ``least`` bytes that start elsewhere too.
 
-    Spans are structs of the first byte and the one behind the last; they can overlap. ``docs`` has
+    Spans are structs of the first byte (``low``), the one behind the last (``high``) and whether an equal string starts
+    before each of those in the span (``later``): in a document with a smaller id, or further up. They can overlap; a string is the first of
+    its kind if no span says otherwise. ``docs`` has
     unique ``doc_id`` and ``text``; other columns are ignored. The same document counts as elsewhere, and strings don't cross documents.
     Documents without such bytes, NULL and short texts have no row. An anchor with many different
     regions is dealt out as pairs of blocks of ``block_regions``.
@@ -201,9 +213,10 @@ def repeated_spans(docs: DataFrame, least: int = 400, block_regions: int = 1000)
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).filter("total > 1")
     kinds = cut_lineage(kinds.join(shared.drop("total"), "anchor").select("anchor", "content", "windows", "n", "at.*", "kinds"))
 
-    equal = kinds.filter("n > 1").select("anchor", "content")
+    equal = kinds.filter("n > 1").select("anchor", "content", F.struct("doc_id", "start").alias("first"))
     whole = regions.join(equal, ["anchor", "content"]).select(
-        "doc_id", F.col("start").alias("low"), (F.col("start") + F.col("windows") + least - 1).alias("high"))
+        "doc_id", F.col("start").alias("low"), (F.col("start") + F.col("windows") + least - 1).alias("high"),
+        (F.struct("doc_id", "start") != F.col("first")).alias("later"))
 
     blocks = F.ceil(F.col("kinds") / block_regions)
     own = F.pmod(F.xxhash64("content"), "blocks")
@@ -247,8 +260,8 @@ def repeated_spans(docs: DataFrame, least: int = 400, block_regions: int = 1000)
         if held:
             yield _index_group(held, least)
 
-    partly = spelled.mapInArrow(index, "doc_id long, low int, high int")
-    return whole.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    partly = spelled.mapInArrow(index, "doc_id long, low int, high int, later boolean")
+    return whole.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high", "later")).alias("spans"))
 
 
 def merge_spans(spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -262,6 +275,31 @@ def merge_spans(spans: list[dict] | None) -> list[tuple[int, int]]:
     return merged
 
 
+def without_first(spans: list[dict] | None, least: int) -> list[tuple[int, int]]:
+    """What :func:`merge_spans` gives, but for the bytes of strings that are the first of their kind."""
+    # In terms of where strings start, spans of later strings and of all strings; the rest of the latter are first ones.
+    starts = [dict(s, high=s["high"] - least + 1) for s in spans or []]
+    later = merge_spans([s for s in starts if s["later"]])
+
+    def outside(runs: list[tuple[int, int]], holes: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        left, at = [], 0
+        for low, high in runs:
+            while at < len(holes) and holes[at][1] <= low:
+                at += 1
+            while at < len(holes) and holes[at][0] < high:
+                left.append((low, holes[at][0]))
+                low = holes[at][1]
+                at += 1
+            at -= low > high  # a hole can reach into the next run
+            left.append((low, high))
+        return [(a, b) for a, b in left if a < b]
+
+    def covered(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        return merge_spans([{"low": a, "high": b + least - 1} for a, b in runs])
+
+    return outside(covered(later), covered(outside(merge_spans(starts), later)))
+
+
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """What is left of a text without merged spans."""
     edges = [0, *(x for span in spans for x in span), len(text)]
@@ -279,7 +317,7 @@ def whole_characters(text: bytes, span: tuple[int, int]) -> tuple[int, int]:
 
 
 def with_spans(docs: DataFrame, least: int) -> DataFrame:
-    """The documents with their :func:`repeated_spans` as last column, NULL if they have none."""
+    """The documents with their :func:`repeated_spans` as last column ``_spans``, NULL if they have none."""
     spans = cut_lineage(repeated_spans(docs, least).withColumnRenamed("spans", "_spans"))
     ids = spans.select("doc_id")
     return pick(docs, ids).join(spans, "doc_id").select(*docs.columns, "_spans").union(
@@ -309,9 +347,10 @@ def removal_digests(docs: DataFrame, least: int = 400) -> DataFrame:
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def cut_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, least: int = 400, keep_first: bool = False) -> DataFrame:
     """The documents with repeated passages cut from their texts, to whole characters.
 
+    With ``keep_first`` the first copy of each passage stays where it is, so that nothing is lost from the corpus.
     All columns stay as they are but for ``text``. Documents of which nothing but white space is left
     go; those that had no more before stay.
     """
@@ -320,7 +359,7 @@ def cut_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
         for batch in batches:
             texts = []
             for text, spans in zip(batch.column("text"), batch.column("_spans"), strict=True):
-                text, spans = text.as_py(), merge_spans(spans.as_py())
+                text, spans = text.as_py(), without_first(spans.as_py(), least) if keep_first else merge_spans(spans.as_py())
                 if spans:
                     data = text.encode()
                     text = cut_spans(data, [whole_characters(data, s) for s in spans]).decode()

@@ -4,7 +4,7 @@ A host with few labelled pages says little by itself, so its share of bad pages
 towards that of its registered domain, which is shrunk towards that of its suffix, which is
 shrunk towards the overall share. How strongly each level binds is estimated from the data
 (method of moments for a beta-binomial). A host is blocked when even the lower bound of its
-posterior share of bad pages is too high.
+posterior share of bad pages is far above the usual one.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from carelake.session import cut_lineage
 
-#: Suffixes of two labels under which domains are registered.
-TWO_LABEL_SUFFIXES = ["ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "gov.uk", "org.uk"]
+#: Host names that end in one of these labels and a country's two letters, such as co.uk, are registered one label further down.
+SECOND_LEVEL_LABELS = ["ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch"]
+_LONG_SUFFIX = rf"(?:^|\.)(?:{'|'.join(SECOND_LEVEL_LABELS)})\.[a-z]{{2}}$"
 
 
 def url_host(url: Column) -> Column:
@@ -34,15 +35,25 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def registered_domain(host: Column) -> Column:
-    """Last two labels of a host, or three under a two-label suffix."""
-    long = F.substring_index(host, ".", -2).isin(TWO_LABEL_SUFFIXES)
-    return F.when(long, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+def site_name(host: Column) -> Column:
+    """A host without user name, port and final dot."""
+    return F.regexp_replace(host, r"^.*@|\.?(?::\d*)?$", "")
 
 
-def public_suffix(host: Column) -> Column:
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+def _is_address(name: Column) -> Column:
+    return name.rlike(r"^(?:[\d.]+|\[.*\])$")
+
+
+def registered_domain(name: Column) -> Column:
+    """Last two labels of a :func:`site_name`, or three under a suffix like co.uk; an IP address is its own domain."""
+    return (F.when(_is_address(name), name).when(name.rlike(_LONG_SUFFIX), F.substring_index(name, ".", -3))
+            .otherwise(F.substring_index(name, ".", -2)))
+
+
+def public_suffix(name: Column) -> Column:
+    """What a domain is registered under; all IP addresses share an empty one."""
+    return (F.when(_is_address(name), "").when(name.rlike(_LONG_SUFFIX), F.substring_index(name, ".", -2))
+            .otherwise(F.substring_index(name, ".", -1)))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
@@ -74,12 +85,12 @@ def host_reputation(pages: DataFrame, z: float = 1.645) -> DataFrame:
     """Posterior share of bad pages of every host.
 
     ``pages`` has ``host`` and ``bad`` (1 bad, 0 good, NULL unlabelled). Returns ``host``,
-    ``labelled``, ``bad_share`` (posterior mean) and ``bad_at_least`` (lower bound, ``z``
-    posterior deviations below). Hosts without labelled pages get their domain's share.
+    ``labelled``, ``bad_share`` (posterior mean), ``bad_at_least`` (lower bound, ``z``
+    posterior deviations below) and ``usual_share``, that of all pages. Hosts without labelled pages get their domain's share.
     A table without labels gives every host an even share.
     """
     hosts = cut_lineage(pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-                        .withColumns({"domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))}))
+                        .withColumns({"domain": registered_domain(site_name(F.col("host"))), "suffix": public_suffix(site_name(F.col("host")))}))
     n, bad = hosts.agg(F.sum("n"), F.sum("bad")).first()
     overall = F.lit(((bad or 0) + 1) / ((n or 0) + 2))
     sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
@@ -96,12 +107,13 @@ def host_reputation(pages: DataFrame, z: float = 1.645) -> DataFrame:
     mean = share(m)
     deviation = F.sqrt(mean * (1 - mean) / (F.col("n") + m + 1))
     return hosts.select("host", F.col("n").alias("labelled"), mean.alias("bad_share"),
-                        F.greatest(F.lit(0.0), mean - z * deviation).alias("bad_at_least"))
+                        F.greatest(F.lit(0.0), mean - z * deviation).alias("bad_at_least"), overall.alias("usual_share"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_bad: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], times_usual: float = 2.0) -> DataFrame:
     """Allow or block every page by rule, or else by its host's reputation.
 
+    A host is blocked if its share of bad pages is certain enough to be over ``times_usual`` that of all pages, or over a half.
     ``pages`` has ``page_id``, ``url`` and ``bad`` (see :func:`host_reputation`). Every row,
     repeated ones too, gives one row: ``page_id, host, path, rule, verdict, bad_at_least``.
     Other columns are ignored.
@@ -109,7 +121,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_bad: flo
     url = F.col("url")
     parts = pages.select("page_id", "bad", url_host(url).alias("host"), url_path(url).alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    by_host = F.when(F.col("bad_at_least") > most_bad, "block").otherwise("allow")
-    return (parts.drop("bad").join(host_reputation(parts).select("host", "bad_at_least"), "host", "left")
+    by_host = F.when(F.col("bad_at_least") > F.least(F.lit(0.5), times_usual * F.col("usual_share")), "block").otherwise("allow")
+    return (parts.drop("bad").join(host_reputation(parts).select("host", "bad_at_least", "usual_share"), "host", "left")
             .select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, by_host).alias("verdict"),
                     "bad_at_least"))

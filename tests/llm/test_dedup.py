@@ -4,11 +4,12 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from carelake.llm.components import connected_components
 from carelake.llm.jaccard_join import link_documents
-from carelake.llm.repeats import cut_repeats, removal_digests
+from carelake.llm.repeats import cut_repeats, removal_digests, repeated_spans, without_first
 
 SCHEMA = "doc_id long, text string, component string, low int"
 
@@ -80,6 +81,31 @@ def test_repeated_bytes_match_brute_force(spark):
     assert {r[0]: tuple(r)[1:] for r in found} == uncovered({i: (text or "").encode() for i, text, *_ in rows}, 120)
 
 
+def test_first_copies_stay(spark):
+    rows = copies_with_edits(2) + [(9000, "abc" * 200, "a", 1)]
+    least, texts = 120, {i: (text or "").encode() for i, text, *_ in rows}
+    places: dict[bytes, list[tuple[int, int]]] = {}
+    for key in sorted(texts):
+        for i in range(len(texts[key]) - least + 1):
+            places.setdefault(texts[key][i:i + least], []).append((key, i))
+    want = {key: np.zeros(len(text), bool) for key, text in texts.items()}
+    for found in places.values():
+        for key, i in found[1:]:
+            want[key][i:i + least] = True
+    for found in places.values():
+        if len(found) > 1:
+            want[found[0][0]][found[0][1]:found[0][1] + least] = False
+    for block in (2, 1000):
+        spans = {r["doc_id"]: [s.asDict() for s in r["spans"]] for r in repeated_spans(spark.createDataFrame(rows, SCHEMA), least, block).collect()}
+        for key, gone in want.items():
+            got = np.zeros(len(gone), bool)
+            for begin, end in without_first(spans.get(key), least):
+                got[begin:end] = True
+            assert (got == gone).all()
+    cut = {r["doc_id"]: r["text"] for r in cut_repeats(spark.createDataFrame(rows, SCHEMA), least, keep_first=True).collect()}
+    assert cut[9000] == ("abc" * 41)[:least + 2]
+
+
 def test_cutting_keeps_other_columns_and_whole_characters(spark):
     shared = "é" * 100
     rows = [(1, "start " + shared + " end", "a", 1), (2, shared + "ü", "b", 2), (3, None, "c", 3), (4, "", "d", 4), (5, "x" * 300, "e", 5)]

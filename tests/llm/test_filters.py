@@ -30,6 +30,24 @@ def test_urls_rules_and_reputation(spark):
     assert reputation.judge_urls(spark.createDataFrame([], "page_id long, url string, bad int"), rules).count() == 0
 
 
+def test_names_ports_and_addresses(spark):
+    hosts = {"a.b.co.in": ("b.co.in", "co.in"), "www.x.com:8080": ("x.com", "com"), "me@x.org.": ("x.org", "org"), "10.0.0.1:80": ("10.0.0.1", ""),
+             "[::1]:443": ("[::1]", ""), "": ("", ""), "co.uk": ("co.uk", "co.uk"), "disco.uk": ("disco.uk", "uk")}
+    name = reputation.site_name(F.col("host"))
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", reputation.registered_domain(name), reputation.public_suffix(name))
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == hosts
+
+
+def test_reputation_blocks_unseen_pages_of_bad_hosts(spark):
+    # Made-up labels: a tenth of the pages are bad, and two fifths on each fifth host. Half of the labels are held out.
+    rng = random.Random(9)
+    rows = [(i, f"http://host{i % 50}.org/{i}", int(rng.random() < (0.4 if i % 5 == 0 else 0.02)), "x") for i in range(6000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad int, _extra string")
+    found = reputation.judge_urls(pages.withColumn("bad", F.when(F.col("page_id") % 4 < 2, F.col("bad"))), []).collect()
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {i for i in range(6000) if i % 5 == 0}
+    assert reputation.judge_urls(pages.union(pages), []).count() == 12000
+
+
 def counts(text: str | None) -> tuple:
     text = text or ""
     words = re.findall("[^\x20\x09-\x0d]+", text)
@@ -103,6 +121,26 @@ def test_languages_of_held_out_documents(spark, small):
     assert {r["lang_pred"] for r in langid.identify_languages(docs.limit(5), nothing).collect()} == {"und"}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    rng = random.Random(1)
+    words = [["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(30)] for _ in range(130)]  # made-up languages
+    rows = [(130 * k + j, " ".join(rng.choices(w, k=40)), f"l{j:03}", "h", 1) for k in range(3) for j, w in enumerate(words)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = langid.fit_language_filter(docs.filter("doc_id < 260"))
+    found = {r["doc_id"]: r["lang_pred"] for r in langid.identify_languages(docs, model).collect()}
+    assert found == {r[0]: r[2] for r in rows}
+    long = spark.createDataFrame([(1, rows[5][1] * 5000, None, "h", 1), (1, rows[5][1], None, "h", 1)], DOCS)
+    assert [r["lang_pred"] for r in langid.identify_languages(long, model).collect()] == ["l005", "l005"]
+
+
+def test_short_texts_have_a_language(spark):
+    words = {"aa": ["we", "the", "a"], "bb": ["il", "les", "y"]}
+    docs = spark.createDataFrame([(i, " ".join(w * 9), lang, "h", 1) for i, (lang, w) in enumerate(words.items())], DOCS)
+    short = spark.createDataFrame([(i, w.upper(), lang, "h", 1) for i, (lang, w) in enumerate((x, w) for x, ws in words.items() for w in ws)], DOCS)
+    found = langid.identify_languages(short, langid.fit_language_filter(docs)).join(short, "doc_id")
+    assert found.filter("lang = lang_pred and score > 0.9").count() == 6
+
+
 def test_licences_in_other_spelling(spark):
     mit = dict(licences.KNOWN_LICENCES)["MPL-2.0"].upper().replace(" ", "\n", 9).replace("LICENSE", "Licence")
     rows = [(1, "Copyright (c) 2020 Made Up\n\n" + mit, None, "h", 1), (2, "text\n  Released under the MIT licence!\nmore", None, "h", 1),
