@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelake.llm.components import connected_components
-from carelake.llm.jaccard_join import link_documents
+from carelake.llm.jaccard_join import link_documents, meet_in_segments
 from carelake.llm.repeats import cut_repeats, removal_digests, repeated_spans, without_first
 
 SCHEMA = "doc_id long, text string, component string, low int"
@@ -125,3 +126,15 @@ def test_components_of_chains_and_stars(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert link_documents(empty).count() == removal_digests(empty).count() == cut_repeats(empty).count() == 0
+
+
+def test_segments_are_shuffled_once(spark):
+    def cut(batches):
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(ids // 3), pa.array(ids)], ["segment", "set_id"])
+
+    near = meet_in_segments(spark.range(8).withColumnRenamed("id", "doc_id"), cut).filter("a <> b")
+    assert sorted(near.collect()) == [(1, 0), (2, 0), (4, 3), (5, 3), (7, 6)]
+    final = near._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("MapInArrow") == final.count("ReusedExchange") == 1
