@@ -27,6 +27,16 @@ def test_classifier_ranks_planted_positives_first(planted, fit, kind):
     assert mt.auroc(scored).first().auroc > 0.85
 
 
+def test_a_round_of_stumps_is_one_stage(spark, planted):
+    tracker, stages = spark.sparkContext.statusTracker(), []
+    for rounds in (2, 6):
+        spark.sparkContext.setJobGroup(f"stumps {rounds}", "")
+        assert len(md.fit_adaboost(planted, rounds=rounds)) == rounds
+        stages.append(sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(f"stumps {rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages[1] - stages[0] == 4
+
+
 def test_importances_and_selection_find_the_planted_feature(planted):
     names = ["a", "b", "c", "d"]
     forest = md.fit_forest(planted, 10)
