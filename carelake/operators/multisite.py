@@ -9,10 +9,9 @@ The training rows are saved once, range-partitioned on (hospital, row
 hash): a hospital holding many rows is spread over many tasks, and each task
 holds rows of only one or a few hospitals. A gradient step is then a single
 pass with no shuffle: every task sums the gradient of its rows per hospital
-on Arrow batches and returns one row per hospital it holds, so the driver
-receives about (tasks + hospitals) rows of features + 2 numbers per step and
-adds them. Only these partial sums and the parameters travel to and from the
-driver.
+on packed blocks of rows and returns one table of hospitals x features, which
+the driver adds up. Only these partial sums and the parameters travel to and
+from the driver.
 """
 
 from __future__ import annotations
@@ -21,11 +20,12 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import sigmoid
-from carelake.session import cut_lineage
+from carelake.operators.blocks import add_up, matrix, pack
 
 
 def average_site_params(params: DataFrame, weighting: str = "uniform", batch_size: int = 32) -> DataFrame:
@@ -54,30 +54,18 @@ def logistic_score(weights, x: str = "x") -> Column:
     return sigmoid(_dot(F.array(*[F.lit(float(v)) for v in weights]), F.col(x)))
 
 
-def _site_gradients(weights: dict[int, np.ndarray], d: int):
-    """Per-partition sums of (sigmoid(w_site . x) - y) x and row counts per site.
-
-    Runs on Arrow batches with numpy; the parameters travel in the closure,
-    so no per-step table or generated code is needed.
-    """
-    def run(batches):
-        sums: dict[int, np.ndarray] = {}
-        counts: dict[int, int] = {}
-        for b in batches:
-            x = np.stack(b["x"].to_numpy())
-            y = b["y"].to_numpy(dtype=float)
-            site = b["_site"].to_numpy()
-            for s in np.unique(site):
-                m = site == s
-                xs = x[m]
-                r = 1.0 / (1.0 + np.exp(-(xs @ weights[int(s)]))) - y[m]
-                sums[int(s)] = sums.get(int(s), np.zeros(d)) + xs.T @ r
-                counts[int(s)] = counts.get(int(s), 0) + int(m.sum())
-        if sums:
-            out = {"_site": list(sums), "n": [counts[s] for s in sums]}
-            for j in range(d):
-                out[f"g{j}"] = [float(sums[s][j]) for s in sums]
-            yield pd.DataFrame(out)
+def _site_gradients(weights: np.ndarray):
+    """For a block of rows, the sum of (sigmoid(w_site . x) - y) x of each site (a row of ``weights``)."""
+    def run(block: dict[str, np.ndarray]) -> np.ndarray:
+        site, y = block["site"], block["y"]
+        x = block["x"].reshape(len(y), -1)
+        r = 1.0 / (1.0 + np.exp(-np.einsum("ij,ij->i", x, weights[site]))) - y
+        # Only the sites from the block's first to its last: blocks hold few, but there can be many in all.
+        low, high = site.min(), site.max() + 1
+        sums = np.zeros(weights.shape)
+        for j in range(x.shape[1]):
+            sums[low:high, j] = np.bincount(site - low, r * x[:, j], high - low)
+        return sums.ravel()
     return run
 
 
@@ -117,30 +105,25 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     every round and after the last one. One pass after the training does that.
     """
     d = len(train.select("x").first()[0])
-    sites = [int(r[0]) for r in train.select(site).distinct().collect()]
+    sizes = {int(r[0]): r[1] for r in train.groupBy(site).count().collect()}
+    sites, counts = np.array(sorted(sizes)), np.array([[sizes[s]] for s in sorted(sizes)])
+    rows = train.select(F.col(site).cast("int").alias("_site"), "x", F.col("y").cast("double").alias("y"))
+
+    def arrays(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        return {"site": np.searchsorted(sites, batch.column("_site").to_numpy()), "x": matrix(batch.column("x")), "y": batch.column("y").to_numpy()}
+
     # Saved once (recoverable from the checkpoint if an executor is lost) and
     # kept in memory for the hundreds of passes that follow.
-    rows = train.select(F.col(site).cast("int").alias("_site"), "x", F.col("y").cast("double").alias("y"))
-    data = cut_lineage(rows.repartitionByRange(F.col("_site"), F.xxhash64("x", "y"))).cache()
+    data = pack(rows.repartitionByRange(F.col("_site"), F.xxhash64("x", "y")), arrays, ["site", "x", "y"])
     w = np.zeros(d)
     per_round = []
-    schema = "_site int, n long, " + ", ".join(f"g{j} double" for j in range(d))
-
     spark = train.sparkSession
     for rnd in range(1, rounds + 1):
-        local = {s: w.copy() for s in sites}
+        local = np.tile(w, (len(sites), 1))
         for _ in range(local_steps):
-            # Partial sums per (task, site); each task holds few sites.
-            partial = data.mapInPandas(_site_gradients(local, d), schema).collect()
-            sums = {s: np.zeros(d) for s in sites}
-            counts = {s: 0 for s in sites}
-            for g in partial:
-                sums[g["_site"]] += np.array([g[f"g{j}"] for j in range(d)])
-                counts[g["_site"]] += g["n"]
-            for s in sites:
-                if counts[s]:
-                    local[s] = local[s] - lr * sums[s] / counts[s]
-        w = np.mean(np.stack([local[s] for s in sites]), axis=0)
+            sums = add_up(data, _site_gradients(local), {"site": np.int64, "x": np.float64, "y": np.float64})
+            local = local - lr * sums.reshape(local.shape) / counts
+        w = np.mean(local, axis=0)
         per_round.append((rnd, w.copy()))
     data.unpersist()
     params = spark.createDataFrame([(r, j, float(v[j])) for r, v in per_round for j in range(d)],
