@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 
 from carelake.operators import metrics as mt
 from carelake.operators import models as md
@@ -28,6 +29,7 @@ def test_classifier_ranks_planted_positives_first(planted, fit, kind):
 
 
 def test_a_round_of_stumps_is_one_stage(spark, planted):
+    planted.count()
     tracker, stages = spark.sparkContext.statusTracker(), []
     for rounds in (2, 6):
         spark.sparkContext.setJobGroup(f"stumps {rounds}", "")
@@ -57,3 +59,18 @@ def test_projection_matches_principal_components(spark):
     axes = np.linalg.svd(centred, full_matrices=False)[2][:2]
     axes *= np.sign(axes[np.arange(2), np.abs(axes).argmax(1)])[:, None]
     assert np.allclose(got, centred @ axes.T)
+
+
+def test_swapped_values_give_the_class_of_the_changed_row(spark, planted):
+    model = md.fit_forest(planted, 10)
+    forest = md.ForestVotes(model)
+    rows = np.random.default_rng(5).normal(size=(40, 4))
+    other = np.roll(rows, 1, 0)
+    table, changed = rows[:, forest.used], other[:, forest.used]
+    said, i, j, after = forest.swaps(table, changed)
+    want = {(a, b): said[a] for a in range(40) for b in range(len(forest.used))} | dict(zip(zip(i, j, strict=True), after, strict=True))
+    for (a, b), label in want.items():
+        row = rows[a].copy()
+        row[forest.used[b]] = changed[a, b]
+        assert model.predict(DenseVector(row)) == label
+    assert all(len(part) == 0 for part in forest.swaps(table, table)[1:])
