@@ -12,12 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.session import cut_lineage
 
 
+#: Bytes of blocks that a task compares at once.
+BATCH_BYTES = 4_000_000
+
+
 @dataclass
 class SplitTree:
     """Splits ``x[feature] <= threshold``; ``below`` and ``above`` are the next nodes, and a cell has feature -1."""
@@ -71,6 +76,32 @@ def _with_cell(df: DataFrame, tree: SplitTree, vector: str) -> DataFrame:
     return df.mapInArrow(run, ", ".join(f"{n} {t}" for n, t in df.dtypes) + ", cell long")
 
 
+def in_blocks(rows: DataFrame, key: str, vector: str, name: str, most: int = 1000) -> DataFrame:
+    """``cell`` and an array ``name`` of (id, x) with about ``most`` of its rows; a cell with more has several."""
+    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / most).alias("_blocks"))
+    return (rows.join(sizes, "cell").groupBy("cell", F.pmod(F.xxhash64(key, vector), "_blocks").alias("_block"))
+            .agg(F.collect_list(F.struct(F.col(key).alias("id"), F.col(vector).alias("x"))).alias(name)).drop("_block"))
+
+
+def nearest_pairs(x: np.ndarray, y: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of ``x`` the ``k`` nearest of ``y``, the first of equally near ones: both places and the distance."""
+    rows, found = [], []
+    for first in range(0, len(x), 1000):
+        part = x[first:first + 1000]
+        distance = np.zeros((len(part), len(y)))
+        for i in range(x.shape[1]):
+            distance += (part[:, i, None] - y[None, :, i]) ** 2
+        distance = np.sqrt(distance)
+        every = np.arange(len(part))
+        for _ in range(min(k, len(y))):
+            place = distance.argmin(1)
+            rows.append(every + first)
+            found.append((place, distance[every, place]))
+            distance[every, place] = np.inf
+    place, distance = map(np.concatenate, zip(*found, strict=True))
+    return np.concatenate(rows), place, distance
+
+
 def nearest_neighbours(train: DataFrame, queries: DataFrame, features: list[str], k: int = 5, exact: bool = True,
                        key: str = "corr_id", sample_rows: int = 200_000, most_cells: int = 4096) -> DataFrame:
     """k nearest training rows of each query row by Euclidean distance, ties by lower id.
@@ -79,6 +110,8 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, features: list[str]
     that begin within half the distance of its k-th row so far, which misses few neighbours. Cells are
     fitted on a sample of about ``sample_rows`` training rows; that decides the speed, not the result.
     """
+    # Blocks are large rows, and by default a task would get ten thousand at once.
+    train.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     vec = F.array(*[F.col(c).cast("double") for c in features])
     t = cut_lineage(train.select(F.col(key).alias("_tid"), vec.alias("_tv")))
     n = t.count()
@@ -95,9 +128,23 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, features: list[str]
         w = Window.partitionBy("_qid").orderBy("distance", "_tid")
         return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
+    kinds = dict(q.dtypes)["_qid"], dict(t.dtypes)["_tid"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                asking, there = (batch.column(c)[i].values for c in ("_asking", "_there"))
+                ids = there.field("id").take(order := pc.sort_indices(there.field("id")))
+                row, place, distance = nearest_pairs(_matrix(asking.field("x")), _matrix(there.field("x").take(order)), k)
+                yield pa.RecordBatch.from_arrays([asking.field("id").take(pa.array(row)), ids.take(pa.array(place)), pa.array(distance)],
+                                                 ["_qid", "_tid", "distance"])
+
+    trained = cut_lineage(in_blocks(t, "_tid", "_tv", "_there"))
+
     def distances(asked: DataFrame) -> DataFrame:
-        squares = F.zip_with("_qv", "_tv", lambda a, b: (a - b) * (a - b))
-        return asked.join(t, "cell").select("_qid", "_tid", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda s, x: s + x)).alias("distance"))
+        """The nearest rows of each block for every query that asks its cell."""
+        pairs = in_blocks(asked, "_qid", "_qv", "_asking").join(trained, "cell").select("_asking", "_there")
+        return pairs.mapInArrow(compare, f"_qid {kinds[0]}, _tid {kinds[1]}, distance double")
 
     def near_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

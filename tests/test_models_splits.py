@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from carelake.operators import models as md
 from carelake.operators import splits as sp
 from carelake.operators.multisite import fit_site_averaged
-from carelake.operators.neighbours import nearest_neighbours
+from carelake.operators.neighbours import in_blocks, nearest_neighbours, nearest_pairs
 
 
 def _points(spark, rows):
@@ -225,3 +225,11 @@ def _neighbour_sides(spark, folder):
 
     space = cut_lineage(pm._robust_space(spark, folder).join(pm._los_split(spark, folder), "corr_id"))
     return space.filter(F.col("split") == "train"), space.filter(F.col("split") != "train")
+
+
+def test_a_block_gives_few_rows_for_each_query(spark):
+    rows = spark.range(500).selectExpr("id", "0L as cell", "array(cast(id % 7 as double)) as x")
+    blocks = in_blocks(rows, "id", "x", "found", most=100).collect()
+    assert len(blocks) == 5 and sorted(r["id"] for b in blocks for r in b.found) == list(range(500))
+    row, place, distance = nearest_pairs(np.array([[0.0], [9.0]]), np.array([[3.0], [1.0], [1.0], [5.0]]), 2)
+    assert sorted(zip(row, place, distance, strict=True)) == [(0, 1, 1), (0, 2, 1), (1, 0, 6), (1, 3, 4)]
