@@ -110,7 +110,7 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     rows = train.select(F.col(site).cast("int").alias("_site"), "x", F.col("y").cast("double").alias("y"))
 
     def arrays(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        return {"site": np.searchsorted(sites, batch.column("_site").to_numpy()), "x": matrix(batch.column("x")), "y": batch.column("y").to_numpy()}
+        return {"site": np.searchsorted(sites, batch.column("_site").to_numpy()), "x": matrix(batch.column("x")), "y": batch.column("y").to_numpy(zero_copy_only=False)}
 
     # Saved once (recoverable from the checkpoint if an executor is lost) and
     # kept in memory for the hundreds of passes that follow.
