@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import DenseVector
+from pyspark.sql import functions as F
 
 from carelake.operators import metrics as mt
 from carelake.operators import models as md
+from carelake.operators.trees import fit_bagged_trees, merge_values
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +77,45 @@ def test_swapped_values_give_the_class_of_the_changed_row(spark, planted):
         row[forest.used[b]] = changed[a, b]
         assert model.predict(DenseVector(row)) == label
     assert all(len(part) == 0 for part in forest.swaps(table, table)[1:])
+
+
+def test_boosted_trees_equal_mllib_with_a_pass_for_each_level(spark, planted):
+    planted.count()
+    tracker, stages = spark.sparkContext.statusTracker(), []
+    for rounds in (2, 40):
+        spark.sparkContext.setJobGroup(f"boosted {rounds}", "")
+        model = md.fit_boosted(planted, rounds=rounds)
+        stages.append(sum(len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup(f"boosted {rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Three levels a round, and once the sums of the first 32 trees are saved.
+    assert stages[1] - stages[0] == 3 * 38 + 1
+    other = GBTClassifier(featuresCol="_vec", labelCol="label", maxIter=40, maxDepth=3, stepSize=0.1, seed=42).fit(md.with_vector(planted))
+    both = md.score(model, planted).join(md.score(other, planted).select("corr_id", F.col("score").alias("other")), "corr_id")
+    assert both.count() == 400 and both.filter("abs(score - other) > 1e-6").count() == 0
+
+
+def test_a_thousand_bagged_trees_are_fitted_together(spark, planted):
+    rows = planted.select("corr_id", "features", F.col("label").cast("double").alias("y"))
+    planted.count()
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for trees in (2, 1024):
+        spark.sparkContext.setJobGroup(f"forest {trees}", "")
+        model = md.fit_regressor(rows, trees=trees, label="y")
+        jobs.append(len(tracker.getJobIdsForGroup(f"forest {trees}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+    error = md.predict(model, rows, ["y"]).agg(F.avg((F.col("y") - F.col("prediction")) ** 2)).first()[0]
+    assert error < 0.05
+
+
+def test_nodes_with_many_rows_are_split_by_all_tasks(planted):
+    rows = planted.select("features", F.col("label").cast("double").alias("y"))
+    whole, apart = (fit_bagged_trees(rows, 5, 6, 1, node_rows=n) for n in (1000, 50))
+    x = np.random.default_rng(6).normal(size=(200, 4))
+    assert np.allclose(sum(whole.values(x)), sum(apart.values(x)))
+
+
+def test_many_values_are_counted_with_their_neighbours():
+    x = np.random.default_rng(8).permutation(50_000).astype(float)
+    values, counts = merge_values((x[:30_000], np.ones(30_000)), (x[30_000:], np.ones(20_000)))
+    assert len(values) == 10_000 and counts.tolist() == [5.0] * 10_000
