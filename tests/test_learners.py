@@ -1,14 +1,17 @@
 """Each learner must find a signal planted in made-up rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.linalg import DenseVector
+from pyspark.ml.linalg import DenseVector, Vectors
 from pyspark.sql import functions as F
 
 from carelake.operators import metrics as mt
 from carelake.operators import models as md
+from carelake.operators.blocks import spread
 from carelake.operators.trees import fit_bagged_trees, merge_values
+from carelake.session import cut_lineage
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +82,28 @@ def test_swapped_values_give_the_class_of_the_changed_row(spark, planted):
     assert all(len(part) == 0 for part in forest.swaps(table, table)[1:])
 
 
+def test_packed_rows_stay_on_the_same_side_of_every_split(planted):
+    forest = md.ForestVotes(md.fit_forest(planted, 10))
+    rows = np.array([r.features for r in planted.collect()])
+    pairs = pa.array([[{"place": i, "value": v} for i, v in enumerate(row)] for row in rows], pa.list_(pa.struct({"place": pa.int32(), "value": pa.float64()})))
+    packed = forest.encode(pairs)
+    assert {len(p) for p in packed} == {len(forest.used) * forest.code.itemsize}
+    other = forest.decode(pa.array(packed, pa.binary()))
+    for j, place in enumerate(forest.used):
+        assert all(((rows[:, place] <= t) == (other[:, j] <= t)).all() for t in forest.steps[j])
+
+
+def test_rows_are_spread_over_the_cores(spark):
+    rows = cut_lineage(spark.range(60).coalesce(1))
+    assert spread(rows, least=20).rdd.getNumPartitions() == 3 and spread(rows).rdd.getNumPartitions() == 1
+    assert sorted(r.id for r in spread(rows, least=20).collect()) == list(range(60))
+
+
+def test_sparse_vectors_are_made_from_unordered_pairs(spark):
+    rows = spark.createDataFrame([(1, [(3, 2.0), (0, 1.0)]), (2, [])], "corr_id long, features array<struct<place:int,value:double>>")
+    assert {r.corr_id: r.features for r in md.sparse_vectors(rows, 5).collect()} == {1: Vectors.sparse(5, [0, 3], [1.0, 2.0]), 2: Vectors.sparse(5, [], [])}
+
+
 def test_boosted_trees_equal_mllib_with_a_pass_for_each_level(spark, planted):
     planted.count()
     tracker, stages = spark.sparkContext.statusTracker(), []
