@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.operators import metrics as mt
 from carelake.operators import models as md
 from carelake.operators.manifold import LandmarkMap, project_curved
 from carelake.operators.neighbours import weighted_vote
-from carelake.operators.rounds import BoostedStumps, BoostedTrees, score_rounds
+from carelake.operators.rounds import BoostedStumps, BoostedTrees, measure_rounds, score_rounds
 from carelake.operators.shifts import value_shifts
 from carelake.plans import features as pf
 from carelake.plans import models as pm
@@ -103,6 +104,22 @@ def test_rounds_equal_shorter_models(spark):
             assert both.count() == 300 and both.filter("abs(score - short) > 1e-9").count() == 0
 
 
+@pytest.mark.parametrize("range_rows", [1000, 70])
+def test_metrics_by_round_equal_those_of_ranked_scores(spark, range_rows):
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 12, (400, 3)).astype(float)
+    y = x[:, 0] + x[:, 1] + rng.normal(size=400) * 4 > 12
+    rows = [(i, "train" if i % 3 else "test", [float(v) for v in a], int(b)) for i, (a, b) in enumerate(zip(x, y, strict=True))]
+    examples = spark.createDataFrame(rows, "corr_id long, split string, features array<double>, label int").cache()
+    model, by = BoostedStumps(md.fit_adaboost(examples, rounds=6)), ["round", "split"]
+    scored = score_rounds(model, examples, ["corr_id", "split", "label"]).cache()
+    threshold = mt.threshold_at_recall(mt.roc_points(scored, by), 0.9, by)
+    want = (mt.auroc(scored, by).join(mt.log_loss(scored, by).drop("n"), by)
+            .join(mt.confusion_metrics(scored, threshold, by), by).toPandas().set_index(by).sort_index())
+    got = measure_rounds(model, examples, range_rows=range_rows).toPandas().set_index(by).sort_index()
+    assert len(got) == 12 and np.allclose(got.astype(float), want[got.columns].astype(float), equal_nan=True)
+
+
 def test_metrics_by_round(spark, tiny):
     found = pm.boosted_metrics_by_round_job(spark, tiny, rounds=3).collect()
     assert {(r["model"], r["round"], r["split"]) for r in found} == {(m, i, s) for m in ("boosted", "adaboost") for i in (1, 2, 3) for s in ("train", "val", "test")}
