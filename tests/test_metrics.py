@@ -132,3 +132,16 @@ def test_average_site_params_worked_example(spark):
                                    "site int, n_rows long, idx int, value double")
     assert average_site_params(params, "uniform").first().value == 2.5
     assert average_site_params(params, "batches", 32).first().value == 2.0
+
+
+def test_sites_of_several_splits_are_measured_at_once(spark):
+    rows = [(f"s{i % 2}", i % 3, (i * 7 % 10) / 10, int(i * 5 % 11 > 4)) for i in range(90)]
+    scored = spark.createDataFrame(rows, "split string, hospital_id int, score double, label int")
+    got = {(r["split"], r["site"]): r for r in mt.evaluate_sites(scored, "hospital_id", by=["split"]).collect()}
+    assert len(got) == 8
+    for split in ("s0", "s1"):
+        for want in mt.site_evaluation(scored.filter(F.col("split") == split)).collect():
+            r = got[split, want["site"]]
+            assert all(r[c] == pytest.approx(want[c]) for c in want.asDict() if c != "site")
+            own = [(s >= r["threshold"]) == (y == 1) for x, h, s, y in rows if x == split and want["site"] in ("total", str(h))]
+            assert r["accuracy"] == pytest.approx(sum(own) / len(own))
