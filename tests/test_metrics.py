@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import metrics as mt
@@ -143,5 +144,5 @@ def test_sites_of_several_splits_are_measured_at_once(spark):
         for want in mt.site_evaluation(scored.filter(F.col("split") == split)).collect():
             r = got[split, want["site"]]
             assert all(r[c] == pytest.approx(want[c]) for c in want.asDict() if c != "site")
-            own = [(s >= r["threshold"]) == (y == 1) for x, h, s, y in rows if x == split and want["site"] in ("total", str(h))]
+            own = [(r["threshold"] is not None and s >= r["threshold"]) == (y == 1) for x, h, s, y in rows if x == split and want["site"] in ("total", str(h))]
             assert r["accuracy"] == pytest.approx(sum(own) / len(own))
