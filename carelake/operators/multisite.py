@@ -5,13 +5,12 @@ takes full-batch gradient steps on its own rows; the new shared parameters
 are the average of the hospitals' copies (McMahan et al., 2017). This gives
 no privacy guarantee: it reproduces the averaged model on one cluster.
 
-The training rows are saved once, range-partitioned on (hospital, row
-hash): a hospital holding many rows is spread over many tasks, and each task
-holds rows of only one or a few hospitals. A gradient step is then a single
-pass with no shuffle: every task sums the gradient of its rows per hospital
-on packed blocks of rows and returns one table of hospitals x features, which
-the driver adds up. Only these partial sums and the parameters travel to and
-from the driver.
+The training rows are saved once, packed by hospital. All local steps of a
+round read only the hospital's own rows, so the task that holds them takes
+the steps one after the other: a round is a single pass with no shuffle. A
+hospital with very many rows is spread over many tasks instead, which sum its
+gradient for each step. Only parameters and partial sums travel to and from
+the driver.
 """
 
 from __future__ import annotations
@@ -26,6 +25,10 @@ from pyspark.sql import functions as F
 
 from carelake.functions.numeric import sigmoid
 from carelake.operators.blocks import add_up, matrix, pack
+from carelake.session import cut_lineage
+
+#: Rows of a hospital that one task may hold.
+SITE_ROWS = 200_000
 
 
 def average_site_params(params: DataFrame, weighting: str = "uniform", batch_size: int = 32) -> DataFrame:
@@ -69,6 +72,29 @@ def _site_gradients(weights: np.ndarray):
     return run
 
 
+def _local_steps(shared: np.ndarray, sites: int, steps: int, lr: float):
+    """For all rows of a site, its parameters after gradient steps from the ``shared`` ones, in the site's row of a table."""
+    def run(block: dict[str, np.ndarray]) -> np.ndarray:
+        y, own = block["y"], shared
+        x = block["x"].reshape(len(y), -1)
+        for _ in range(steps):
+            own = own - lr * ((1.0 / (1.0 + np.exp(-(x @ own))) - y) @ x) / len(y)
+        table = np.zeros((sites, len(shared)))
+        table[block["site"][0]] = own
+        return table.ravel()
+    return run
+
+
+def _pack_sites(rows: DataFrame, sites: np.ndarray) -> DataFrame:
+    """One row for each site with its place in ``sites`` and its ``x`` and ``y`` as bytes, saved and kept in memory."""
+    def run(table: pa.Table) -> pa.Table:
+        x, y = matrix(table["x"].combine_chunks()), table["y"].to_numpy()
+        site = np.searchsorted(sites, table["_site"][:1].to_numpy())
+        return pa.table({c: pa.array([a.tobytes()], pa.binary()) for c, a in (("site", site), ("x", x), ("y", y))})
+
+    return cut_lineage(rows.groupBy("_site").applyInArrow(run, "site binary, x binary, y binary")).cache()
+
+
 def training_history(rows: DataFrame, params: np.ndarray) -> DataFrame:
     """``round, split, n, log_loss, accuracy`` of a logistic model with the parameters of each round (one a row).
 
@@ -95,7 +121,7 @@ def training_history(rows: DataFrame, params: np.ndarray) -> DataFrame:
 
 
 def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5, lr: float = 0.001,
-                      site: str = "hospital_id", history: DataFrame | None = None):
+                      site: str = "hospital_id", history: DataFrame | None = None, site_rows: int = SITE_ROWS):
     """Logistic model fitted by rounds of local steps and plain averaging.
 
     ``train`` has ``x`` (array<double>, intercept first), ``y`` and the site
@@ -103,6 +129,7 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
     ``history`` (rows with ``x``, ``y`` and ``split``) is given, the loss and
     accuracy of the shared model on each split are recorded at the start of
     every round and after the last one. One pass after the training does that.
+    Sites with more than ``site_rows`` rows are spread over many tasks.
     """
     d = len(train.select("x").first()[0])
     sizes = {int(r[0]): r[1] for r in train.groupBy(site).count().collect()}
@@ -114,18 +141,27 @@ def fit_site_averaged(train: DataFrame, rounds: int = 100, local_steps: int = 5,
 
     # Saved once (recoverable from the checkpoint if an executor is lost) and
     # kept in memory for the hundreds of passes that follow.
-    data = pack(rows.repartitionByRange(F.col("_site"), F.xxhash64("x", "y")), arrays, ["site", "x", "y"])
+    kinds = {"site": np.int64, "x": np.float64, "y": np.float64}
+    large = counts[:, 0] > site_rows
+    is_large = F.col("_site").isin(sites[large].tolist())
+    whole = None if large.all() else _pack_sites(rows.filter(~is_large), sites)
+    parts = pack(rows.filter(is_large).repartitionByRange(F.col("_site"), F.xxhash64("x", "y")), arrays, list(kinds)) if large.any() else None
     w = np.zeros(d)
     per_round = []
     spark = train.sparkSession
     for rnd in range(1, rounds + 1):
         local = np.tile(w, (len(sites), 1))
-        for _ in range(local_steps):
-            sums = add_up(data, _site_gradients(local), {"site": np.int64, "x": np.float64, "y": np.float64})
-            local = local - lr * sums.reshape(local.shape) / counts
+        if parts is not None:
+            for _ in range(local_steps):
+                sums = add_up(parts, _site_gradients(local), kinds)
+                local = local - lr * sums.reshape(local.shape) / counts
+        if whole is not None:
+            local[~large] = add_up(whole, _local_steps(w, len(sites), local_steps, lr), kinds).reshape(local.shape)[~large]
         w = np.mean(local, axis=0)
         per_round.append((rnd, w.copy()))
-    data.unpersist()
+    for data in (whole, parts):
+        if data is not None:
+            data.unpersist()
     params = spark.createDataFrame([(r, j, float(v[j])) for r, v in per_round for j in range(d)],
                                    "round int, idx int, value double")
     every = np.stack([np.zeros(d), *(v for _, v in per_round)])

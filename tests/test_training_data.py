@@ -72,3 +72,21 @@ def test_history_of_site_averaged_training(spark):
         assert math.isclose(r.log_loss, -np.mean([math.log(q if y else 1 - q) for q, (_, y) in zip(p, part)]), rel_tol=1e-9)
         assert math.isclose(r.accuracy, np.mean([(q > 0.5) == y for q, (_, y) in zip(p, part)]))
     assert got[3, "train"].log_loss < got[0, "train"].log_loss
+
+
+def test_a_round_of_averaging_is_one_pass_unless_a_site_is_very_large(spark):
+    rng = np.random.default_rng(2)
+    sites = [0] * 30 + [1] * 10 + [2] * 5
+    data = spark.createDataFrame([(s, [1.0, *map(float, v)], int(v[0] > 0)) for s, v in zip(sites, rng.normal(size=(45, 2)), strict=True)],
+                                 "hospital_id int, x array<double>, y int")
+    tracker, jobs, values = spark.sparkContext.statusTracker(), {}, []
+    for site_rows in (200_000, 20, 1):
+        for rounds in (1, 6):
+            group = f"averaging {site_rows} {rounds}"
+            spark.sparkContext.setJobGroup(group, "")
+            params, _ = fit_site_averaged(data, rounds=rounds, lr=0.5, site_rows=site_rows)
+            jobs[site_rows, rounds] = len(tracker.getJobIdsForGroup(group))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        values.append([r["value"] for r in params.orderBy("round", "idx").collect()])
+    assert [jobs[s, 6] - jobs[s, 1] for s in (200_000, 20, 1)] == [5, 5 * 6, 5 * 5]
+    assert np.allclose(values[0], values[1]) and np.allclose(values[0], values[2])
