@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from carelake.llm.components import connected_components
 from carelake.llm.jaccard_join import link_documents, meet_in_segments
-from carelake.llm.repeats import cut_repeats, removal_digests, repeated_spans, without_first
+from carelake.llm.repeats import INDEX_BYTES, cut_repeats, removal_digests, repeated_spans, repeated_windows, without_first
 
 SCHEMA = "doc_id long, text string, component string, low int"
 
@@ -138,3 +139,13 @@ def test_segments_are_shuffled_once(spark):
     assert sorted(near.collect()) == [(1, 0), (2, 0), (4, 3), (5, 3), (7, 6)]
     final = near._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("MapInArrow") == final.count("ReusedExchange") == 1
+
+
+def test_an_index_takes_little_of_a_task_s_memory():
+    text = np.random.default_rng(4).integers(97, 123, INDEX_BYTES // 2).astype(np.uint8).tobytes()
+    tracemalloc.start()
+    found, later = repeated_windows([text, text], 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.sum() == 2 * (len(text) - 199) and later.sum() == len(text) - 199
+    assert peak < 50_000_000
