@@ -156,6 +156,26 @@ def test_csv_keeps_every_value(spark):
     assert records.select(from_cell(to_cell(F.col("events")), "array<struct<offset:int,name:string>>").alias("e")).exceptAll(records.select("events")).count() == 0
 
 
+def test_csv_export_builds_each_record_once_and_splits_a_large_site(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def build(i):
+        built.add(1)
+        return i, None if i % 50 == 0 else 7 if i % 5 else i % 3, f"{i} " * 20
+
+    records = spark.createDataFrame(spark.sparkContext.parallelize(range(4000), 8).map(build), "corr_id long, hospital_id int, text string")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "8k")
+    try:
+        back = export_csv(records, "test_csv_once").withColumn("file", F.input_file_name())
+        assert built.value == 4000
+    finally:
+        spark.conf.unset(size)
+    assert back.filter("hospital_id = 7").select("file").distinct().count() > 1
+    assert back.drop("file").exceptAll(records).count() == 0 < back.filter("hospital_id is null").count()
+    assert back.count() == 4000
+
+
 def test_exported_stays_equal_their_records(spark, odd):
     back = pe.export_stay_csv_job(spark, odd)
     lists = pe.event_lists_job(spark, odd).join(back.select("corr_id"), "corr_id", "left_semi")
