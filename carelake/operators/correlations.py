spearman_correlations: move ranks to their stay once

Symptom: The query wrote 189 MB of shuffle data for a 10 MB input.
Evidence: The pivot that turns ranks into columns shuffled all 3,632,734 ranks by stay and column, then again by stay: 44 and 33 MB.
Fix: Gather all ranks of a stay in one shuffle and turn them into columns there. encoded_correlations keeps the pivot, as another row order changes the last digits of its sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 589 s, shuffle 1.74 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 738 -> 171 MB; at 6 GB of input CPU 3187 -> 1608 s, shuffle 11.89 -> 5.50 GB, spill 6.07 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1845 -> 338 MB; with hot keys, at 1 GB of input CPU 864 -> 640 s, shuffle 1.74 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 738 -> 171 MB.

@@ -61,14 +61,20 @@ def pearson(df: DataFrame, features: list[str], targets: list[str]) -> DataFrame
     return df.sparkSession.createDataFrame(rows, "feature string, target string, r double")
 
 
-def mean_ranks(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Wide table of mean ranks (1..n, ties sharing their mean) per column."""
+def mean_ranks(df: DataFrame, key: str, columns: list[str], gather: bool = False) -> DataFrame:
+    """Wide table of mean ranks (1..n, ties sharing their mean) per column.
+
+    With ``gather`` all ranks of a key move to one task once and become columns there; a pivot moves them by key and column
+    first. The ranks are equal, but rows come in another order, which can change the last digits of sums over them.
+    """
     long = to_long(df, key, columns)
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = running_totals(counts, ["value"], sum_cols=["cnt"], group_cols=["feature"])
     ranks = ranked.select("feature", "value", "cnt",
                           (F.col("cum_cnt") - F.col("cnt") + (F.col("cnt") + 1) / 2.0).alias("rank"))
     joined = join_common_values(long, ranks, ["feature", "value"], df.count())
+    if gather:
+        return joined.repartition(key).groupBy(key).agg(*[F.max(F.when(F.col("feature") == c, F.col("rank"))).alias(c) for c in columns])
     return joined.groupBy(key).pivot("feature", columns).agg(F.first("rank"))
 
 
@@ -86,7 +92,7 @@ def join_common_values(rows: DataFrame, ranks: DataFrame, keys: list[str], n: in
 def spearman(df: DataFrame, key: str, features: list[str], targets: list[str]) -> DataFrame:
     """(feature, target, r) of the Pearson correlation of mean ranks."""
     cols = list(dict.fromkeys([*features, *targets]))
-    return pearson(mean_ranks(df, key, cols), features, targets)
+    return pearson(mean_ranks(df, key, cols, gather=True), features, targets)
 
 
 def top_correlated(corr: DataFrame, k: int = 200) -> DataFrame:

@@ -40,6 +40,20 @@ def test_spearman_against_brute_force_with_ties(spark):
     assert got[("c", "y")] is None and const.std() == 0
 
 
+def test_mean_ranks_keep_odd_rows(spark):
+    rows = [(1, 5.0, 0.0), (2, None, 3.0), (3, 7.0, 0.0), (3, 7.0, 0.0), (None, 1.0, 9.0), (4, None, None), (5, float("nan"), -0.0)]
+    df = spark.createDataFrame(rows, "k long, a double, b double")
+    for gather in (False, True):
+        ranks = corr.mean_ranks(df, "k", ["a", "b"], gather)
+        assert {r.k: (r.a, r.b) for r in ranks.collect()} == {1: (4.0, 3.5), 2: (None, 6.0), 3: (5.5, 3.5), None: (3.0, 7.0), 5: (7.0, 3.5)}
+
+
+def test_spearman_moves_ranks_to_their_key_once(spark, monkeypatch):
+    monkeypatch.setattr(corr, "pearson", lambda ranks, *_: ranks)
+    ranks = corr.spearman(spark.createDataFrame([(1, 5.0, 0.0), (2, 4.0, 3.0)], "k long, a double, b double"), "k", ["a"], ["b"])
+    assert ranks._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(k#") == 1
+
+
 def test_top_correlated_orders_by_absolute_value_then_name(spark):
     rows = [("x", "t", 0.5), ("a", "t", -0.5), ("b", "t", None), ("c", "t", 0.9), ("t", "t", 1.0)]
     df = spark.createDataFrame(rows, "feature string, target string, r double")
