spearman_correlations: save the ranks before correlating them

Symptom: The query computed all ranks twice and wrote 151 MB of shuffle data for a 10 MB input.
Evidence: The check for two rows before the correlation ran the joins of values and ranks in a plan of its own; each pass of the correlation then read the 35 MB of gathered ranks again.
Fix: Save the ranks in the checkpoint folder, one row for each stay, and read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 589 s, shuffle 1.74 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 738 -> 171 MB; at 6 GB of input CPU 3187 -> 1608 s, shuffle 11.89 -> 5.50 GB, spill 6.07 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 1845 -> 338 MB; with hot keys, at 1 GB of input CPU 864 -> 640 s, shuffle 1.74 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 738 -> 171 MB.

@@ -90,9 +90,12 @@ def join_common_values(rows: DataFrame, ranks: DataFrame, keys: list[str], n: in
 
 
 def spearman(df: DataFrame, key: str, features: list[str], targets: list[str]) -> DataFrame:
-    """(feature, target, r) of the Pearson correlation of mean ranks."""
+    """(feature, target, r) of the Pearson correlation of mean ranks.
+
+    The ranks are saved once, as the correlation reads them several times.
+    """
     cols = list(dict.fromkeys([*features, *targets]))
-    return pearson(mean_ranks(df, key, cols, gather=True), features, targets)
+    return pearson(cut_lineage(mean_ranks(df, key, cols, gather=True)), features, targets)
 
 
 def top_correlated(corr: DataFrame, k: int = 200) -> DataFrame:

@@ -3,6 +3,7 @@ import pytest
 
 from carelake.operators import correlations as corr
 from carelake.plans import correlations as pc
+from carelake.session import cut_lineage
 from tests.oracle import assert_matches_sql
 
 
@@ -48,10 +49,14 @@ def test_mean_ranks_keep_odd_rows(spark):
         assert {r.k: (r.a, r.b) for r in ranks.collect()} == {1: (4.0, 3.5), 2: (None, 6.0), 3: (5.5, 3.5), None: (3.0, 7.0), 5: (7.0, 3.5)}
 
 
-def test_spearman_moves_ranks_to_their_key_once(spark, monkeypatch):
+def test_spearman_moves_ranks_to_their_key_once_and_saves_them(spark, monkeypatch):
+    df = spark.createDataFrame([(1, 5.0, 0.0), (2, 4.0, 3.0)], "k long, a double, b double")
+    plans = []
+    monkeypatch.setattr(corr, "cut_lineage", lambda ranks: plans.append(ranks._jdf.queryExecution().executedPlan().toString()) or cut_lineage(ranks))
     monkeypatch.setattr(corr, "pearson", lambda ranks, *_: ranks)
-    ranks = corr.spearman(spark.createDataFrame([(1, 5.0, 0.0), (2, 4.0, 3.0)], "k long, a double, b double"), "k", ["a"], ["b"])
-    assert ranks._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(k#") == 1
+    ranks = corr.spearman(df, "k", ["a"], ["b"])
+    assert plans[-1].count("hashpartitioning(k#") == 1
+    assert "Exchange" not in ranks._jdf.queryExecution().executedPlan().toString()
 
 
 def test_top_correlated_orders_by_absolute_value_then_name(spark):
